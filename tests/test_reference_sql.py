@@ -1,0 +1,91 @@
+"""Every query against its plain SQL statement, on sample tables and on dirty tables.
+
+The dirty tables carry NULL keys, repeated rows, rental versions, unknown
+copies, duplicate category names and namesakes.
+"""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+from conftest import assert_same_rows, data_dir, duckdb_over
+
+from rentwise.plans import queries as q
+from rentwise.plans import reference_sql as sql
+
+CASES = {
+    "rentals_enriched": (q.rentals_enriched, sql.RENTALS_ENRICHED),
+    "category_counts": (q.category_counts, sql.CATEGORY_COUNTS),
+    "customer_totals": (q.customer_totals, sql.CUSTOMER_TOTALS),
+    "top_categories": (q.top_categories, sql.TOP_CATEGORIES_SQL),
+    "category_average_floor": (q.category_average_floor, sql.CATEGORY_AVERAGE_FLOOR),
+    "top_category_percentile": (q.top_category_percentile, sql.TOP_CATEGORY_PERCENTILE),
+    "category_percentile_unweighted": (q.category_percentile_unweighted,
+                                       sql.CATEGORY_PERCENTILE_UNWEIGHTED),
+    "first_category_insights": (q.first_category_insights, sql.FIRST_CATEGORY_INSIGHTS),
+    "second_category_insights": (q.second_category_insights, sql.SECOND_CATEGORY_INSIGHTS),
+    "film_popularity": (q.film_popularity, sql.FILM_POPULARITY),
+    "seen_films": (q.seen_films, sql.SEEN_FILMS),
+    "category_recommendations": (q.category_recommendations, sql.CATEGORY_RECOMMENDATIONS),
+    "top_films_overall": (q.top_films_overall, sql.TOP_FILMS_OVERALL),
+    "rentals_with_actors": (q.rentals_with_actors, sql.RENTALS_WITH_ACTORS),
+    "actor_counts": (q.actor_counts, sql.ACTOR_COUNTS_SQL),
+    "top_actor": (q.top_actor, sql.TOP_ACTOR_SQL),
+    "film_distinct_rentals": (q.film_distinct_rentals, sql.FILM_DISTINCT_RENTALS),
+    "actor_film_popularity": (q.actor_film_popularity, sql.ACTOR_FILM_POPULARITY),
+    "actor_exclusions": (q.actor_exclusions, sql.ACTOR_EXCLUSIONS_SQL),
+    "exclusions_from_actor_path": (q.exclusions_from_actor_path, sql.EXCLUSIONS_FROM_ACTOR_PATH),
+    "actor_exclusion_path_diff": (q.actor_exclusion_path_diff, sql.ACTOR_EXCLUSION_PATH_DIFF),
+    "actor_recommendations": (q.actor_recommendations, sql.ACTOR_RECOMMENDATIONS),
+    "first_category_message": (q.first_category_message, sql.FIRST_CATEGORY_MESSAGE),
+    "second_category_message": (q.second_category_message, sql.SECOND_CATEGORY_MESSAGE),
+    "actor_message": (q.actor_message, sql.ACTOR_MESSAGE_SQL),
+    "category_recommendations_wide": (q.category_recommendations_wide,
+                                      sql.CATEGORY_RECOMMENDATIONS_WIDE),
+    "actor_recommendations_wide": (q.actor_recommendations_wide, sql.ACTOR_RECOMMENDATIONS_WIDE),
+    "campaign_dataset": (q.campaign_dataset, sql.CAMPAIGN_DATASET),
+    "campaign_dropped_customers": (q.campaign_dropped_customers, sql.CAMPAIGN_DROPPED_CUSTOMERS),
+    "rentals_enriched_left": (q.rentals_enriched_left, sql.RENTALS_ENRICHED_LEFT),
+    "category_counts_left": (q.category_counts_left, sql.CATEGORY_COUNTS_LEFT),
+    "customer_totals_left": (q.customer_totals_left, sql.CUSTOMER_TOTALS_LEFT),
+    "category_average_raw": (q.category_average_raw, sql.CATEGORY_AVERAGE_RAW),
+    "category_average_floor_left": (q.category_average_floor_left, sql.CATEGORY_AVERAGE_FLOOR_LEFT),
+    "category_average_rewrite": (q.category_average_rewrite, sql.CATEGORY_AVERAGE_REWRITE),
+    "percent_rank_within_customer": (q.percent_rank_within_customer,
+                                     sql.PERCENT_RANK_WITHIN_CUSTOMER),
+    "percentile_within_customer": (q.percentile_within_customer, sql.PERCENTILE_WITHIN_CUSTOMER),
+    "percentile_within_category": (q.percentile_within_category, sql.PERCENTILE_WITHIN_CATEGORY),
+    "category_profile": (q.category_profile, sql.CATEGORY_PROFILE),
+    "category_profile_metrics": (q.category_profile_metrics, sql.CATEGORY_PROFILE_METRICS),
+    "top_categories_row_number": (q.top_categories_row_number, sql.TOP_CATEGORIES_ROW_NUMBER),
+    "orphan_key_count": (q.orphan_key_count, sql.ORPHAN_KEY_COUNT),
+    "unreferenced_key_count": (q.unreferenced_key_count, sql.UNREFERENCED_KEY_COUNT),
+    "unreferenced_rows": (q.unreferenced_rows, sql.UNREFERENCED_ROWS),
+    "rental_inventory_left": (q.rental_inventory_left, sql.RENTAL_INVENTORY_LEFT),
+    "rental_inventory_inner": (q.rental_inventory_inner, sql.RENTAL_INVENTORY_INNER),
+    "join_type_comparison": (q.join_type_comparison, sql.JOIN_TYPE_COMPARISON),
+    "films_per_actor_histogram": (q.films_per_actor_histogram, sql.FILMS_PER_ACTOR_HISTOGRAM),
+    "actors_per_film_histogram": (q.actors_per_film_histogram, sql.ACTORS_PER_FILM_HISTOGRAM),
+    "fanout_inflated_counts": (q.fanout_inflated_counts, sql.FANOUT_INFLATED_COUNTS),
+    "film_count_inflation": (q.film_count_inflation, sql.FILM_COUNT_INFLATION),
+    "category_name_collisions": (q.category_name_collisions, sql.CATEGORY_NAME_COLLISIONS),
+    "film_link_coverage": (q.film_link_coverage, sql.FILM_LINK_COVERAGE),
+    "rental_inventory_audit": (q.rental_inventory_audit, sql.RENTAL_INVENTORY_AUDIT),
+    "rental_duplicate_report": (q.rental_duplicate_report, sql.RENTAL_DUPLICATE_REPORT),
+    "rental_latest_versions": (q.rental_latest_versions, sql.RENTAL_LATEST_VERSIONS),
+    "rental_quarantine": (q.rental_quarantine, sql.RENTAL_QUARANTINE),
+}
+
+
+def _folders():
+    root = os.environ["TEST_DATA_DIR"]
+    return [data_dir("sf0.01"), os.path.join(root, "odd")]
+
+
+@pytest.mark.parametrize("folder", _folders(), ids=["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_reference_sql(spark, scratch, name, folder):
+    query, statement = CASES[name]
+    con = duckdb_over(folder)
+    assert_same_rows(con, query(spark, folder), statement, os.path.join(scratch, name))
