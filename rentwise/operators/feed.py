@@ -24,10 +24,7 @@ def latest_versions(rental: DataFrame, key: str = "rental_id", version: str = "l
     in key and version are copies, so which one wins does not matter; the other
     fields break the tie deterministically anyway.
     """
-    columns = rental.columns
-    rest = [c for c in columns if c not in (key, version)]
-    latest = rental.groupBy(key).agg(F.max(F.struct(version, *rest)).alias("_v"))
-    return latest.select(*[F.col(key) if c == key else F.col(f"_v.{c}").alias(c) for c in columns])
+    return latest_by_key(rental, [key], version)
 
 
 def duplicate_report(rental: DataFrame, key: str = "rental_id") -> DataFrame:
@@ -82,11 +79,7 @@ def passing(flagged: DataFrame) -> DataFrame:
     return flagged.filter(F.size("reasons") == 0).drop("reasons")
 
 
-# ---- incremental merge into a current-version table ----------------------
-
-def _bucket(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
+# ---- incremental merge into a keyed table -------------------------------------
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -101,40 +94,66 @@ def _delete_own(spark: SparkSession, path: str) -> None:
     jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
 
 
-def merge_latest(spark: SparkSession, batch: DataFrame, target: str, staging_root: str,
-                 key: str = "rental_id", version: str = "last_update", buckets: int = 64) -> None:
-    """Merge ``batch`` into the table at ``target``, keeping per ``key`` the row with the
-    greatest ``version``.
+def latest_by_key(rows: DataFrame, keys: list[str], version: str) -> DataFrame:
+    """One row per ``keys``: the row with the greatest ``version`` (columns as given)."""
+    rest = [c for c in rows.columns if c not in keys and c != version]
+    latest = rows.groupBy(*keys).agg(F.max(F.struct(version, *rest)).alias("_v"))
+    return latest.select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c)
+                           for c in rows.columns])
 
-    The target is stored partitioned by a hash bucket of the key.  Only the
-    buckets the batch touches are read, merged and rewritten (dynamic partition
-    overwrite); the merged buckets are first written under ``staging_root`` so
-    the job never overwrites what it is reading.  Keeping the later version is
-    commutative and idempotent, so batch order, batch boundaries and merging a
-    batch twice do not change the table, and a merge interrupted half way is
-    repaired by running it again.
+
+def merge_by_key(spark: SparkSession, rows: DataFrame, target: str, staging_root: str,
+                 keys: list[str], version: str, buckets: int = 64,
+                 bucket_by: str | None = None) -> None:
+    """Merge ``rows`` into the table at ``target``: per ``keys`` the row with the greatest
+    ``version`` wins, whether it was stored or arrives now.
+
+    The target is stored partitioned by a hash bucket of ``bucket_by`` (the
+    first key by default).  Only buckets the new rows touch are read, merged and
+    rewritten, through dynamic partition overwrite; the merged buckets are first
+    written under ``staging_root`` so the job never overwrites what it reads.
+    Keeping the greatest version is commutative and idempotent: batch order,
+    batch boundaries and merging a batch twice leave the same table, and a merge
+    interrupted half way is repaired by running it again.
     """
-    columns = batch.columns
-    incoming = latest_versions(batch, key, version).withColumn("_bucket", _bucket(key, buckets))
+    bucket_col = F.pmod(F.xxhash64(F.col(bucket_by or keys[0])), F.lit(buckets)).cast("int")
+    columns = rows.columns
+    incoming = latest_by_key(rows, keys, version).withColumn("_bucket", bucket_col)
     if _path_exists(spark, target):
         touched = incoming.select("_bucket").distinct()
         current = spark.read.parquet(target).join(touched, "_bucket", "left_semi")
-        merged = latest_versions(current.unionByName(incoming), key, version)
-        merged = merged.select(*columns, "_bucket")
+        merged = latest_by_key(current.unionByName(incoming), keys, version)
     else:
         merged = incoming
     staging = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex}"
-    merged.write.partitionBy("_bucket").parquet(staging)
+    merged.select(*columns, "_bucket").write.partitionBy("_bucket").parquet(staging)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        spark.read.parquet(staging).select(*columns, "_bucket").write.mode("overwrite") \
-            .partitionBy("_bucket").parquet(target)
+        (spark.read.parquet(staging).select(*columns, "_bucket").write.mode("overwrite")
+         .partitionBy("_bucket").parquet(target))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         _delete_own(spark, staging)
 
 
-def read_current(spark: SparkSession, target: str) -> DataFrame:
-    """The merged current-version table, in the rental column order."""
-    return spark.read.parquet(target).select(*RENTAL_COLUMNS)
+def read_merged(spark: SparkSession, target: str, columns: list[str] | None = None) -> DataFrame:
+    """A table written by :func:`merge_by_key`, without its bucket column."""
+    table = spark.read.parquet(target).drop("_bucket")
+    return table.select(*columns) if columns else table
+
+
+def merge_rental_batch(spark: SparkSession, batch: DataFrame, target: str, staging_root: str,
+                       buckets: int = 64) -> None:
+    """Merge a batch of rental rows into the current-version rental table at ``target``.
+
+    The table is created if absent; per ``rental_id`` the row with the later
+    ``last_update`` is kept, so rerunning a merged batch changes nothing.
+    """
+    merge_by_key(spark, batch.select(*RENTAL_COLUMNS), target, staging_root,
+                 ["rental_id"], "last_update", buckets)
+
+
+def read_current_rentals(spark: SparkSession, target: str) -> DataFrame:
+    """The current-version rental table, in the rental column order."""
+    return read_merged(spark, target, RENTAL_COLUMNS)

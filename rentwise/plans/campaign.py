@@ -5,15 +5,16 @@ one set of input tables.  The stages share sub-plans; Spark reuses identical
 exchanges inside one query, and :meth:`CampaignPlan.persist_shared` can keep the
 few stages read by several branches when the whole table is written at once.
 
-Category path::
+The rental table, the only input that grows fast, is reduced once to rentals
+per customer and film (and, for the actor path, to distinct rentals per film).
+Everything else joins those reductions with the catalogue, so category and cast
+fan-out multiply per-film counts instead of individual rentals::
 
-    rentals_enriched -> category_counts -> top_categories -> percentile, insights
-                     -> film_popularity, seen_films -> category_recommendations
-
-Actor path::
-
-    rented films x cast -> actor_counts -> top_actor
-    film_distinct_rentals -> actor candidates -> actor_recommendations
+    rentals x copies -> customer_film_counts
+        x category names -> category_counts -> top_categories -> percentile, insights
+        -> film_popularity, seen_films -> category_recommendations
+        x cast -> actor_counts -> top_actor
+    rentals of cast films -> film_distinct_rentals -> actor_recommendations
 
 The two paths meet in the exclusions (an actor pick never repeats a film the
 customer has seen or was offered by category) and in the final join on
@@ -48,17 +49,68 @@ class CampaignPlan:
     ``weighted_percentile`` reproduces the established "top N%" figure, in which
     every renter of a category counts once per favourite category they have;
     set it to False to count every renter once.
+
+    ``base`` may supply the two reductions of the rental table that everything
+    else derives from, ``customer_film_counts`` and ``film_distinct_rentals``,
+    for example when a stream keeps them current; the rental table is then not
+    read for the campaign table.
     """
 
     def __init__(self, tables: RentalTables, picks: int = 3, top_categories_kept: int = 2,
                  weighted_percentile: bool = True,
-                 wording: present.Wording = present.DEFAULT_WORDING):
+                 wording: present.Wording = present.DEFAULT_WORDING,
+                 base: dict[str, DataFrame] | None = None):
         self.t = tables
+        self.base = dict(base or {})
         self.picks = picks
         self.kept = top_categories_kept
         self.weighted = weighted_percentile
         self.wording = wording
 
+    # ---- the two reductions of the rental table --------------------------
+    @cached_property
+    def rented_films(self) -> DataFrame:
+        return enrich.rented_films(self.t)
+
+    @cached_property
+    def customer_film_counts(self) -> DataFrame:
+        """Rentals and latest date per customer and film: the one reduction of the
+        rental table that the category and actor paths start from.
+
+        Columns: ``customer_id, film_id, rental_count, latest_rental_date``.
+        """
+        if "customer_film_counts" in self.base:
+            return self.base["customer_film_counts"]
+        return metrics.affinity_counts(self.rented_films, ["customer_id", "film_id"])
+
+    @cached_property
+    def film_distinct_rentals(self) -> DataFrame:
+        """Distinct rental ids per film with a cast: ``film_id, rental_count``."""
+        if "film_distinct_rentals" in self.base:
+            return self.base["film_distinct_rentals"]
+        cast_films = self.film_cast.select("film_id").distinct()
+        rentals = self.rented_films.join(cast_films, "film_id", "left_semi")
+        return metrics.distinct_count(rentals, "film_id", "rental_id", "rental_count")
+
+    # ---- catalogue ---------------------------------------------------------
+    @cached_property
+    def film_category_names(self) -> DataFrame:
+        """Catalogued films with each category name and its number of links.
+
+        Columns: ``film_id, title, category_name, links``.  Two category ids
+        with one name give one row with two links.
+        """
+        film = self.t.film.select("film_id", "title")
+        links = self.t.film_category.select("film_id", "category_id")
+        names = self.t.category.select("category_id", F.col("name").alias("category_name"))
+        return (film.join(links, "film_id").join(names, "category_id")
+                .groupBy("film_id", "title", "category_name")
+                .agg(F.count(F.lit(1)).alias("links")))
+
+    @cached_property
+    def film_cast(self) -> DataFrame:
+        return enrich.film_cast(self.t)
+
     # ---- category path -------------------------------------------------
     @cached_property
     def rentals_enriched(self) -> DataFrame:
@@ -66,7 +118,17 @@ class CampaignPlan:
 
     @cached_property
     def category_counts(self) -> DataFrame:
-        return metrics.affinity_counts(self.rentals_enriched, ["customer_id", "category_name"])
+        """Joined rental rows and latest date per customer and category name.
+
+        A customer's rentals of a film count once per category link of the film,
+        exactly as rows of the rental-category join would, but the fan-out is
+        applied to per-film counts rather than to individual rentals.
+        """
+        per_link = self.customer_film_counts.join(
+            self.film_category_names.select("film_id", "category_name", "links"), "film_id")
+        return per_link.groupBy("customer_id", "category_name").agg(
+            F.sum(F.col("rental_count") * F.col("links")).cast("long").alias("rental_count"),
+            F.max("latest_rental_date").alias("latest_rental_date"))
 
     @cached_property
     def customer_totals(self) -> DataFrame:
@@ -131,13 +193,28 @@ class CampaignPlan:
                     whole_percent_half_up("rental_count", "total_count").alias("percentage"))
         )
 
+    @cached_property
+    def film_rows(self) -> DataFrame:
+        """Rental rows per catalogued film: ``film_id, rental_rows``."""
+        return self.customer_film_counts.groupBy("film_id").agg(
+            F.sum("rental_count").cast("long").alias("rental_rows"))
+
     @cached_property
     def film_popularity(self) -> DataFrame:
-        return metrics.film_popularity(self.rentals_enriched)
+        """Joined rental rows per film (rentals times category links), once per category name."""
+        names = self.film_category_names
+        all_links = F.sum("links").over(Window.partitionBy("film_id"))
+        names = names.select("film_id", "title", "category_name", all_links.alias("_all_links"))
+        return names.join(self.film_rows, "film_id").select(
+            "film_id", "title", "category_name",
+            (F.col("rental_rows") * F.col("_all_links")).cast("long").alias("rental_count"))
 
     @cached_property
     def seen_films(self) -> DataFrame:
-        return metrics.distinct_pairs(self.rentals_enriched, "customer_id", "film_id")
+        """Films each customer rented that have a category (distinct pairs)."""
+        categorized = self.film_category_names.select("film_id").distinct()
+        return self.customer_film_counts.select("customer_id", "film_id").join(
+            categorized, "film_id", "left_semi").select("customer_id", "film_id")
 
     @cached_property
     def category_recommendations(self) -> DataFrame:
@@ -149,23 +226,10 @@ class CampaignPlan:
                             "title", "rental_count", "reco_rank")
 
     # ---- actor path ----------------------------------------------------
-    @cached_property
-    def rented_films(self) -> DataFrame:
-        return enrich.rented_films(self.t)
-
-    @cached_property
-    def film_cast(self) -> DataFrame:
-        return enrich.film_cast(self.t)
-
     @cached_property
     def rentals_with_actors(self) -> DataFrame:
         return enrich.rentals_with_actors(self.t)
 
-    @cached_property
-    def customer_film_counts(self) -> DataFrame:
-        """Rentals per customer and film, reduced before the cast fan-out."""
-        return metrics.affinity_counts(self.rented_films, ["customer_id", "film_id"])
-
     @cached_property
     def actor_counts(self) -> DataFrame:
         per_link = self.customer_film_counts.join(self.film_cast, "film_id")
@@ -183,17 +247,6 @@ class CampaignPlan:
                        1, "_actor_rank")
         return ranked.select("customer_id", "actor_id", "first_name", "last_name", "rental_count")
 
-    @cached_property
-    def film_distinct_rentals(self) -> DataFrame:
-        cast_films = self.film_cast.select("film_id").distinct()
-        rentals = self.rented_films.join(cast_films, "film_id", "left_semi")
-        return metrics.distinct_count(rentals, "film_id", "rental_id", "rental_count")
-
-    @cached_property
-    def film_rental_rows(self) -> DataFrame:
-        """Rental rows per catalogued film: ``film_id, rental_rows``."""
-        return self.rented_films.groupBy("film_id").agg(F.count(F.lit(1)).alias("rental_rows"))
-
     @cached_property
     def actor_film_links(self) -> DataFrame:
         """Rented film and actor pairs with the number of joined rental-cast rows.
@@ -204,7 +257,7 @@ class CampaignPlan:
         links = self.film_cast.groupBy("film_id", "actor_id").agg(F.count(F.lit(1)).alias("_links"))
         titles = self.t.film.select("film_id", "title")
         return (
-            links.join(self.film_rental_rows, "film_id")
+            links.join(self.film_rows, "film_id")
             .join(self.film_distinct_rentals, "film_id")
             .join(titles, "film_id")
             .select("film_id", "actor_id", "title", "rental_count",
@@ -214,9 +267,7 @@ class CampaignPlan:
     @cached_property
     def actor_film_popularity(self) -> DataFrame:
         """Film popularity on every rental-cast row; repeats kept."""
-        rows = self.rentals_with_actors.select("film_id", "actor_id", "title")
-        return rows.join(self.film_distinct_rentals, "film_id").select(
-            "film_id", "actor_id", "title", "rental_count")
+        return recommend.replicate(self.actor_film_links, "joined_rows")
 
     @cached_property
     def actor_exclusions(self) -> DataFrame:
@@ -225,7 +276,9 @@ class CampaignPlan:
 
     @cached_property
     def exclusions_from_actor_path(self) -> DataFrame:
-        watched = self.rentals_with_actors.select("customer_id", "film_id")
+        cast_films = self.film_cast.select("film_id").distinct()
+        watched = self.customer_film_counts.select("customer_id", "film_id").join(
+            cast_films, "film_id", "left_semi").select("customer_id", "film_id")
         recos = self.category_recommendations.select("customer_id", "film_id")
         return watched.unionByName(recos).distinct()
 
@@ -312,12 +365,12 @@ class CampaignPlan:
 
     # ---- execution -----------------------------------------------------
     def persist_shared(self) -> "CampaignPlan":
-        """Keep the stages that several branches read (enriched rentals, counts, picks).
+        """Keep the stages that several branches read (per-film counts, ranks, picks).
 
         Useful when the whole campaign table and its side tables are written in
         one run; the cached blocks are rebuilt from lineage if an executor is lost.
         """
-        for stage in (self.rentals_enriched, self.ranked_categories,
+        for stage in (self.customer_film_counts, self.ranked_categories,
                       self.category_recommendations, self.top_actor):
             stage.persist()
         return self
