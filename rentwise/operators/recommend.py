@@ -32,7 +32,8 @@ def rank_items(items: DataFrame, group: str, score: str = "rental_count",
 def recommend_unseen(favourites: DataFrame, items: DataFrame, excluded: DataFrame,
                      group: str, rank_within: Sequence[str], k: int = 3,
                      item: str = "film_id", score: str = "rental_count",
-                     title: str = "title", rank_col: str = "reco_rank") -> DataFrame:
+                     title: str = "title", rank_col: str = "reco_rank",
+                     skip_bound: str | None = None) -> DataFrame:
     """Top ``k`` dense ranks of unexcluded items per customer and favourite.
 
     ``favourites`` has ``customer_id`` and ``group`` (one row per favourite);
@@ -42,21 +43,30 @@ def recommend_unseen(favourites: DataFrame, items: DataFrame, excluded: DataFram
     include ``customer_id``), equal score and title sharing a rank, and ranks
     ``<= k`` are kept.  Output: favourite columns, the item columns and
     ``rank_col``.
+
+    ``skip_bound`` names a favourites column holding an upper bound on the
+    number of the group's items the customer has excluded, when the caller
+    already knows one (for example the number of the category's films the
+    customer has rented).  Any upper bound gives the exact answer; without it
+    the count is computed by joining the exclusions with the group's items.
     """
     ranked = rank_items(items, group, score, title)
 
-    # How many of each group's items every customer has excluded.
-    excluded_in_group = (
-        excluded.select("customer_id", item).distinct()
-        .join(ranked.select(group, item), item)
-        .groupBy("customer_id", group)
-        .agg(F.count(F.lit(1)).alias("_skip"))
-    )
+    if skip_bound is None:
+        # How many of each group's items every customer has excluded.
+        excluded_in_group = (
+            excluded.select("customer_id", item).distinct()
+            .join(ranked.select(group, item), item)
+            .groupBy("customer_id", group)
+            .agg(F.count(F.lit(1)).alias("_skip"))
+        )
+        favourites = favourites.join(excluded_in_group, ["customer_id", group], "left")
+    else:
+        favourites = favourites.withColumnRenamed(skip_bound, "_skip")
     reach = (
         favourites
-        .join(excluded_in_group, ["customer_id", group], "left")
         .withColumn("_pos", F.explode(F.sequence(
-            F.lit(1), F.lit(k) + F.coalesce(F.col("_skip"), F.lit(0)))))
+            F.lit(1), F.lit(k) + F.coalesce(F.col("_skip"), F.lit(0)).cast("int"))))
         .drop("_skip")
     )
     candidates = (

@@ -117,8 +117,8 @@ class CampaignPlan:
         return enrich.rentals_enriched(self.t, "inner")
 
     @cached_property
-    def category_counts(self) -> DataFrame:
-        """Joined rental rows and latest date per customer and category name.
+    def category_film_counts(self) -> DataFrame:
+        """Category counts plus ``_films``, the number of the category's films the customer rented.
 
         A customer's rentals of a film count once per category link of the film,
         exactly as rows of the rental-category join would, but the fan-out is
@@ -128,7 +128,13 @@ class CampaignPlan:
             self.film_category_names.select("film_id", "category_name", "links"), "film_id")
         return per_link.groupBy("customer_id", "category_name").agg(
             F.sum(F.col("rental_count") * F.col("links")).cast("long").alias("rental_count"),
-            F.max("latest_rental_date").alias("latest_rental_date"))
+            F.max("latest_rental_date").alias("latest_rental_date"),
+            F.count(F.lit(1)).alias("_films"))
+
+    @cached_property
+    def category_counts(self) -> DataFrame:
+        """Joined rental rows and latest date per customer and category name."""
+        return self.category_film_counts.drop("_films")
 
     @cached_property
     def customer_totals(self) -> DataFrame:
@@ -140,7 +146,7 @@ class CampaignPlan:
         by_customer = Window.partitionBy("customer_id")
         order = by_customer.orderBy(desc("rental_count"), desc("latest_rental_date"),
                                     asc("category_name"))
-        return self.category_counts.select(
+        return self.category_film_counts.select(
             "*",
             F.dense_rank().over(order).cast("long").alias("category_rank"),
             F.least(F.count(F.lit(1)).over(by_customer), F.lit(self.kept)).cast("long").alias("_w"),
@@ -148,8 +154,13 @@ class CampaignPlan:
 
     @cached_property
     def top_categories(self) -> DataFrame:
+        return self.favourite_categories.drop("_films")
+
+    @cached_property
+    def favourite_categories(self) -> DataFrame:
+        """Top categories with ``_films``, the films of the category the customer rented."""
         return (self.ranked_categories.filter(F.col("category_rank") <= self.kept)
-                .select("customer_id", "category_name", "rental_count", "category_rank"))
+                .select("customer_id", "category_name", "rental_count", "category_rank", "_films"))
 
     @cached_property
     def category_average(self) -> DataFrame:
@@ -218,10 +229,13 @@ class CampaignPlan:
 
     @cached_property
     def category_recommendations(self) -> DataFrame:
-        favourites = self.top_categories.select("customer_id", "category_name", "category_rank")
+        # A customer has seen exactly the category's films they rented, so that
+        # count bounds the excluded candidates of the category.
+        favourites = self.favourite_categories.select(
+            "customer_id", "category_name", "category_rank", "_films")
         picks = recommend.recommend_unseen(
             favourites, self.film_popularity, self.seen_films, group="category_name",
-            rank_within=["customer_id", "category_rank"], k=self.picks)
+            rank_within=["customer_id", "category_rank"], k=self.picks, skip_bound="_films")
         return picks.select("customer_id", "category_name", "category_rank", "film_id",
                             "title", "rental_count", "reco_rank")
 
@@ -231,21 +245,34 @@ class CampaignPlan:
         return enrich.rentals_with_actors(self.t)
 
     @cached_property
-    def actor_counts(self) -> DataFrame:
+    def actor_film_counts(self) -> DataFrame:
+        """Actor counts plus ``_films``, the customer's rented films featuring the actor
+        (counted per cast link, so never fewer than the distinct films)."""
         per_link = self.customer_film_counts.join(self.film_cast, "film_id")
         return (
             per_link.groupBy("customer_id", "actor_id", "first_name", "last_name")
             .agg(F.sum("rental_count").cast("long").alias("rental_count"),
-                 F.max("latest_rental_date").alias("latest_rental_date"))
+                 F.max("latest_rental_date").alias("latest_rental_date"),
+                 F.count(F.lit(1)).alias("_films"))
         )
 
     @cached_property
-    def top_actor(self) -> DataFrame:
-        ranked = top_k(self.actor_counts, ["customer_id"],
+    def actor_counts(self) -> DataFrame:
+        return self.actor_film_counts.drop("_films")
+
+    @cached_property
+    def favourite_actors(self) -> DataFrame:
+        """Top actors with ``_films`` (see :attr:`actor_film_counts`)."""
+        ranked = top_k(self.actor_film_counts, ["customer_id"],
                        [desc("rental_count"), desc("latest_rental_date"),
                         asc("first_name"), asc("last_name")],
                        1, "_actor_rank")
-        return ranked.select("customer_id", "actor_id", "first_name", "last_name", "rental_count")
+        return ranked.select("customer_id", "actor_id", "first_name", "last_name", "rental_count",
+                             "_films")
+
+    @cached_property
+    def top_actor(self) -> DataFrame:
+        return self.favourite_actors.drop("_films")
 
     @cached_property
     def actor_film_links(self) -> DataFrame:
@@ -285,11 +312,20 @@ class CampaignPlan:
     @cached_property
     def actor_recommendations_distinct(self) -> DataFrame:
         """Actor picks with one row per customer, top actor and film."""
-        favourites = self.top_actor.withColumnRenamed("rental_count", "actor_rental_count")
+        # Excluded films of the actor are either rented by the customer (at most
+        # ``_films``) or picked by category (at most the customer's category picks).
+        category_picks = self.category_recommendations.groupBy("customer_id").agg(
+            F.count(F.lit(1)).alias("_picks"))
+        favourites = (
+            self.favourite_actors.withColumnRenamed("rental_count", "actor_rental_count")
+            .join(category_picks, "customer_id", "left")
+            .withColumn("_bound", F.col("_films") + F.coalesce(F.col("_picks"), F.lit(0)))
+            .drop("_films", "_picks")
+        )
         items = self.actor_film_links.select("actor_id", "film_id", "title", "rental_count")
         picks = recommend.recommend_unseen(
             favourites, items, self.actor_exclusions, group="actor_id",
-            rank_within=["customer_id"], k=self.picks)
+            rank_within=["customer_id"], k=self.picks, skip_bound="_bound")
         return picks.select("customer_id", "first_name", "last_name",
                             F.col("actor_rental_count").alias("rental_count"),
                             "title", "film_id", "actor_id", "reco_rank")
