@@ -1,0 +1,84 @@
+"""Collaborative-filtering picks: unseen films from latent factors of rental counts.
+
+Alternating least squares (Spark ML, implicit feedback) learns customer and
+film factors from how often each customer rented each film.  Each customer
+gets the best-scored films they have not rented.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from rentwise.plans.campaign import CampaignPlan
+from rentwise.sources.tables import load_tables
+
+INT_MAX = 2**31 - 1
+
+
+def fit_factors(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.1,
+                alpha: float = 1.0, seed: int = 42):
+    """Fit implicit-feedback ALS on ``customer_id, film_id, rental_count``.
+
+    Spark ML needs ids inside the 32-bit range; larger ids are rejected rather
+    than silently wrapped.  Lineage is cut every few iterations through the
+    session's checkpoint folder.
+    """
+    bad = ratings.filter((F.col("customer_id") > INT_MAX) | (F.col("film_id") > INT_MAX)).limit(1)
+    if bad.count():
+        raise ValueError("customer_id and film_id must fit in 32 bits for ALS")
+    als = ALS(userCol="customer_id", itemCol="film_id", ratingCol="rental_count",
+              implicitPrefs=True, rank=rank, maxIter=max_iter, regParam=reg, alpha=alpha,
+              seed=seed, coldStartStrategy="drop", checkpointInterval=5,
+              nonnegative=False)
+    data = ratings.select(F.col("customer_id").cast("int"), F.col("film_id").cast("int"),
+                          F.col("rental_count").cast("float"))
+    return als.fit(data)
+
+
+def recommend_unseen_films(model, seen: DataFrame, k: int = 3) -> DataFrame:
+    """Top ``k`` unseen films per customer by predicted preference.
+
+    A customer who has rented ``s`` films needs the top ``k + s`` scores to be
+    sure of ``k`` unseen ones.  Customers are grouped by that depth, rounded up
+    to a power of two, and each group is scored once at its depth, so the
+    answer is exact without scoring every customer to the deepest depth.
+    """
+    depth = seen.groupBy("customer_id").agg((F.count(F.lit(1)) + F.lit(k)).alias("_need"))
+    depth = depth.withColumn(
+        "_depth", F.pow(F.lit(2), F.ceil(F.log2(F.col("_need")))).cast("int"))
+    levels = [r["_depth"] for r in depth.select("_depth").distinct().collect()]
+    picks = None
+    for level in sorted(levels):
+        users = depth.filter(F.col("_depth") == level).select(
+            F.col("customer_id").cast("int").alias("customer_id"))
+        scored = model.recommendForUserSubset(users, level).select(
+            F.col("customer_id").cast("long").alias("customer_id"),
+            F.explode("recommendations").alias("r"))
+        picks = scored if picks is None else picks.unionByName(scored)
+    if picks is None:
+        return seen.sparkSession.createDataFrame(
+            [], "customer_id long, film_id long, score double")
+    picks = picks.select("customer_id", F.col("r.film_id").cast("long").alias("film_id"),
+                         F.col("r.rating").cast("double").alias("score"))
+    unseen = picks.join(seen.select("customer_id", "film_id"), ["customer_id", "film_id"],
+                        "left_anti")
+    window = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("film_id"))
+    return unseen.withColumn("reco_rank", F.row_number().over(window).cast("long")).filter(
+        F.col("reco_rank") <= k)
+
+
+def als_film_recommendations(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Three unseen films per customer from ALS factors of category-joined rental counts.
+
+    Columns: ``customer_id, reco_rank, film_id, title, score``.
+    """
+    plan = CampaignPlan(load_tables(spark, root))
+    ratings = plan.customer_film_counts.join(plan.seen_films, ["customer_id", "film_id"],
+                                             "left_semi")
+    model = fit_factors(ratings)
+    picks = recommend_unseen_films(model, plan.seen_films, k)
+    titles = plan.t.film.select("film_id", "title")
+    return picks.join(titles, "film_id").select("customer_id", "reco_rank", "film_id", "title",
+                                                "score")
