@@ -102,8 +102,16 @@ def latest_by_key(rows: DataFrame, keys: list[str], version: str) -> DataFrame:
                            for c in rows.columns])
 
 
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(col: str, buckets: int = DEFAULT_BUCKETS):
+    """The hash bucket a merged table stores a row in, from its bucketing column."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
 def merge_by_key(spark: SparkSession, rows: DataFrame, target: str, staging_root: str,
-                 keys: list[str], version: str, buckets: int = 64,
+                 keys: list[str], version: str, buckets: int = DEFAULT_BUCKETS,
                  bucket_by: str | None = None) -> None:
     """Merge ``rows`` into the table at ``target``: per ``keys`` the row with the greatest
     ``version`` wins, whether it was stored or arrives now.
@@ -116,12 +124,14 @@ def merge_by_key(spark: SparkSession, rows: DataFrame, target: str, staging_root
     batch boundaries and merging a batch twice leave the same table, and a merge
     interrupted half way is repaired by running it again.
     """
-    bucket_col = F.pmod(F.xxhash64(F.col(bucket_by or keys[0])), F.lit(buckets)).cast("int")
+    bucket_col = bucket_of(bucket_by or keys[0], buckets)
     columns = rows.columns
     incoming = latest_by_key(rows, keys, version).withColumn("_bucket", bucket_col)
     if _path_exists(spark, target):
-        touched = incoming.select("_bucket").distinct()
-        current = spark.read.parquet(target).join(touched, "_bucket", "left_semi")
+        # At most ``buckets`` ids come back; filtering on them prunes the
+        # target's partition folders to the touched ones.
+        touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
+        current = spark.read.parquet(target).filter(F.col("_bucket").isin(touched))
         merged = latest_by_key(current.unionByName(incoming), keys, version)
     else:
         merged = incoming
@@ -137,9 +147,16 @@ def merge_by_key(spark: SparkSession, rows: DataFrame, target: str, staging_root
         _delete_own(spark, staging)
 
 
-def read_merged(spark: SparkSession, target: str, columns: list[str] | None = None) -> DataFrame:
-    """A table written by :func:`merge_by_key`, without its bucket column."""
-    table = spark.read.parquet(target).drop("_bucket")
+def read_merged(spark: SparkSession, target: str, columns: list[str] | None = None,
+                buckets: list[int] | None = None) -> DataFrame:
+    """A table written by :func:`merge_by_key`, without its bucket column.
+
+    ``buckets`` restricts the read to those bucket folders.
+    """
+    table = spark.read.parquet(target)
+    if buckets is not None:
+        table = table.filter(F.col("_bucket").isin(buckets))
+    table = table.drop("_bucket")
     return table.select(*columns) if columns else table
 
 
