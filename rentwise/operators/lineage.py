@@ -1,0 +1,38 @@
+"""Keep an intermediate result that several branches of one job read.
+
+A DataFrame read by several branches is otherwise recomputed by each of them,
+and when the branches prune it to different columns Spark cannot share one
+exchange between them.  :func:`save_once` computes it once.
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+
+
+def checkpoint_folder(df: DataFrame) -> str | None:
+    """The session's checkpoint folder, taken from ``spark.checkpoint.dir`` if the
+    context has none yet; ``None`` when neither names one."""
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder:
+            context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def save_once(df: DataFrame) -> DataFrame:
+    """``df`` computed once, with its lineage cut where the session allows it.
+
+    With a checkpoint folder (on a cluster, shared storage named by
+    ``spark.checkpoint.dir``) the rows are written there and later plans start
+    from those files, so a lost executor costs no recomputation and the plans
+    that read the result stay short.  Without one the rows are persisted to
+    memory and disk and rebuilt from lineage if an executor is lost.  The
+    result keeps the partitioning of ``df``.
+    """
+    if checkpoint_folder(df):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

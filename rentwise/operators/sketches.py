@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rentwise.operators.lineage import save_once
+
 
 def distinct_estimate(rows: DataFrame, group: str, value: str, name: str,
                       rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
@@ -111,8 +113,8 @@ def heavy_hitters(occurrences: DataFrame, item: str, weight: str, counters: int)
     summaries = rows.mapInPandas(_partition_summary(counters), _SUMMARY_SCHEMA)
     # At most (counters + 1) rows per partition; cut the lineage so the scalars
     # below and the result read the merged summary instead of rebuilding it.
-    merged = summaries.groupBy("item").agg(
-        F.sum("count").alias("count"), F.sum("decrement").alias("decrement")).checkpoint()
+    merged = save_once(summaries.groupBy("item").agg(
+        F.sum("count").alias("count"), F.sum("decrement").alias("decrement")))
     partition_decrement = merged.filter(F.col("item").isNull()).agg(
         F.coalesce(F.sum("decrement"), F.lit(0))).first()[0]
     kept = merged.filter(F.col("item").isNotNull()).select("item", "count")

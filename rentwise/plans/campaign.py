@@ -1,9 +1,11 @@
 """The campaign job: favourite categories and actor, unseen picks and sentences.
 
 :class:`CampaignPlan` declares every stage of the job as a lazy DataFrame over
-one set of input tables.  The stages share sub-plans; Spark reuses identical
-exchanges inside one query, and :meth:`CampaignPlan.persist_shared` can keep the
-few stages read by several branches when the whole table is written at once.
+one set of input tables.  The stages share sub-plans.  Branches prune them to
+different columns, so Spark cannot always reuse one exchange for all of them;
+:meth:`CampaignPlan.with_saved_reductions` therefore computes the two rental
+reductions once, and :meth:`CampaignPlan.persist_shared` can also keep the few
+later stages read by several branches when the whole table is written at once.
 
 The rental table, the only input that grows fast, is reduced once to rentals
 per customer and film (and, for the actor path, to distinct rentals per film).
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 
 from rentwise.functions.numeric import fraction_ahead, top_percent, whole_percent_half_up
 from rentwise.operators import enrich, metrics, present, recommend
+from rentwise.operators.lineage import save_once
 from rentwise.operators.ranking import asc, desc, peer_standing, top_k
 from rentwise.sources.tables import RentalTables, load_tables
 
@@ -400,6 +403,21 @@ class CampaignPlan:
         return out.select("customer_id", *flags)
 
     # ---- execution -----------------------------------------------------
+    def with_saved_reductions(self) -> "CampaignPlan":
+        """The same plan over the two rental reductions, computed once and saved.
+
+        The category, cast, popularity and exclusion branches each read
+        ``customer_film_counts``, pruned to different columns, so without this
+        every branch scans and shuffles the rental table again.  Saved (see
+        :func:`rentwise.operators.lineage.save_once`), the rental table is read
+        once and every branch starts from the per-customer-and-film counts.
+        """
+        saved = {name: save_once(getattr(self, name))
+                 for name in ("customer_film_counts", "film_distinct_rentals")}
+        return CampaignPlan(self.t, picks=self.picks, top_categories_kept=self.kept,
+                            weighted_percentile=self.weighted, wording=self.wording,
+                            base=saved)
+
     def persist_shared(self) -> "CampaignPlan":
         """Keep the stages that several branches read (per-film counts, ranks, picks).
 
@@ -423,6 +441,6 @@ def write_campaign(spark: SparkSession, input_root: str, output_path: str) -> Da
     The table is replaced as a whole, so a rerun after a stop writes the same
     table again.
     """
-    table = plan_for(spark, input_root).campaign_dataset
+    table = plan_for(spark, input_root).with_saved_reductions().campaign_dataset
     table.write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)

@@ -20,6 +20,12 @@ def _campaign(spark: SparkSession, root: str) -> CampaignPlan:
     return CampaignPlan(load_tables(spark, root))
 
 
+def _shared_campaign(spark: SparkSession, root: str) -> CampaignPlan:
+    """A campaign plan whose rental reductions are computed once, for queries
+    whose branches would otherwise each scan the rental table."""
+    return _campaign(spark, root).with_saved_reductions()
+
+
 def _exploration(spark: SparkSession, root: str) -> ExplorationPlan:
     return ExplorationPlan(load_tables(spark, root))
 
@@ -83,7 +89,7 @@ def seen_films(spark: SparkSession, root: str) -> DataFrame:
 
 def category_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Up to three most popular unseen films in each favourite category."""
-    return _campaign(spark, root).category_recommendations
+    return _shared_campaign(spark, root).category_recommendations
 
 
 def top_films_overall(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
@@ -126,17 +132,17 @@ def actor_film_popularity(spark: SparkSession, root: str) -> DataFrame:
 
 def actor_exclusions(spark: SparkSession, root: str) -> DataFrame:
     """Films an actor pick must skip: seen, or already picked by category."""
-    return _campaign(spark, root).actor_exclusions
+    return _shared_campaign(spark, root).actor_exclusions
 
 
 def exclusions_from_actor_path(spark: SparkSession, root: str) -> DataFrame:
     """The same exclusions with "seen" taken from the cast join."""
-    return _campaign(spark, root).exclusions_from_actor_path
+    return _shared_campaign(spark, root).exclusions_from_actor_path
 
 
 def actor_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Up to three most popular remaining films of the favourite actor, repeats kept."""
-    return _campaign(spark, root).actor_recommendations
+    return _shared_campaign(spark, root).actor_recommendations
 
 
 # ---- campaign: presentation ------------------------------------------------
@@ -154,21 +160,21 @@ def actor_message(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_recommendations_wide(spark: SparkSession, root: str) -> DataFrame:
-    return _campaign(spark, root).category_recommendations_wide
+    return _shared_campaign(spark, root).category_recommendations_wide
 
 
 def actor_recommendations_wide(spark: SparkSession, root: str) -> DataFrame:
-    return _campaign(spark, root).actor_recommendations_wide
+    return _shared_campaign(spark, root).actor_recommendations_wide
 
 
 def campaign_dataset(spark: SparkSession, root: str) -> DataFrame:
     """The campaign table: one wide row per customer (and tied top actor)."""
-    return _campaign(spark, root).campaign_dataset
+    return _shared_campaign(spark, root).campaign_dataset
 
 
 def campaign_dropped_customers(spark: SparkSession, root: str) -> DataFrame:
     """Renters missing from the campaign table, with the missing pieces flagged."""
-    return _campaign(spark, root).campaign_dropped_customers
+    return _shared_campaign(spark, root).campaign_dropped_customers
 
 
 # ---- exploratory profile ---------------------------------------------------
@@ -264,7 +270,7 @@ def film_count_inflation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def actor_exclusion_path_diff(spark: SparkSession, root: str) -> DataFrame:
-    return audit.actor_exclusion_path_diff(_campaign(spark, root))
+    return audit.actor_exclusion_path_diff(_shared_campaign(spark, root))
 
 
 def category_name_collisions(spark: SparkSession, root: str) -> DataFrame:

@@ -1,0 +1,42 @@
+"""Saved reductions: same rows as the plain plan, and the rental table read once."""
+
+from __future__ import annotations
+
+from conftest import data_dir
+
+from rentwise.operators.lineage import save_once
+from rentwise.plans import queries
+from rentwise.plans.campaign import CampaignPlan
+from rentwise.sources.tables import load_tables
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def _rental_scans(df) -> int:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.count("rental.parquet")
+
+
+def test_saved_plan_gives_the_same_campaign(spark):
+    tables = load_tables(spark, data_dir("sf0.001"))
+    plain = CampaignPlan(tables)
+    saved = plain.with_saved_reductions()
+    assert _rows(saved.campaign_dataset) == _rows(plain.campaign_dataset)
+    assert _rows(saved.actor_recommendations) == _rows(plain.actor_recommendations)
+
+
+def test_campaign_reads_rentals_once(spark):
+    tables = load_tables(spark, data_dir("sf0.001"))
+    assert _rental_scans(CampaignPlan(tables).campaign_dataset) > 2
+    # The saved reductions were computed by their own jobs; the campaign plan
+    # starts from them and scans no rental file itself.
+    assert _rental_scans(queries.campaign_dataset(spark, data_dir("sf0.001"))) == 0
+
+
+def test_save_once_keeps_rows_and_partitioning(spark):
+    df = spark.range(1000).repartition(7, "id")
+    kept = save_once(df)
+    assert kept.rdd.getNumPartitions() == 7
+    assert _rows(kept) == _rows(df)
