@@ -137,13 +137,14 @@ def merge_by_key(spark: SparkSession, rows: DataFrame, target: str, staging_root
         merged = incoming
     staging = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex}"
     merged.select(*columns, "_bucket").write.partitionBy("_bucket").parquet(staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
+        # Dynamic overwrite is set on this write only: merges running at the same
+        # time in one session (several streaming queries) must not change it for
+        # each other, or a merge would replace the whole table.
         (spark.read.parquet(staging).select(*columns, "_bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy("_bucket").parquet(target))
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         _delete_own(spark, staging)
 
 
