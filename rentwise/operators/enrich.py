@@ -9,20 +9,24 @@ when it is not.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentwise.sources.tables import RentalTables
 
 
-def copy_categories(t: RentalTables, how: str = "inner") -> DataFrame:
-    """One row per copy and category link: ``inventory_id, film_id, title, category_name``.
+def copy_categories(t: RentalTables, how: str = "inner",
+                    copy_columns: Sequence[str] = ()) -> DataFrame:
+    """One row per copy and category link: ``inventory_id, film_id, title, category_name``,
+    followed by any ``copy_columns`` of the inventory table (such as ``store_id``).
 
     With ``how="left"`` every copy is kept; a copy naming a missing film keeps
     its ``film_id`` with NULL title and category, and a film without a link
     keeps its title with a NULL category.
     """
-    inventory = t.inventory.select("inventory_id", "film_id")
+    inventory = t.inventory.select("inventory_id", "film_id", *copy_columns)
     film = t.film.select(F.col("film_id").alias("f_film_id"), "title")
     links = t.film_category.select(F.col("film_id").alias("l_film_id"), "category_id")
     category = t.category.select(F.col("category_id").alias("c_category_id"),
@@ -32,7 +36,7 @@ def copy_categories(t: RentalTables, how: str = "inner") -> DataFrame:
         .join(film, inventory.film_id == film.f_film_id, how)
         .join(links, F.col("f_film_id") == links.l_film_id, how)
         .join(category, F.col("category_id") == category.c_category_id, how)
-        .select("inventory_id", "film_id", "title", "category_name")
+        .select("inventory_id", "film_id", "title", "category_name", *copy_columns)
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentwise.plans import audit, feed
+from rentwise.plans import audit, feed, trends
 from rentwise.plans.campaign import CampaignPlan
 from rentwise.plans.exploration import ExplorationPlan
 from rentwise.sources.tables import load_tables
@@ -297,3 +297,20 @@ def rental_latest_versions(spark: SparkSession, root: str) -> DataFrame:
 
 def rental_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return feed.rental_quarantine(load_tables(spark, root))
+
+
+# ---- category trends -------------------------------------------------------
+
+def store_category_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals per store and category with the category's share of the store."""
+    return trends.store_category_mix(load_tables(spark, root))
+
+
+def category_trend_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Favourite category per customer and calendar month, flagging changes of favourite."""
+    return trends.category_trend_by_month(load_tables(spark, root))
+
+
+def lapsed_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers with no rental in the last 90 days of the table, with their favourite."""
+    return trends.lapsed_customers(load_tables(spark, root))

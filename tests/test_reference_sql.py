@@ -89,3 +89,18 @@ def test_query_matches_reference_sql(spark, scratch, name, folder):
     query, statement = CASES[name]
     con = duckdb_over(folder)
     assert_same_rows(con, query(spark, folder), statement, os.path.join(scratch, name))
+
+
+TREND_CASES = {
+    "store_category_mix": (q.store_category_mix, sql.STORE_CATEGORY_MIX),
+    "category_trend_by_month": (q.category_trend_by_month, sql.CATEGORY_TREND_BY_MONTH),
+    "lapsed_customers": (q.lapsed_customers, sql.LAPSED_CUSTOMERS),
+}
+
+
+@pytest.mark.parametrize("folder", _folders(), ids=["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(TREND_CASES))
+def test_trend_queries_match_sql(spark, scratch, folder, name):
+    query, statement = TREND_CASES[name]
+    n = assert_same_rows(duckdb_over(folder), query(spark, folder), statement, f"{scratch}/got")
+    assert n > 0
