@@ -3,8 +3,8 @@
 :class:`CampaignPlan` declares every stage of the job as a lazy DataFrame over
 one set of input tables.  The stages share sub-plans.  Branches prune them to
 different columns, so Spark cannot always reuse one exchange for all of them;
-:meth:`CampaignPlan.with_saved_reductions` therefore computes the two rental
-reductions once, and :meth:`CampaignPlan.persist_shared` can also keep the few
+:meth:`CampaignPlan.with_saved_reductions` therefore computes the rental
+reductions and the catalogue joins once, and :meth:`CampaignPlan.persist_shared` can also keep the few
 later stages read by several branches when the whole table is written at once.
 
 The rental table, the only input that grows fast, is reduced once to rentals
@@ -53,10 +53,11 @@ class CampaignPlan:
     every renter of a category counts once per favourite category they have;
     set it to False to count every renter once.
 
-    ``base`` may supply the two reductions of the rental table that everything
-    else derives from, ``customer_film_counts`` and ``film_distinct_rentals``,
-    for example when a stream keeps them current; the rental table is then not
-    read for the campaign table.
+    ``base`` may supply stages by name in place of computing them, typically
+    the two reductions of the rental table that everything else derives from,
+    ``customer_film_counts`` and ``film_distinct_rentals``, for example when a
+    stream keeps them current; the rental table is then not read for the
+    campaign table.
     """
 
     def __init__(self, tables: RentalTables, picks: int = 3, top_categories_kept: int = 2,
@@ -69,6 +70,10 @@ class CampaignPlan:
         self.kept = top_categories_kept
         self.weighted = weighted_percentile
         self.wording = wording
+        for name, frame in self.base.items():
+            if not isinstance(getattr(type(self), name, None), cached_property):
+                raise ValueError(f"unknown campaign stage: {name}")
+            self.__dict__[name] = frame
 
     # ---- the two reductions of the rental table --------------------------
     @cached_property
@@ -82,15 +87,11 @@ class CampaignPlan:
 
         Columns: ``customer_id, film_id, rental_count, latest_rental_date``.
         """
-        if "customer_film_counts" in self.base:
-            return self.base["customer_film_counts"]
         return metrics.affinity_counts(self.rented_films, ["customer_id", "film_id"])
 
     @cached_property
     def film_distinct_rentals(self) -> DataFrame:
         """Distinct rental ids per film with a cast: ``film_id, rental_count``."""
-        if "film_distinct_rentals" in self.base:
-            return self.base["film_distinct_rentals"]
         cast_films = self.film_cast.select("film_id").distinct()
         rentals = self.rented_films.join(cast_films, "film_id", "left_semi")
         return metrics.distinct_count(rentals, "film_id", "rental_id", "rental_count")
@@ -404,16 +405,19 @@ class CampaignPlan:
 
     # ---- execution -----------------------------------------------------
     def with_saved_reductions(self) -> "CampaignPlan":
-        """The same plan over the two rental reductions, computed once and saved.
+        """The same plan over the rental reductions and catalogue joins, computed once and saved.
 
         The category, cast, popularity and exclusion branches each read
         ``customer_film_counts``, pruned to different columns, so without this
         every branch scans and shuffles the rental table again.  Saved (see
         :func:`rentwise.operators.lineage.save_once`), the rental table is read
         once and every branch starts from the per-customer-and-film counts.
+        The film-to-category and film-to-cast joins, catalogue-sized, are
+        saved too, so the branches do not rebuild them either.
         """
         saved = {name: save_once(getattr(self, name))
-                 for name in ("customer_film_counts", "film_distinct_rentals")}
+                 for name in ("customer_film_counts", "film_distinct_rentals",
+                              "film_category_names", "film_cast")}
         return CampaignPlan(self.t, picks=self.picks, top_categories_kept=self.kept,
                             weighted_percentile=self.weighted, wording=self.wording,
                             base=saved)
