@@ -25,6 +25,7 @@ customer has seen or was offered by category) and in the final join on
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,6 +37,10 @@ from rentwise.operators.lineage import save_once
 from rentwise.operators.ranking import asc, desc, peer_standing, top_k
 from rentwise.sources.tables import RentalTables, load_tables
 
+# Stages that several branches read: the rental reductions and the catalogue joins.
+CATEGORY_STAGES = ("customer_film_counts", "film_category_names")
+SHARED_STAGES = (*CATEGORY_STAGES, "film_distinct_rentals", "film_cast")
+
 CAMPAIGN_COLUMNS = [
     "customer_id", "cat_1", "cat_1_reco_1", "cat_1_reco_2", "cat_1_reco_3",
     "cat_2", "cat_2_reco_1", "cat_2_reco_2", "cat_2_reco_3",
@@ -404,7 +409,7 @@ class CampaignPlan:
         return out.select("customer_id", *flags)
 
     # ---- execution -----------------------------------------------------
-    def with_saved_reductions(self) -> "CampaignPlan":
+    def with_saved_reductions(self, stages: Sequence[str] = SHARED_STAGES) -> "CampaignPlan":
         """The same plan over the rental reductions and catalogue joins, computed once and saved.
 
         The category, cast, popularity and exclusion branches each read
@@ -413,11 +418,11 @@ class CampaignPlan:
         :func:`rentwise.operators.lineage.save_once`), the rental table is read
         once and every branch starts from the per-customer-and-film counts.
         The film-to-category and film-to-cast joins, catalogue-sized, are
-        saved too, so the branches do not rebuild them either.
+        saved too, so the branches do not rebuild them either.  ``stages``
+        names what to save; a query of the category path alone needs only
+        :data:`CATEGORY_STAGES`.
         """
-        saved = {name: save_once(getattr(self, name))
-                 for name in ("customer_film_counts", "film_distinct_rentals",
-                              "film_category_names", "film_cast")}
+        saved = {name: save_once(getattr(self, name)) for name in stages}
         return CampaignPlan(self.t, picks=self.picks, top_categories_kept=self.kept,
                             weighted_percentile=self.weighted, wording=self.wording,
                             base=saved)

@@ -7,11 +7,13 @@ caller decides whether to collect, show or write it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentwise.plans import audit, feed, trends
-from rentwise.plans.campaign import CampaignPlan
+from rentwise.plans.campaign import CATEGORY_STAGES, SHARED_STAGES, CampaignPlan
 from rentwise.plans.exploration import ExplorationPlan
 from rentwise.sources.tables import load_tables
 
@@ -20,10 +22,11 @@ def _campaign(spark: SparkSession, root: str) -> CampaignPlan:
     return CampaignPlan(load_tables(spark, root))
 
 
-def _shared_campaign(spark: SparkSession, root: str) -> CampaignPlan:
-    """A campaign plan whose rental reductions are computed once, for queries
-    whose branches would otherwise each scan the rental table."""
-    return _campaign(spark, root).with_saved_reductions()
+def _shared_campaign(spark: SparkSession, root: str,
+                     stages: Sequence[str] = SHARED_STAGES) -> CampaignPlan:
+    """A campaign plan whose shared stages are computed once, for queries whose
+    branches would otherwise each scan the rental table."""
+    return _campaign(spark, root).with_saved_reductions(stages)
 
 
 def _exploration(spark: SparkSession, root: str) -> ExplorationPlan:
@@ -89,7 +92,7 @@ def seen_films(spark: SparkSession, root: str) -> DataFrame:
 
 def category_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Up to three most popular unseen films in each favourite category."""
-    return _shared_campaign(spark, root).category_recommendations
+    return _shared_campaign(spark, root, CATEGORY_STAGES).category_recommendations
 
 
 def top_films_overall(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
@@ -160,7 +163,7 @@ def actor_message(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_recommendations_wide(spark: SparkSession, root: str) -> DataFrame:
-    return _shared_campaign(spark, root).category_recommendations_wide
+    return _shared_campaign(spark, root, CATEGORY_STAGES).category_recommendations_wide
 
 
 def actor_recommendations_wide(spark: SparkSession, root: str) -> DataFrame:
