@@ -32,11 +32,12 @@ def store_category_mix(t: RentalTables) -> DataFrame:
         "inventory_id", "store_id", "category_name")
     mix = per_copy.join(copies, "inventory_id").groupBy("store_id", "category_name").agg(
         F.sum("_rentals").cast("long").alias("rental_count"))
-    totals = mix.groupBy("store_id").agg(
-        F.sum("rental_count").cast("long").alias("store_rental_count"))
-    return mix.join(totals, "store_id").select(
-        "store_id", "category_name", "rental_count", "store_rental_count",
-        (F.col("rental_count") / F.col("store_rental_count")).alias("store_share"))
+    # The aggregate has one row per store and category, so a window over a
+    # store holds at most one row per category.
+    total = F.sum("rental_count").over(Window.partitionBy("store_id")).cast("long")
+    return mix.select("store_id", "category_name", "rental_count",
+                      total.alias("store_rental_count")).select(
+        "*", (F.col("rental_count") / F.col("store_rental_count")).alias("store_share"))
 
 
 def category_trend_by_month(t: RentalTables) -> DataFrame:
