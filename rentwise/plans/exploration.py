@@ -15,15 +15,33 @@ from pyspark.sql import functions as F
 
 from rentwise.functions.numeric import ceil_percent, whole_percent_half_up
 from rentwise.operators import enrich, metrics
+from rentwise.operators.lineage import save_once
 from rentwise.operators.ranking import asc, desc, peer_fraction, percent_rank_desc, top_k
 from rentwise.sources.tables import RentalTables, load_tables
 
 
 class ExplorationPlan:
-    """Stages of the exploratory category profile over one set of tables."""
+    """Stages of the exploratory category profile over one set of tables.
 
-    def __init__(self, tables: RentalTables):
+    ``base`` may supply stages by name in place of computing them.
+    """
+
+    def __init__(self, tables: RentalTables, base: dict[str, DataFrame] | None = None):
         self.t = tables
+        for name, frame in (base or {}).items():
+            if not isinstance(getattr(type(self), name, None), cached_property):
+                raise ValueError(f"unknown profile stage: {name}")
+            self.__dict__[name] = frame
+
+    def with_saved_counts(self) -> "ExplorationPlan":
+        """The same plan over the per-customer-and-category counts, computed once and saved.
+
+        The profile reads those counts for totals, averages and percentiles,
+        each pruned to different columns, so without this every branch scans
+        and shuffles the rental table again.
+        """
+        return ExplorationPlan(self.t, base={
+            "category_counts_left": save_once(self.category_counts_left)})
 
     @cached_property
     def rentals_enriched_left(self) -> DataFrame:
@@ -108,7 +126,7 @@ def plan_for(spark: SparkSession, root: str) -> ExplorationPlan:
 def write_top_categories_profile(spark: SparkSession, input_root: str, output_path: str) -> DataFrame:
     """Read the five category tables, build each customer's two leading categories
     with their metrics, and write them to ``output_path`` (replacing it)."""
-    table = plan_for(spark, input_root).top_categories_row_number
+    table = plan_for(spark, input_root).with_saved_counts().top_categories_row_number
     table.write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
 

@@ -33,6 +33,11 @@ def _exploration(spark: SparkSession, root: str) -> ExplorationPlan:
     return ExplorationPlan(load_tables(spark, root))
 
 
+def _shared_exploration(spark: SparkSession, root: str) -> ExplorationPlan:
+    """A profile plan whose per-customer-and-category counts are computed once."""
+    return _exploration(spark, root).with_saved_counts()
+
+
 # ---- campaign: category path -----------------------------------------------
 
 def rentals_enriched(spark: SparkSession, root: str) -> DataFrame:
@@ -219,15 +224,15 @@ def percentile_within_category(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_profile(spark: SparkSession, root: str) -> DataFrame:
-    return _exploration(spark, root).category_profile
+    return _shared_exploration(spark, root).category_profile
 
 
 def category_profile_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return _exploration(spark, root).category_profile_metrics
+    return _shared_exploration(spark, root).category_profile_metrics
 
 
 def top_categories_row_number(spark: SparkSession, root: str) -> DataFrame:
-    return _exploration(spark, root).top_categories_row_number
+    return _shared_exploration(spark, root).top_categories_row_number
 
 
 # ---- audits ------------------------------------------------------------------
