@@ -133,25 +133,61 @@ def film_link_coverage(t: RentalTables) -> DataFrame:
     )
 
 
+def rental_key_coverage(t: RentalTables) -> DataFrame:
+    """Per copy key, rental rows and inventory rows: ``rental_key, rentals, copy_key, copies``.
+
+    Both tables are reduced to one row per key before they meet, so the rental
+    side crosses the network as at most one row per copy key and task.  The
+    full outer join keeps keys found on one side only; NULL keys never match,
+    so a NULL rental key is a row of its own with ``copies`` NULL.
+    """
+    rentals = t.rental.groupBy(F.col("inventory_id").alias("rental_key")).agg(
+        F.count(F.lit(1)).alias("rentals"))
+    copies = t.inventory.groupBy(F.col("inventory_id").alias("copy_key")).agg(
+        F.count(F.lit(1)).alias("copies"))
+    return rentals.join(copies, F.col("rental_key") == F.col("copy_key"), "full_outer")
+
+
 def rental_inventory_audit(t: RentalTables) -> DataFrame:
-    """Nine named checks of key coverage and join losses, one ``(check, value)`` row each."""
-    joins = join_type_comparison(t)
-    join_checks = joins.select(F.explode(F.array(
-        F.struct(F.concat(F.split("join_type", " ")[0], F.lit("_join_rows")).alias("check"),
-                 F.col("record_count").alias("value")),
-        F.struct(F.concat(F.split("join_type", " ")[0], F.lit("_join_keys")).alias("check"),
-                 F.col("unique_key_values").alias("value")),
-    )).alias("r")).select("r.*")
+    """Nine named checks of key coverage and join losses, one ``(check, value)`` row each.
+
+    The seven rental checks are totals over :func:`rental_key_coverage`, so the
+    rental table is read once; a rental key matching ``m`` copies gives ``m``
+    inner-join rows per rental and at least one left-join row.
+    """
+    rented = F.col("rentals").isNotNull()
+    known = F.col("copies").isNotNull()
+    key = F.col("rental_key").isNotNull()
+    copies = F.coalesce(F.col("copies"), F.lit(0))
+    zero = F.lit(0).cast("long")
+
+    def total(value):
+        return F.coalesce(F.sum(value), zero).cast("long")
+
+    def count_if(cond):
+        return F.count(F.when(cond, 1)).cast("long")
+
+    checks = rental_key_coverage(t).agg(
+        count_if(key & ~known).alias("orphan_keys"),
+        count_if(F.col("copy_key").isNotNull() & ~rented).alias("unreferenced_keys"),
+        total(F.when(rented & ~key, F.col("rentals"))).alias("null_key_rows"),
+        total(F.when(rented, F.col("rentals") * F.greatest(copies, F.lit(1)))).alias(
+            "left_join_rows"),
+        count_if(key).alias("left_join_keys"),
+        total(F.when(rented, F.col("rentals") * copies)).alias("inner_join_rows"),
+        count_if(key & known).alias("inner_join_keys"),
+    )
+    names = ["orphan_keys", "unreferenced_keys", "null_key_rows", "left_join_rows",
+             "left_join_keys", "inner_join_rows", "inner_join_keys"]
+    rental_checks = checks.select(F.explode(F.array(*[
+        F.struct(F.lit(n).alias("check"), F.col(n).alias("value")) for n in names])).alias("r")
+    ).select("r.*")
 
     def named(df: DataFrame, column: str, check: str) -> DataFrame:
         return df.select(F.lit(check).alias("check"), F.col(column).cast("long").alias("value"))
 
     parts = [
-        named(orphan_key_count(t), "key_count", "orphan_keys"),
-        named(unreferenced_key_count(t), "key_count", "unreferenced_keys"),
-        named(t.rental.agg(F.count(F.when(F.col("inventory_id").isNull(), 1)).alias("n")),
-              "n", "null_key_rows"),
-        join_checks,
+        rental_checks,
         named(audit.nodes_with_degree_at_least(t.film_actor, "actor_id", "film_id", 2), "n",
               "actors_in_several_films"),
         named(audit.nodes_with_degree_at_least(t.film_actor, "film_id", "actor_id", 2), "n",

@@ -165,3 +165,22 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = CampaignPlan(t).category_counts
     many = CampaignPlan(t.with_rental(t.rental.repartition(13))).category_counts
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_rental_inventory_audit_by_hand(spark):
+    # Copy 10 is listed twice, copy 30 is never rented, rental 3 names an
+    # unknown copy and rental 4 names none.
+    t = build_tables(
+        spark, categories=[(1, "Action")], films=[(1, "ONE")], film_categories=[(1, 1)],
+        actors=[(1, "ANN", "LEE"), (2, "BOB", "RAY")], film_actors=[(1, 1), (1, 2), (1, 2)],
+        copies=[(10, 1), (10, 1), (20, 1), (30, 1)],
+        rentals=[(1, 1, 10, 1), (2, 1, 20, 2), (3, 2, 99, 3), (4, 2, None, 4), (5, 3, 10, 5)])
+    got = {r["check"]: r["value"] for r in audit.rental_inventory_audit(t).collect()}
+    assert got == {
+        "orphan_keys": 1, "unreferenced_keys": 1, "null_key_rows": 1,
+        "left_join_rows": 7, "left_join_keys": 3, "inner_join_rows": 5, "inner_join_keys": 2,
+        "actors_in_several_films": 0, "films_with_several_actors": 1,
+    }
+    empty = build_tables(spark, categories=[], films=[], film_categories=[], actors=[],
+                         film_actors=[], copies=[], rentals=[])
+    assert sorted(r["value"] for r in audit.rental_inventory_audit(empty).collect()) == [0] * 9
