@@ -39,6 +39,7 @@ from rentwise.sources.tables import RentalTables, load_tables
 
 # Stages that several branches read: the rental reductions and the catalogue joins.
 CATEGORY_STAGES = ("customer_film_counts", "film_category_names")
+CAST_STAGES = ("customer_film_counts", "film_distinct_rentals", "film_cast")
 SHARED_STAGES = (*CATEGORY_STAGES, "film_distinct_rentals", "film_cast")
 
 CAMPAIGN_COLUMNS = [

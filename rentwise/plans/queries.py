@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentwise.plans import audit, feed, trends
-from rentwise.plans.campaign import CATEGORY_STAGES, SHARED_STAGES, CampaignPlan
+from rentwise.plans.campaign import CAST_STAGES, CATEGORY_STAGES, SHARED_STAGES, CampaignPlan
 from rentwise.plans.exploration import ExplorationPlan
 from rentwise.sources.tables import load_tables
 
@@ -67,22 +67,22 @@ def category_average_floor(spark: SparkSession, root: str) -> DataFrame:
 
 def top_category_percentile(spark: SparkSession, root: str) -> DataFrame:
     """The "top N%" standing of each customer in their first category."""
-    return _campaign(spark, root).top_category_percentile
+    return _shared_campaign(spark, root, CATEGORY_STAGES).top_category_percentile
 
 
 def category_percentile_unweighted(spark: SparkSession, root: str) -> DataFrame:
     """First-category standing with every renter counted once."""
-    return _campaign(spark, root).category_percentile_unweighted
+    return _shared_campaign(spark, root, CATEGORY_STAGES).category_percentile_unweighted
 
 
 def first_category_insights(spark: SparkSession, root: str) -> DataFrame:
     """First-category count, gap to the category average and percentile."""
-    return _campaign(spark, root).first_category_insights
+    return _shared_campaign(spark, root, CATEGORY_STAGES).first_category_insights
 
 
 def second_category_insights(spark: SparkSession, root: str) -> DataFrame:
     """Second category's share of the customer's history, in whole percent."""
-    return _campaign(spark, root).second_category_insights
+    return _shared_campaign(spark, root, CATEGORY_STAGES).second_category_insights
 
 
 def film_popularity(spark: SparkSession, root: str) -> DataFrame:
@@ -135,7 +135,7 @@ def film_distinct_rentals(spark: SparkSession, root: str) -> DataFrame:
 
 def actor_film_popularity(spark: SparkSession, root: str) -> DataFrame:
     """Film popularity on every rental-cast row."""
-    return _campaign(spark, root).actor_film_popularity
+    return _shared_campaign(spark, root, CAST_STAGES).actor_film_popularity
 
 
 def actor_exclusions(spark: SparkSession, root: str) -> DataFrame:
@@ -156,11 +156,11 @@ def actor_recommendations(spark: SparkSession, root: str) -> DataFrame:
 # ---- campaign: presentation ------------------------------------------------
 
 def first_category_message(spark: SparkSession, root: str) -> DataFrame:
-    return _campaign(spark, root).first_category_message
+    return _shared_campaign(spark, root, CATEGORY_STAGES).first_category_message
 
 
 def second_category_message(spark: SparkSession, root: str) -> DataFrame:
-    return _campaign(spark, root).second_category_message
+    return _shared_campaign(spark, root, CATEGORY_STAGES).second_category_message
 
 
 def actor_message(spark: SparkSession, root: str) -> DataFrame:
@@ -270,11 +270,11 @@ def actors_per_film_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fanout_inflated_counts(spark: SparkSession, root: str) -> DataFrame:
-    return audit.fanout_inflated_counts(_campaign(spark, root))
+    return audit.fanout_inflated_counts(_shared_campaign(spark, root, CAST_STAGES))
 
 
 def film_count_inflation(spark: SparkSession, root: str) -> DataFrame:
-    return audit.film_count_inflation(_campaign(spark, root))
+    return audit.film_count_inflation(_shared_campaign(spark, root, CAST_STAGES))
 
 
 def actor_exclusion_path_diff(spark: SparkSession, root: str) -> DataFrame:
