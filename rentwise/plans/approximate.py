@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rentwise.functions.numeric import top_percent
 from rentwise.operators import sketches
-from rentwise.plans.campaign import CampaignPlan
+from rentwise.plans.campaign import CATEGORY_STAGES, CampaignPlan
 from rentwise.sources.tables import load_tables
 
 # Error targets: relative standard error of the distinct estimates, counts
@@ -25,9 +25,15 @@ def _plan(spark: SparkSession, root: str) -> CampaignPlan:
     return CampaignPlan(load_tables(spark, root))
 
 
+def _saved_plan(spark: SparkSession, root: str) -> CampaignPlan:
+    """A plan whose per-customer-and-film counts and category joins are computed
+    once, for jobs that read them in two passes."""
+    return _plan(spark, root).with_saved_reductions(CATEGORY_STAGES)
+
+
 def approx_renters_per_category(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct renters per category name (exact below 200)."""
-    plan = _plan(spark, root)
+    plan = _saved_plan(spark, root)
     rows = plan.customer_film_counts.join(
         plan.film_category_names.select("film_id", "category_name"), "film_id")
     return sketches.distinct_estimate(rows, "category_name", "customer_id", "renters",
@@ -50,7 +56,7 @@ def approx_top_category_percentile(spark: SparkSession, root: str) -> DataFrame:
     as in the exact job; the standing is within a fraction of a point of the
     exact one and never rises as the customer's count grows.
     """
-    plan = _plan(spark, root)
+    plan = _saved_plan(spark, root)
     members = plan.ranked_categories.select("category_name", "rental_count", "_w")
     firsts = plan.top_categories.filter(F.col("category_rank") == 1)
     standing = sketches.standing_from_quantiles(members, firsts, "category_name",
@@ -66,7 +72,7 @@ def approx_top_films(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
     N / 1001 for N joined rows, so a film whose count clears the n-th largest by
     more than that is always listed.
     """
-    plan = _plan(spark, root)
+    plan = _saved_plan(spark, root)
     links = plan.film_category_names.groupBy("film_id").agg(F.sum("links").alias("_links"))
     occurrences = plan.customer_film_counts.join(links, "film_id").select(
         "film_id", (F.col("rental_count") * F.col("_links")).alias("_weight"))
