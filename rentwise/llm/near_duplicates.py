@@ -39,6 +39,11 @@ REGION_ROWS = 2048
 BLOCK_DOCS = 4096
 BLOCK_SHINGLES = 4_000_000
 
+#: Bits of the filter that keeps other documents' texts out of the exact search.
+FILTER_BITS = 1 << 27
+#: Bits in one group of Spark's bitmap functions.
+BITMAP_BITS = 1 << 15
+
 _FACTORS = np.random.default_rng(3).integers(0, 2**31, (2, SIGNATURE), np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -204,6 +209,29 @@ def _exact_links(percent: int):
     return links_of
 
 
+def _texts_of(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of ``texts`` (id, text) whose ids are nodes of ``members``, and few others.
+
+    The nodes set bits of a bitmap of fixed size, so what is gathered and
+    broadcast stays at 16 MB for any corpus.
+    """
+    slot = F.pmod(F.xxhash64(F.col("node").cast("long")), F.lit(FILTER_BITS)) + 1
+    groups = members.groupBy(F.bitmap_bucket_number(slot).alias("group")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
+    bitmap = np.zeros((FILTER_BITS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
+    for row in groups:
+        bitmap[row["group"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap.reshape(-1))
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(2).to_numpy() - 1
+            yield batch.filter(pa.array((shared.value[at >> 3] >> (at & 7) & 1).astype(bool))).select([0, 1])
+
+    return (texts.where("id is not null").withColumnRenamed("id", "node").withColumn("slot", slot)
+            .mapInArrow(wanted, "node long, text string"))
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     percent: int = 75) -> DataFrame:
     """The near-duplicate class of every document.
@@ -242,7 +270,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
     grouped = (placed.select("node", F.concat_ws(
         "-", "component", F.least("own", "other"), F.greatest("own", "other")).alias("block"))
-        .join(texts.withColumnRenamed("id", "node"), "node")
+        .join(_texts_of(texts, members), "node")
         .select("block", "node", "text").repartition("block").sortWithinPartitions("block", "node"))
     classes_of = components(grouped.mapInArrow(_exact_links(percent), "u long, v long"))
 
