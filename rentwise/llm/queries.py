@@ -13,9 +13,24 @@ from pyspark.sql import functions as F
 
 from rentwise.llm.exact_duplicates import exact_duplicates
 from rentwise.llm.language import identify_languages, learn_languages
+from rentwise.llm.main_text import extract_main_text
 from rentwise.llm.near_duplicates import near_duplicates
 from rentwise.llm.packing import pack
+from rentwise.llm.subwords import encode_subwords
 from rentwise.llm.token_counts import token_counts
+from rentwise.llm.url_filter import judge_urls
+from rentwise.llm.vector_graph import nearest_vectors
+from rentwise.llm.web_archives import read_archives, write_archives
+from rentwise.workspace import new_folder
+
+#: Listed hosts and paths, each with its verdict.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,6 +53,34 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
                         "lang_pred", "score")
 
 
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the URL of every page is allowed, by the listed rules or its host's links."""
+    return judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def document_subwords(spark: SparkSession, folder: str) -> DataFrame:
+    """Subword ids of every document with merge-dropout."""
+    return encode_subwords(_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(_table(spark, folder, "pages"), keep=["page_id", "url"])
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every page in web archives, read them back and report each record."""
+    archives = write_archives(_table(spark, folder, "pages"), new_folder(spark, "web-archives"))
+    return read_archives(archives, payloads=False).select(
+        F.col("number").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicates(_table(spark, folder, "documents"))
