@@ -11,8 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
-from zlib import crc32
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -20,116 +19,184 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from rentwise.llm.words import mix, slices
+
 #: How SentencePiece writes a space.
 SPACE = "▁"
 DROPOUT = 0.1
 #: Segmentations that a word can take across a corpus.
-DRAWS = 4
+DRAWS = 2
 #: Segmented words that a worker remembers; beyond it, it starts anew.
-CACHED_WORDS = 400_000
-SHORT_WORD = 64
-NEVER = float("inf")
+CACHED_WORDS = 800_000
+#: Words merged side by side, and the characters that such a word has at most.
+SIDE_BY_SIDE = 4_000
+SHORT_WORD = 40
+#: The agenda place of symbols that form no piece, and what fills a word's row after its end.
+NEVER = 2**31 - 1
+END = 2**31 - 1
 
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
 class SubwordCodec:
-    """Encoder and decoder for a SentencePiece BPE model with byte fallback."""
+    """Encoder and decoder for a SentencePiece BPE model with byte fallback.
+
+    Inside, a symbol is the number of its piece, or for a character without a
+    piece the number of pieces plus its code point.
+    """
 
     def __init__(self, model_path: str, dropout: float = DROPOUT, seed: int = 0) -> None:
         model = SentencePieceProcessor(model_file=model_path)
-        pieces = {model.id_to_piece(i): i for i in range(model.get_piece_size())}
-        if any(SPACE in x.lstrip(SPACE) for x in pieces):
+        names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+        if any(SPACE in x.lstrip(SPACE) for x in names):
             raise ValueError(f"{model_path}: pieces must not join words")
-        plain = [i for i in pieces.values() if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
-        self._ids = {model.id_to_piece(i): i for i in plain}
-        self._rank = {model.id_to_piece(i): -model.get_score(i) for i in plain}
-        self._bytes = [pieces[f"<0x{x:02X}>"] for x in range(256)]
-        self._content = [b""] * len(pieces)
-        for i in plain:
-            self._content[i] = model.id_to_piece(i).replace(SPACE, " ").encode()
+        self._size = len(names)
+        ids = {x: i for i, x in enumerate(names)
+               if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
+        self._content = [b""] * self._size
+        for name, i in ids.items():
+            self._content[i] = name.replace(SPACE, " ").encode()
+        self._bytes = [names.index(f"<0x{x:02X}>") for x in range(256)]
         for value, i in enumerate(self._bytes):
             self._content[i] = bytes([value])
+        self._symbols = np.arange(0x110000, dtype=np.int32) + self._size
+        for name, i in ids.items():
+            if len(name) == 1:
+                self._symbols[ord(name)] = i
+        # Every way to join two symbols into a piece, with the piece's place in the agenda.
+        order = {name: rank for rank, name in enumerate(sorted(ids, key=lambda x: -model.get_score(ids[x])))}
+        symbol = lambda x: int(self._symbols[ord(x)]) if len(x) == 1 else ids.get(x)
+        joins = sorted((left << 32 | right, order[name], i) for name, i in ids.items() for cut in range(1, len(name))
+                       if (left := symbol(name[:cut])) is not None and (right := symbol(name[cut:])) is not None)
+        self._pairs, self._ranks, self._joined = (
+            np.array(x, kind) for x, kind in zip(zip(*joins, strict=True), (np.int64, np.int32, np.int32), strict=True))
+        self._merges = {pair: (rank, piece) for pair, rank, piece in joins}
         self._limit = int(dropout * 2**32)
         self._seed = seed
         self._cached: list[dict[str, bytes]] = [{} for _ in range(DRAWS)]
 
-    def _skipped(self, draw: int, left: int, piece: str) -> bool:
-        key = crc32(piece.encode(), self._seed ^ (draw * 0x9E3779B1 + left * 0x85EBCA6B) & 0xFFFFFFFF)
-        key = (key ^ key >> 15) * 0x2C1B3C6D & 0xFFFFFFFF
-        return (key ^ key >> 13) * 0x297A2D39 & 0xFFFFFFFF < self._limit
-
-    def segment(self, word: str, draw: int = 0) -> list[int]:
-        """Ids of one word; spaces are written as SentencePiece writes them."""
-        ids: list[int] = []
-        for symbol in (self._short if len(word) <= SHORT_WORD else self._long)(word, draw):
-            if symbol in self._ids:
-                ids.append(self._ids[symbol])
-            else:
-                ids.extend(self._bytes[x] for x in symbol.encode())
+    def _skipped(self, draw: int, left: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Whether the merge into ``piece`` at character ``left`` is left out."""
+        key = np.uint64((self._seed * DRAWS + draw) * 0x9E3779B97F4A7C15 & 2**64 - 1)
+        mixed = mix(key ^ (piece.astype(np.uint64) << np.uint64(32) | left.astype(np.uint64)))
+        return mixed >> np.uint64(32) < self._limit
+
+    def _offered(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Agenda places and pieces of joined symbols; NEVER where they form none."""
+        pair = left.astype(np.int64) << 32 | right
+        at = np.minimum(np.searchsorted(self._pairs, pair), len(self._pairs) - 1)
+        return np.where(self._pairs[at] == pair, self._ranks[at], np.int32(NEVER)), self._joined[at]
+
+    def _segment_short(self, words: list[str], draw: int) -> list[bytes]:
+        """Ids of many words of up to SHORT_WORD characters, merged side by side."""
+        sizes = np.array([len(x) for x in words])
+        width = int(sizes.max()) + 1
+        points = np.frombuffer("".join(x.ljust(width) for x in words).encode("utf-32-le", "surrogatepass"), np.uint32)
+        symbols = self._symbols[points].reshape(-1, width)
+        places = np.arange(width)
+        symbols[places >= sizes[:, None]] = END
+        starts = np.tile(places.astype(np.int16), (len(words), 1))
+        agenda = np.full(symbols.shape, NEVER, np.int32)
+        agenda[:, :-1] = self._offered(symbols[:, :-1], symbols[:, 1:])[0]
+        live = np.arange(len(words))
+        while len(live):
+            at = agenda[live].argmin(axis=1)
+            live, at = (x[agenda[live, at] < NEVER] for x in (live, at))
+            piece = self._offered(symbols[live, at], symbols[live, at + 1])[1]
+            skipped = self._skipped(draw, starts[live, at], piece)
+            agenda[live[skipped], at[skipped]] = NEVER
+            rows, at, piece = live[~skipped], at[~skipped], piece[~skipped]
+            symbols[rows, at] = piece
+            # Close the gap that the right symbol leaves.
+            later = np.minimum(places + (places > at[:, None]), width - 1)
+            for table in (symbols, starts):
+                table[rows] = np.take_along_axis(table[rows], later, axis=1)
+            later = np.minimum(places + (places >= at[:, None]), width - 1)
+            agenda[rows] = np.take_along_axis(agenda[rows], later, axis=1)
+            agenda[rows, at] = self._offered(piece, symbols[rows, at + 1])[0]
+            rows, at, piece = rows[at > 0], at[at > 0], piece[at > 0]
+            agenda[rows, at - 1] = self._offered(symbols[rows, at - 1], piece)[0]
+        ends = ((symbols != END).sum(axis=1) + np.arange(len(words)) * width).tolist()
+        found = symbols.astype("<i4").tobytes()
+        ids = [found[4 * width * row:4 * end] for row, end in enumerate(ends)]
+        for row in np.flatnonzero(((symbols >= self._size) & (symbols != END)).any(axis=1)).tolist():
+            ids[row] = self._spelled(symbols[row][symbols[row] != END])
         return ids
 
-    def _short(self, word: str, draw: int) -> list[str]:
-        """Merge with a list of candidates as the agenda, which is fastest for a few characters."""
-        rank, limit = self._rank.get, self._limit
-        symbols, starts = list(word), list(range(len(word)))
-        agenda = [rank(word[i:i + 2], NEVER) for i in range(len(word) - 1)]
-        while agenda and (best := min(agenda)) < NEVER:
-            at = agenda.index(best)
-            piece = symbols[at] + symbols[at + 1]
-            if limit and self._skipped(draw, starts[at], piece):
-                agenda[at] = NEVER
-                continue
-            symbols[at] = piece
-            del symbols[at + 1], starts[at + 1], agenda[at]
-            if at < len(agenda):
-                agenda[at] = rank(piece + symbols[at + 1], NEVER)
-            if at:
-                agenda[at - 1] = rank(symbols[at - 1] + piece, NEVER)
-        return symbols
-
-    def _long(self, word: str, draw: int) -> list[str]:
-        """The same merges with a heap as the agenda, for words of any length."""
-        rank = self._rank
-        symbols: list[str | None] = list(word)
+    def _segment_long(self, word: str, draw: int) -> bytes:
+        """Ids of one word of any length, by the same merges with a heap as the agenda."""
+        symbols = self._symbols[[ord(x) for x in word]].tolist()
         after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
-        agenda = [(rank[x], i, i + 1, x) for i in range(len(word) - 1) if (x := word[i:i + 2]) in rank]
-        heapify(agenda)
+        agenda: list[tuple[int, int, int, int, int]] = []
+
+        def offer(left: int, right: int) -> None:
+            pair = symbols[left] << 32 | symbols[right]
+            if pair in self._merges:
+                rank, piece = self._merges[pair]
+                heappush(agenda, (rank, left, right, pair, piece))
+
+        for left in range(len(word) - 1):
+            offer(left, left + 1)
         while agenda:
-            _, left, right, piece = heappop(agenda)
-            if symbols[left] is None or symbols[right] is None or symbols[left] + symbols[right] != piece:
+            _, left, right, pair, piece = heappop(agenda)
+            if symbols[left] == END or symbols[right] == END or symbols[left] << 32 | symbols[right] != pair:
                 continue
-            if self._limit and self._skipped(draw, left, piece):
+            if self._skipped(draw, np.array([left]), np.array([piece]))[0]:
                 continue
-            symbols[left], symbols[right] = piece, None
+            symbols[left], symbols[right] = piece, END
             after[left] = follower = after[right]
             if follower < len(word):
                 before[follower] = left
-                if (joined := piece + symbols[follower]) in rank:
-                    heappush(agenda, (rank[joined], left, follower, joined))
-            if (leader := before[left]) >= 0 and (joined := symbols[leader] + piece) in rank:
-                heappush(agenda, (rank[joined], leader, left, joined))
-        return [x for x in symbols if x is not None]
+                offer(left, follower)
+            if before[left] >= 0:
+                offer(before[left], left)
+        return self._spelled(np.array([x for x in symbols if x != END], np.int64))
+
+    def segment(self, words: list[str], draw: int = 0) -> list[bytes]:
+        """Ids of each word as 32-bit numbers; spaces are written as SentencePiece writes them."""
+        short = sorted((x for x in words if len(x) <= SHORT_WORD), key=len)
+        found: dict[str, bytes] = {}
+        for start in range(0, len(short), SIDE_BY_SIDE):
+            part = short[start:start + SIDE_BY_SIDE]
+            found.update(zip(part, self._segment_short(part, draw), strict=True))
+        return [found[x] if x in found else self._segment_long(x, draw) for x in words]
+
+    def _spelled(self, symbols: np.ndarray) -> bytes:
+        """Symbols as 32-bit ids, with characters that have no piece in bytes."""
+        if (symbols >= self._size).any():
+            symbols = np.array([i for x in symbols.tolist() for i in (
+                [x] if x < self._size else [self._bytes[b] for b in chr(x - self._size).encode()])])
+        return symbols.astype(np.int32).tobytes()
 
     def encode(self, text: str, draw: int = 0) -> np.ndarray:
-        """Ids of a whole text.  ``draw`` numbers its segmentation; words that repeat take turns."""
-        if not text:
-            return np.zeros(0, np.int32)
-        # The character that stands for spaces is spelled in bytes where the text itself holds it.
+        """Ids of a whole text.  ``draw`` numbers its segmentation; words take turns from there."""
+        return self.encode_all([text], [draw])[0]
+
+    def encode_all(self, texts: list[str], draws: list[int]) -> list[np.ndarray]:
+        """Ids of each text; words not seen before are segmented together."""
+        # The character that stands for spaces is spelled in bytes where a text itself holds it.
         mark = np.array([self._bytes[x] for x in SPACE.encode()], np.int32).tobytes()
-        found: list[bytes] = []
-        for place, part in enumerate((" " + text).split(SPACE)):
-            if place:
-                found.append(mark)
-            for number, word in enumerate(_WORDS.findall(part.replace(" ", SPACE)), draw):
-                cached = self._cached[number % DRAWS]
-                ids = cached.get(word)
-                if ids is None:
-                    if len(cached) >= CACHED_WORDS // DRAWS:
-                        cached.clear()
-                    ids = cached[word] = np.array(self.segment(word, number % DRAWS), np.int32).tobytes()
-                found.append(ids)
-        return np.frombuffer(b"".join(found), np.int32)
+        split = [[_WORDS.findall(part.replace(" ", SPACE)) for part in (" " + text).split(SPACE)] if text else []
+                 for text in texts]
+        for draw, cached in enumerate(self._cached):
+            new = {x for parts, first in zip(split, draws, strict=True) for words in parts
+                   for x in words[(draw - first) % DRAWS::DRAWS]}.difference(cached)
+            if len(cached) + len(new) > CACHED_WORDS // DRAWS:
+                cached.clear()
+                new = {x for parts, first in zip(split, draws, strict=True) for words in parts
+                       for x in words[(draw - first) % DRAWS::DRAWS]}
+            cached.update(zip(new, self.segment(list(new), draw), strict=True))
+        encoded = []
+        for parts, first in zip(split, draws, strict=True):
+            joined = []
+            for words in parts:
+                ids = [b""] * len(words)
+                for draw, cached in enumerate(self._cached):
+                    turn = slice((draw - first) % DRAWS, None, DRAWS)
+                    ids[turn] = map(cached.__getitem__, words[turn])
+                joined.append(b"".join(ids))
+            encoded.append(np.frombuffer(mark.join(joined), np.int32))
+        return encoded
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` spell."""
@@ -154,12 +221,10 @@ def encode_subwords(documents: DataFrame, model_path: str, id_column: str = "doc
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(model_path, dropout, seed)
-        for batch in batches:
-            rows, restored = [], []
-            for text, draw in zip(batch.column(1), batch.column(2).to_pylist(), strict=True):
-                text = text.as_py() or ""
-                rows.append(own.encode(text, draw))
-                restored.append(own.decode(rows[-1]) == text)
+        for batch in (x.slice(a, b - a) for x in batches for a, b in slices(x.column(1))):
+            texts = [x or "" for x in batch.column(1).to_pylist()]
+            rows = own.encode_all(texts, batch.column(2).to_pylist())
+            restored = [own.decode(ids) == text for ids, text in zip(rows, texts, strict=True)]
             sizes = np.array([len(x) for x in rows])
             ids = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()),
                                            pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))
