@@ -81,19 +81,6 @@ def passing(flagged: DataFrame) -> DataFrame:
 
 # ---- incremental merge into a keyed table -------------------------------------
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
-def _delete_own(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
-
-
 def latest_by_key(rows: DataFrame, keys: list[str], version: str) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``version`` (columns as given)."""
     rest = [c for c in rows.columns if c not in keys and c != version]
@@ -102,74 +89,66 @@ def latest_by_key(rows: DataFrame, keys: list[str], version: str) -> DataFrame:
                            for c in rows.columns])
 
 
-DEFAULT_BUCKETS = 64
-
+def _complete_batches(spark: SparkSession, target: str) -> list[str]:
+    """Folders of the batches below ``target`` that were written to their end."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    root = path(target)
+    store = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(root):
+        return []
+    found = [x.getPath().toString() for x in store.listStatus(root)]
+    return sorted(x for x in found if store.exists(path(f"{x}/_SUCCESS")))
 
-def bucket_of(col: str, buckets: int = DEFAULT_BUCKETS):
-    """The hash bucket a merged table stores a row in, from its bucketing column."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
-
-def merge_by_key(spark: SparkSession, rows: DataFrame, target: str, staging_root: str,
-                 keys: list[str], version: str, buckets: int = DEFAULT_BUCKETS,
-                 bucket_by: str | None = None) -> None:
+def merge_by_key(spark: SparkSession, rows: DataFrame, target: str, keys: list[str],
+                 version: str) -> None:
     """Merge ``rows`` into the table at ``target``: per ``keys`` the row with the greatest
     ``version`` wins, whether it was stored or arrives now.
 
-    The target is stored partitioned by a hash bucket of ``bucket_by`` (the
-    first key by default).  Only buckets the new rows touch are read, merged and
-    rewritten, through dynamic partition overwrite; the merged buckets are first
-    written under ``staging_root`` so the job never overwrites what it reads.
-    Keeping the greatest version is commutative and idempotent: batch order,
-    batch boundaries and merging a batch twice leave the same table, and a merge
-    interrupted half way is repaired by running it again.
+    A merge adds one folder with the batch's own rows and leaves all existing
+    files alone, so it costs what the batch costs.  :func:`read_merged` takes the
+    latest row per key.  A merge that stops half way leaves a folder that
+    readers skip; running it again completes it.  Keeping the greatest version
+    is commutative and idempotent: batch order, batch boundaries and merging a
+    batch twice give the same table.
     """
-    bucket_col = bucket_of(bucket_by or keys[0], buckets)
-    columns = rows.columns
-    incoming = latest_by_key(rows, keys, version).withColumn("_bucket", bucket_col)
-    if _path_exists(spark, target):
-        # At most ``buckets`` ids come back; filtering on them prunes the
-        # target's partition folders to the touched ones.
-        touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
-        current = spark.read.parquet(target).filter(F.col("_bucket").isin(touched))
-        merged = latest_by_key(current.unionByName(incoming), keys, version)
-    else:
-        merged = incoming
-    staging = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex}"
-    merged.select(*columns, "_bucket").write.partitionBy("_bucket").parquet(staging)
-    try:
-        # Dynamic overwrite is set on this write only: merges running at the same
-        # time in one session (several streaming queries) must not change it for
-        # each other, or a merge would replace the whole table.
-        (spark.read.parquet(staging).select(*columns, "_bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(target))
-    finally:
-        _delete_own(spark, staging)
+    latest = latest_by_key(rows, keys, version)
+    (latest.withColumns({"_key": F.struct(*keys), "_version": F.col(version)})
+     .write.parquet(f"{target.rstrip('/')}/batch-{uuid.uuid4().hex}"))
 
 
 def read_merged(spark: SparkSession, target: str, columns: list[str] | None = None,
-                buckets: list[int] | None = None) -> DataFrame:
-    """A table written by :func:`merge_by_key`, without its bucket column.
+                only: DataFrame | None = None) -> DataFrame:
+    """A table written by :func:`merge_by_key`: the latest row of every key.
 
-    ``buckets`` restricts the read to those bucket folders.
+    ``only`` restricts the read to rows that match it in its columns, which
+    must be part of the key.
     """
-    table = spark.read.parquet(target)
-    if buckets is not None:
-        table = table.filter(F.col("_bucket").isin(buckets))
-    table = table.drop("_bucket")
+    table = spark.read.parquet(*_complete_batches(spark, target))
+    if only is not None:
+        table = table.join(only, only.columns, "left_semi")
+    table = latest_by_key(table, ["_key"], "_version").drop("_key", "_version")
     return table.select(*columns) if columns else table
 
 
-def merge_rental_batch(spark: SparkSession, batch: DataFrame, target: str, staging_root: str,
-                       buckets: int = 64) -> None:
+def compact_merged(spark: SparkSession, target: str, compacted: str) -> None:
+    """Write the table at ``target`` as one batch of a new table at ``compacted``.
+
+    Merging and reading can go on there.  The old table is left as it is, for
+    the caller to remove once nothing reads it.
+    """
+    table = spark.read.parquet(*_complete_batches(spark, target))
+    latest_by_key(table, ["_key"], "_version").write.parquet(
+        f"{compacted.rstrip('/')}/batch-{uuid.uuid4().hex}")
+
+
+def merge_rental_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
     """Merge a batch of rental rows into the current-version rental table at ``target``.
 
     The table is created if absent; per ``rental_id`` the row with the later
     ``last_update`` is kept, so rerunning a merged batch changes nothing.
     """
-    merge_by_key(spark, batch.select(*RENTAL_COLUMNS), target, staging_root,
-                 ["rental_id"], "last_update", buckets)
+    merge_by_key(spark, batch.select(*RENTAL_COLUMNS), target, ["rental_id"], "last_update")
 
 
 def read_current_rentals(spark: SparkSession, target: str) -> DataFrame:

@@ -17,6 +17,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentwise.workspace import save_table
+
+#: Tasks that one position of a group is spread over.
+SALTS = 8
+
 
 def rank_items(items: DataFrame, group: str, score: str = "rental_count",
                title: str = "title") -> DataFrame:
@@ -24,9 +29,22 @@ def rank_items(items: DataFrame, group: str, score: str = "rental_count",
 
     Items with equal score and title share a position.
     """
-    window = Window.partitionBy(group).orderBy(F.col(score).desc_nulls_first(),
-                                               F.col(title).asc_nulls_last())
-    return items.withColumn("_pos", F.dense_rank().over(window))
+    order = [F.col(score).desc_nulls_first(), F.col(title).asc_nulls_last()]
+    # Each task numbers its range of the distinct keys; counts per range and group
+    # shift the numbers, so no task holds a whole group.
+    keys = save_table(
+        items.select(group, score, title).distinct().repartitionByRange(group, *order)
+        .sortWithinPartitions(group, *order).withColumn("_row", F.monotonically_increasing_id())
+        .withColumn("_range", F.spark_partition_id()), "ranked-items")
+    ranges = keys.groupBy(group, "_range").agg(F.min("_row").alias("_first"), F.count("*").alias("_keys"))
+    before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("_before", F.coalesce(F.sum("_keys").over(before), F.lit(0))).drop("_keys")
+    numbered = keys.join(ranges, [group, "_range"]).select(
+        F.col(group).alias("_group"), F.col(score).alias("_score"), F.col(title).alias("_title"),
+        (F.col("_row") - F.col("_first") + F.col("_before") + 1).cast("int").alias("_pos"))
+    same = (items[group].eqNullSafe(F.col("_group")) & items[score].eqNullSafe(F.col("_score"))
+            & items[title].eqNullSafe(F.col("_title")))
+    return items.join(numbered, same).drop("_group", "_score", "_title")
 
 
 def recommend_unseen(favourites: DataFrame, items: DataFrame, excluded: DataFrame,
@@ -68,9 +86,12 @@ def recommend_unseen(favourites: DataFrame, items: DataFrame, excluded: DataFram
         .withColumn("_pos", F.explode(F.sequence(
             F.lit(1), F.lit(k) + F.coalesce(F.col("_skip"), F.lit(0)).cast("int"))))
         .drop("_skip")
+        .withColumn("_salt", F.pmod(F.xxhash64("customer_id"), F.lit(SALTS)).cast("int"))
     )
+    # All customers of a group reach for its first positions; the salt spreads them.
+    salted = ranked.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     candidates = (
-        reach.join(ranked, [group, "_pos"])
+        reach.join(salted, [group, "_pos", "_salt"]).drop("_salt")
         .join(excluded.select("customer_id", item), ["customer_id", item], "left_anti")
         .drop("_pos")
     )
@@ -80,19 +101,3 @@ def recommend_unseen(favourites: DataFrame, items: DataFrame, excluded: DataFram
         candidates.withColumn(rank_col, F.dense_rank().over(window).cast("long"))
         .filter(F.col(rank_col) <= k)
     )
-
-
-def replicate(df: DataFrame, times: str, chunk: int = 4096) -> DataFrame:
-    """Repeat every row ``times`` times (a bigint column, dropped from the output).
-
-    Large counts are cut into chunks of at most ``chunk`` copies first, so no
-    single row expands into an unbounded array.
-    """
-    chunks = df.withColumn("_chunk", F.explode(F.sequence(
-        F.lit(0).cast("long"), F.floor((F.col(times) - 1) / chunk).cast("long"))))
-    sized = chunks.withColumn(
-        "_n", F.least(F.lit(chunk).cast("long"), F.col(times) - F.col("_chunk") * chunk))
-    return (
-        sized.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_n").cast("int"))))
-        .drop("_chunk", "_n", "_copy", times)
-    )

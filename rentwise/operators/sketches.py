@@ -1,7 +1,7 @@
 """Approximate counting for very large inputs.
 
-* :func:`distinct_estimate`: HyperLogLog++ distinct counts per group, made
-  exact for small groups, where a relative error is most visible.
+* :func:`distinct_estimate`: distinct counts per group from theta sketches, which
+  are exact for small groups, where a relative error is most visible.
 * :func:`standing_from_quantiles`: a group's "share of members strictly ahead"
   read from an approximate quantile summary instead of an exact histogram.
 * :func:`heavy_hitters`: Misra-Gries summaries built per partition in bounded
@@ -15,24 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentwise.operators.lineage import save_once
+from rentwise.workspace import save_table
 
 
 def distinct_estimate(rows: DataFrame, group: str, value: str, name: str,
-                      rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
-    """Estimated distinct ``value`` per ``group`` (HyperLogLog++ with relative error ``rsd``).
+                      log_entries: int = 13) -> DataFrame:
+    """Estimated distinct ``value`` per ``group`` from a theta sketch.
 
-    Groups whose estimate is below ``exact_below`` are counted exactly instead:
-    only their rows are deduplicated, so the exact pass costs little while small
-    counts, where one unit is a large relative error, come out right.
+    The sketch holds up to ``2 ** log_entries`` values as they are, so smaller
+    groups are counted exactly; larger ones have a relative standard error of
+    about ``2 ** (-log_entries / 2)``.  One aggregation, combined before the shuffle.
     """
-    estimate = rows.groupBy(group).agg(
-        F.approx_count_distinct(value, rsd).cast("long").alias("_estimate"))
-    small = estimate.filter(F.col("_estimate") < exact_below).select(group)
-    exact = (rows.join(small, group, "left_semi").select(group, value).distinct()
-             .groupBy(group).agg(F.count(value).cast("long").alias("_exact")))
-    return (estimate.join(exact, group, "left")
-            .select(group, F.coalesce("_exact", "_estimate").alias(name)))
+    sketch = F.theta_sketch_agg(value, log_entries)
+    return rows.groupBy(group).agg(F.theta_sketch_estimate(sketch).alias(name))
 
 
 def standing_from_quantiles(members: DataFrame, targets: DataFrame, group: str, value: str,
@@ -113,8 +108,8 @@ def heavy_hitters(occurrences: DataFrame, item: str, weight: str, counters: int)
     summaries = rows.mapInPandas(_partition_summary(counters), _SUMMARY_SCHEMA)
     # At most (counters + 1) rows per partition; cut the lineage so the scalars
     # below and the result read the merged summary instead of rebuilding it.
-    merged = save_once(summaries.groupBy("item").agg(
-        F.sum("count").alias("count"), F.sum("decrement").alias("decrement")))
+    merged = save_table(summaries.groupBy("item").agg(
+        F.sum("count").alias("count"), F.sum("decrement").alias("decrement")), "summaries")
     partition_decrement = merged.filter(F.col("item").isNull()).agg(
         F.coalesce(F.sum("decrement"), F.lit(0))).first()[0]
     kept = merged.filter(F.col("item").isNotNull()).select("item", "count")

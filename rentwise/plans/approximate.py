@@ -14,10 +14,7 @@ from rentwise.operators import sketches
 from rentwise.plans.campaign import CATEGORY_STAGES, CampaignPlan
 from rentwise.sources.tables import load_tables
 
-# Error targets: relative standard error of the distinct estimates, counts
-# below which results are exact, and the Misra-Gries counters (error N/1001).
-DISTINCT_RSD = 0.02
-EXACT_BELOW = 200
+# Misra-Gries counters (error N/1001).
 TOP_FILM_COUNTERS = 1000
 
 
@@ -32,21 +29,18 @@ def _saved_plan(spark: SparkSession, root: str) -> CampaignPlan:
 
 
 def approx_renters_per_category(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct renters per category name (exact below 200)."""
-    plan = _saved_plan(spark, root)
-    rows = plan.customer_film_counts.join(
-        plan.film_category_names.select("film_id", "category_name"), "film_id")
-    return sketches.distinct_estimate(rows, "category_name", "customer_id", "renters",
-                                      DISTINCT_RSD, EXACT_BELOW)
+    """Estimated distinct renters per category name (exact for small categories)."""
+    plan = _plan(spark, root)
+    rows = plan.rented_films.join(plan.film_category_names.select("film_id", "category_name"), "film_id")
+    return sketches.distinct_estimate(rows, "category_name", "customer_id", "renters")
 
 
 def approx_film_distinct_rentals(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct rentals per film with a cast (exact below 200)."""
+    """Estimated distinct rentals per film with a cast (exact for little rented films)."""
     plan = _plan(spark, root)
     cast_films = plan.film_cast.select("film_id").distinct()
     rows = plan.rented_films.join(cast_films, "film_id", "left_semi")
-    return sketches.distinct_estimate(rows, "film_id", "rental_id", "rental_count",
-                                      DISTINCT_RSD, EXACT_BELOW)
+    return sketches.distinct_estimate(rows, "film_id", "rental_id", "rental_count")
 
 
 def approx_top_category_percentile(spark: SparkSession, root: str) -> DataFrame:
@@ -72,10 +66,9 @@ def approx_top_films(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
     N / 1001 for N joined rows, so a film whose count clears the n-th largest by
     more than that is always listed.
     """
-    plan = _saved_plan(spark, root)
+    plan = _plan(spark, root)
     links = plan.film_category_names.groupBy("film_id").agg(F.sum("links").alias("_links"))
-    occurrences = plan.customer_film_counts.join(links, "film_id").select(
-        "film_id", (F.col("rental_count") * F.col("_links")).alias("_weight"))
+    occurrences = plan.rented_films.join(links, "film_id").select("film_id", F.col("_links").alias("_weight"))
     estimates = sketches.heavy_hitters(occurrences, "film_id", "_weight", TOP_FILM_COUNTERS)
     top = estimates.orderBy(F.col("estimate").desc(), F.col("film_id")).limit(n)
     titles = plan.t.film.select("film_id", "title")

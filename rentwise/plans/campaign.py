@@ -4,8 +4,7 @@
 one set of input tables.  The stages share sub-plans.  Branches prune them to
 different columns, so Spark cannot always reuse one exchange for all of them;
 :meth:`CampaignPlan.with_saved_reductions` therefore computes the rental
-reductions and the catalogue joins once, and :meth:`CampaignPlan.persist_shared` can also keep the few
-later stages read by several branches when the whole table is written at once.
+reductions, the catalogue joins and the category picks once.
 
 The rental table, the only input that grows fast, is reduced once to rentals
 per customer and film (and, for the actor path, to distinct rentals per film).
@@ -33,14 +32,16 @@ from pyspark.sql import functions as F
 
 from rentwise.functions.numeric import fraction_ahead, top_percent, whole_percent_half_up
 from rentwise.operators import enrich, metrics, present, recommend
-from rentwise.operators.lineage import save_once
 from rentwise.operators.ranking import asc, desc, peer_standing, top_k
 from rentwise.sources.tables import RentalTables, load_tables
+from rentwise.workspace import release, save_table
 
 # Stages that several branches read: the rental reductions and the catalogue joins.
 CATEGORY_STAGES = ("customer_film_counts", "film_category_names")
 CAST_STAGES = ("customer_film_counts", "film_distinct_rentals", "film_cast")
 SHARED_STAGES = (*CATEGORY_STAGES, "film_distinct_rentals", "film_cast")
+# Later stages that several branches read, built from the saved ones.
+PICK_STAGES = ("ranked_categories", "category_recommendations")
 
 CAMPAIGN_COLUMNS = [
     "customer_id", "cat_1", "cat_1_reco_1", "cat_1_reco_2", "cat_1_reco_3",
@@ -286,25 +287,26 @@ class CampaignPlan:
 
     @cached_property
     def actor_film_links(self) -> DataFrame:
-        """Rented film and actor pairs with the number of joined rental-cast rows.
-
-        Columns: ``film_id, actor_id, title, rental_count`` (distinct rentals of
-        the film) and ``joined_rows`` (rentals of the film times the pair's link rows).
-        """
+        """Rented films of each actor: ``film_id, actor_id, title, rental_count`` (distinct
+        rentals) and ``joined_rows`` (rentals of the film times the pair's link rows)."""
         links = self.film_cast.groupBy("film_id", "actor_id").agg(F.count(F.lit(1)).alias("_links"))
         titles = self.t.film.select("film_id", "title")
-        return (
-            links.join(self.film_rows, "film_id")
-            .join(self.film_distinct_rentals, "film_id")
-            .join(titles, "film_id")
-            .select("film_id", "actor_id", "title", "rental_count",
-                    (F.col("_links") * F.col("rental_rows")).cast("long").alias("joined_rows"))
-        )
+        return (links.join(self.film_rows, "film_id").join(self.film_distinct_rentals, "film_id")
+                .join(titles, "film_id")
+                .select("film_id", "actor_id", "title", "rental_count",
+                        (F.col("_links") * F.col("rental_rows")).cast("long").alias("joined_rows")))
 
     @cached_property
     def actor_film_popularity(self) -> DataFrame:
         """Film popularity on every rental-cast row; repeats kept."""
-        return recommend.replicate(self.actor_film_links, "joined_rows")
+        titles = self.t.film.select("film_id", "title")
+        return (self.rental_cast_rows.join(self.film_distinct_rentals, "film_id").join(titles, "film_id")
+                .select("film_id", "actor_id", "title", "rental_count"))
+
+    @cached_property
+    def rental_cast_rows(self) -> DataFrame:
+        """Film and actor of every joined rental and cast link."""
+        return self.rented_films.select("film_id").join(self.film_cast.select("film_id", "actor_id"), "film_id")
 
     @cached_property
     def actor_exclusions(self) -> DataFrame:
@@ -343,9 +345,8 @@ class CampaignPlan:
     @cached_property
     def actor_recommendations(self) -> DataFrame:
         """Actor picks repeated once per rental-cast row of the film and actor."""
-        times = self.actor_film_links.select("film_id", "actor_id", "joined_rows")
-        picks = self.actor_recommendations_distinct.join(times, ["film_id", "actor_id"])
-        return recommend.replicate(picks, "joined_rows").select(
+        picks = self.actor_recommendations_distinct.join(self.rental_cast_rows, ["film_id", "actor_id"])
+        return picks.select(
             "customer_id", "first_name", "last_name", "rental_count", "title", "film_id",
             "actor_id", "reco_rank")
 
@@ -416,28 +417,28 @@ class CampaignPlan:
         The category, cast, popularity and exclusion branches each read
         ``customer_film_counts``, pruned to different columns, so without this
         every branch scans and shuffles the rental table again.  Saved (see
-        :func:`rentwise.operators.lineage.save_once`), the rental table is read
+        :func:`rentwise.workspace.save_table`), the rental table is read
         once and every branch starts from the per-customer-and-film counts.
         The film-to-category and film-to-cast joins, catalogue-sized, are
         saved too, so the branches do not rebuild them either.  ``stages``
         names what to save; a query of the category path alone needs only
         :data:`CATEGORY_STAGES`.
         """
-        saved = {name: save_once(getattr(self, name)) for name in stages}
+        saved = {name: save_table(getattr(self, name), name) for name in stages}
         return CampaignPlan(self.t, picks=self.picks, top_categories_kept=self.kept,
                             weighted_percentile=self.weighted, wording=self.wording,
-                            base=saved)
+                            base=self.base | saved)
 
-    def persist_shared(self) -> "CampaignPlan":
-        """Keep the stages that several branches read (per-film counts, ranks, picks).
+    def with_saved_picks(self) -> "CampaignPlan":
+        """The same plan over saved reductions, category ranks and category picks.
 
-        Useful when the whole campaign table and its side tables are written in
-        one run; the cached blocks are rebuilt from lineage if an executor is lost.
+        The picks feed their own columns, the actor path's exclusions and its
+        bound, so without this they are worked out three times.
         """
-        for stage in (self.customer_film_counts, self.ranked_categories,
-                      self.category_recommendations, self.top_actor):
-            stage.persist()
-        return self
+        plan = self.with_saved_reductions()
+        for name in PICK_STAGES:
+            plan = plan.with_saved_reductions([name])
+        return plan
 
 
 def plan_for(spark: SparkSession, root: str, **options) -> CampaignPlan:
@@ -451,6 +452,7 @@ def write_campaign(spark: SparkSession, input_root: str, output_path: str) -> Da
     The table is replaced as a whole, so a rerun after a stop writes the same
     table again.
     """
-    table = plan_for(spark, input_root).with_saved_reductions().campaign_dataset
+    table = plan_for(spark, input_root).with_saved_picks().campaign_dataset
     table.write.mode("overwrite").parquet(output_path)
+    release(spark)
     return spark.read.parquet(output_path)

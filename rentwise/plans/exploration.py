@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from rentwise.functions.numeric import ceil_percent, whole_percent_half_up
 from rentwise.operators import enrich, metrics
-from rentwise.operators.lineage import save_once
 from rentwise.operators.ranking import asc, desc, peer_fraction, percent_rank_desc, top_k
 from rentwise.sources.tables import RentalTables, load_tables
+from rentwise.workspace import save_table
 
 
 class ExplorationPlan:
@@ -41,7 +41,7 @@ class ExplorationPlan:
         and shuffles the rental table again.
         """
         return ExplorationPlan(self.t, base={
-            "category_counts_left": save_once(self.category_counts_left)})
+            "category_counts_left": save_table(self.category_counts_left, "category-counts")})
 
     @cached_property
     def rentals_enriched_left(self) -> DataFrame:

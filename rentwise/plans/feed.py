@@ -32,15 +32,12 @@ def write_quarantine(spark: SparkSession, input_root: str, quarantine_path: str,
     """Split the rental feed: rows failing a check go to ``quarantine_path`` with a
     ``reason`` per failed check, rows passing all checks to ``clean_path``.
 
-    The flags are computed once and written twice from a persisted copy, so the
-    two outputs agree even if the input changes meanwhile.
+    Each output is one pass over the feed, which costs less than keeping a
+    flagged copy of it.
     """
     rental = read_table(spark, input_root, "rental")
     inventory = read_table(spark, input_root, "inventory")
-    flagged = feed.quarantine_flags(rental, inventory).persist()
-    try:
-        feed.quarantined(flagged).write.mode("overwrite").parquet(quarantine_path)
-        feed.passing(flagged).write.mode("overwrite").parquet(clean_path)
-    finally:
-        flagged.unpersist()
+    flagged = feed.quarantine_flags(rental, inventory)
+    feed.quarantined(flagged).write.mode("overwrite").parquet(quarantine_path)
+    feed.passing(flagged).write.mode("overwrite").parquet(clean_path)
     return spark.read.parquet(quarantine_path)

@@ -135,22 +135,22 @@ def film_distinct_rentals(spark: SparkSession, root: str) -> DataFrame:
 
 def actor_film_popularity(spark: SparkSession, root: str) -> DataFrame:
     """Film popularity on every rental-cast row."""
-    return _shared_campaign(spark, root, CAST_STAGES).actor_film_popularity
+    return _campaign(spark, root).actor_film_popularity
 
 
 def actor_exclusions(spark: SparkSession, root: str) -> DataFrame:
     """Films an actor pick must skip: seen, or already picked by category."""
-    return _shared_campaign(spark, root).actor_exclusions
+    return _campaign(spark, root).with_saved_picks().actor_exclusions
 
 
 def exclusions_from_actor_path(spark: SparkSession, root: str) -> DataFrame:
     """The same exclusions with "seen" taken from the cast join."""
-    return _shared_campaign(spark, root).exclusions_from_actor_path
+    return _campaign(spark, root).with_saved_picks().exclusions_from_actor_path
 
 
 def actor_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Up to three most popular remaining films of the favourite actor, repeats kept."""
-    return _shared_campaign(spark, root).actor_recommendations
+    return _campaign(spark, root).with_saved_picks().actor_recommendations
 
 
 # ---- campaign: presentation ------------------------------------------------
@@ -172,17 +172,17 @@ def category_recommendations_wide(spark: SparkSession, root: str) -> DataFrame:
 
 
 def actor_recommendations_wide(spark: SparkSession, root: str) -> DataFrame:
-    return _shared_campaign(spark, root).actor_recommendations_wide
+    return _campaign(spark, root).with_saved_picks().actor_recommendations_wide
 
 
 def campaign_dataset(spark: SparkSession, root: str) -> DataFrame:
     """The campaign table: one wide row per customer (and tied top actor)."""
-    return _shared_campaign(spark, root).campaign_dataset
+    return _campaign(spark, root).with_saved_picks().campaign_dataset
 
 
 def campaign_dropped_customers(spark: SparkSession, root: str) -> DataFrame:
     """Renters missing from the campaign table, with the missing pieces flagged."""
-    return _shared_campaign(spark, root).campaign_dropped_customers
+    return _campaign(spark, root).with_saved_picks().campaign_dropped_customers
 
 
 # ---- exploratory profile ---------------------------------------------------
@@ -278,7 +278,7 @@ def film_count_inflation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def actor_exclusion_path_diff(spark: SparkSession, root: str) -> DataFrame:
-    return audit.actor_exclusion_path_diff(_shared_campaign(spark, root))
+    return audit.actor_exclusion_path_diff(_campaign(spark, root).with_saved_picks())
 
 
 def category_name_collisions(spark: SparkSession, root: str) -> DataFrame:

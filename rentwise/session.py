@@ -15,18 +15,18 @@ MIB = 1 << 20
 
 
 def cluster_settings(input_bytes: int | None = None, bytes_per_shuffle_partition: int = GIB,
-                     min_partitions: int = 200, max_partitions: int = 100_000) -> dict[str, str]:
+                     min_partitions: int = 200) -> dict[str, str]:
     """Spark settings for the rental jobs.
 
     ``input_bytes`` (the rental table's size on storage, if known) sets the
     initial number of shuffle partitions to one per ``bytes_per_shuffle_partition``
-    of input, within ``[min_partitions, max_partitions]``.  Map-side combining
+    of input, and at least ``min_partitions``.  Map-side combining
     shrinks most shuffles well below the input, and adaptive execution then
     merges partitions up to the advisory size.
     """
     partitions = min_partitions
     if input_bytes:
-        partitions = max(min_partitions, min(max_partitions, -(-input_bytes // bytes_per_shuffle_partition)))
+        partitions = max(min_partitions, -(-input_bytes // bytes_per_shuffle_partition))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -4,9 +4,9 @@ Rental rows are read with Structured Streaming from a landing folder (declared
 schema, files taken in arrival order); the catalogue tables are static and
 joined to every micro-batch.  Running aggregates live in Spark's checkpointed
 state store, so late rows are never dropped and a restart neither loses nor
-repeats rows.  Each micro-batch's changed aggregates are merged into a keyed
-output table (only the hash buckets it touches are rewritten), tagged with the
-batch id, so replaying a batch after a failure leaves the table unchanged.
+repeats rows.  Each micro-batch's changed aggregates are added to a keyed output
+table, tagged with the batch id, so replaying a batch after a failure leaves the
+table unchanged.
 
 On a large cluster, set ``spark.sql.streaming.stateStore.providerClass`` to the
 RocksDB provider: the distinct-rental state grows with the number of rentals.
@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rentwise.operators import enrich
-from rentwise.operators.feed import bucket_of, merge_by_key, read_merged
+from rentwise.operators.feed import merge_by_key, read_merged
 from rentwise.operators.ranking import asc, desc
 from rentwise.plans.campaign import CAMPAIGN_COLUMNS, CampaignPlan
 from rentwise.sources.tables import RENTAL_SCHEMA, RentalTables
+from rentwise.workspace import save_table
 
 BATCH = "_batch"
 
@@ -47,21 +48,14 @@ def _start(updates: DataFrame, checkpoint: str, handler: Callable[[DataFrame, in
     return writer.start()
 
 
-def _merger(spark: SparkSession, target: str, staging: str, keys: list[str],
-            bucket_by: str) -> Callable[[DataFrame, int], None]:
+def _merger(spark: SparkSession, target: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if not batch.isEmpty():
-                merge_by_key(spark, batch.withColumn(BATCH, F.lit(batch_id).cast("long")),
-                             target, staging, keys, BATCH, bucket_by=bucket_by)
-        finally:
-            batch.unpersist()
+        merge_by_key(spark, batch.withColumn(BATCH, F.lit(batch_id).cast("long")), target, keys, BATCH)
     return merge
 
 
 def read_table(spark: SparkSession, target: str) -> DataFrame:
-    """An output table of these jobs, without its bucket and batch columns."""
+    """An output table of these jobs, without its batch column."""
     return read_merged(spark, target).drop(BATCH)
 
 
@@ -101,8 +95,7 @@ def start_category_counts(spark: SparkSession, rentals: DataFrame, catalogue: Re
                           output: str, checkpoint: str,
                           available_now: bool = False) -> StreamingQuery:
     """Maintain ``customer_id, category_name, rental_count, latest_rental_date`` at ``output``."""
-    merge = _merger(spark, output, f"{checkpoint}/staging", ["customer_id", "category_name"],
-                    "customer_id")
+    merge = _merger(spark, output, ["customer_id", "category_name"])
     return _start(category_count_updates(rentals, catalogue), checkpoint, merge, available_now,
                   "category_counts")
 
@@ -111,7 +104,7 @@ def start_film_popularity(spark: SparkSession, rentals: DataFrame, catalogue: Re
                           output: str, checkpoint: str,
                           available_now: bool = False) -> StreamingQuery:
     """Maintain ``film_id, rental_count`` (distinct rentals of films with a cast) at ``output``."""
-    merge = _merger(spark, output, f"{checkpoint}/staging", ["film_id"], "film_id")
+    merge = _merger(spark, output, ["film_id"])
     return _start(film_distinct_rental_updates(rentals, catalogue), checkpoint, merge,
                   available_now, "film_distinct_rentals")
 
@@ -127,31 +120,18 @@ def start_top_categories(spark: SparkSession, rentals: DataFrame, catalogue: Ren
     the merge by (customer, rank) replaces exactly the rows that changed.
     """
     counts_path, top_path = f"{output}/counts", f"{output}/top"
-    staging = f"{checkpoint}/staging"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if not batch.isEmpty():
-                rerank(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def rerank(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(spark, batch.withColumn(BATCH, F.lit(batch_id).cast("long")), counts_path,
-                     staging, ["customer_id", "category_name"], BATCH, bucket_by="customer_id")
-        touched = batch.select("customer_id").distinct()
-        buckets = [r[0] for r in touched.select(bucket_of("customer_id")).distinct().collect()]
-        counts = read_merged(spark, counts_path, buckets=buckets).drop(BATCH).join(
-            touched, "customer_id", "left_semi")
+        changed = save_table(batch.withColumn(BATCH, F.lit(batch_id).cast("long")), "changed-counts")
+        merge_by_key(spark, changed, counts_path, ["customer_id", "category_name"], BATCH)
+        counts = read_merged(spark, counts_path, only=changed.select("customer_id").distinct())
         order = Window.partitionBy("customer_id").orderBy(
             desc("rental_count"), desc("latest_rental_date"), asc("category_name"))
         top = (counts.withColumn("category_rank", F.dense_rank().over(order).cast("long"))
                .filter(F.col("category_rank") <= keep)
                .select("customer_id", "category_name", "rental_count", "category_rank",
                        F.lit(batch_id).cast("long").alias(BATCH)))
-        merge_by_key(spark, top, top_path, staging, ["customer_id", "category_rank"], BATCH,
-                     bucket_by="customer_id")
+        merge_by_key(spark, top, top_path, ["customer_id", "category_rank"], BATCH)
 
     return _start(category_count_updates(rentals, catalogue), checkpoint, handle, available_now,
                   "top_categories")
@@ -192,14 +172,12 @@ class CampaignRefresh:
 
     def start(self, available_now: bool = False) -> list[StreamingQuery]:
         rentals = rental_stream(self.spark, self.landing, self.max_files)
-        staging = f"{self.workdir}/staging"
         checkpoint = f"{self.workdir}/checkpoints"
         cfc = _start(customer_film_updates(rentals, self.catalogue), checkpoint,
-                     _merger(self.spark, self._cfc, staging, ["customer_id", "film_id"],
-                             "customer_id"),
+                     _merger(self.spark, self._cfc, ["customer_id", "film_id"]),
                      available_now, "customer_film_counts")
         fdr = _start(film_distinct_rental_updates(rentals, self.catalogue), checkpoint,
-                     _merger(self.spark, self._fdr, staging, ["film_id"], "film_id"),
+                     _merger(self.spark, self._fdr, ["film_id"]),
                      available_now, "film_distinct_rentals")
         return [cfc, fdr]
 

@@ -1,24 +1,11 @@
-"""Shared fixtures: one local Spark session and access to the sample tables.
-
-The folder holding the ``sf0.001``, ``sf0.01`` and ``sf0.1`` sample tables is
-taken from the ``TEST_DATA_DIR`` environment variable.
-"""
+"""Shared fixtures: one local Spark session and scratch folders."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
-import duckdb
 import pytest
-from pyspark.sql import DataFrame, SparkSession
-
-TABLES = ["rental", "inventory", "film", "film_category", "category", "film_actor", "actor"]
-
-
-def data_dir(scale: str) -> str:
-    """Folder of one sample scale, for example ``sf0.01``."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+from pyspark.sql import SparkSession
 
 
 @pytest.fixture(scope="session")
@@ -42,39 +29,3 @@ def spark() -> SparkSession:
 def scratch() -> str:
     """A fresh scratch folder for one test."""
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the seven tables of ``folder`` as views."""
-    con = duckdb.connect()
-    for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-    return con
-
-
-def assert_same_rows(con: duckdb.DuckDBPyConnection, got: DataFrame, sql: str, out: str) -> int:
-    """Write ``got`` as Parquet and check it equals ``sql`` as a bag of rows.
-
-    Column names and order must match; doubles are compared to nine decimals.
-    Returns the number of rows.
-    """
-    got.write.mode("overwrite").parquet(out)
-    con.execute(f"CREATE OR REPLACE VIEW got AS SELECT * FROM read_parquet('{out}/*.parquet')")
-    con.execute(f"CREATE OR REPLACE VIEW want AS {sql}")
-    got_cols = con.execute("DESCRIBE got").fetchall()
-    want_cols = con.execute("DESCRIBE want").fetchall()
-    assert [c[0] for c in got_cols] == [c[0] for c in want_cols], (got_cols, want_cols)
-
-    def projection(cols):
-        return ", ".join(
-            f'round("{c[0]}", 9) AS "{c[0]}"' if c[1] in ("DOUBLE", "FLOAT") else f'"{c[0]}"'
-            for c in cols)
-
-    g, w = projection(got_cols), projection(want_cols)
-    missing = con.execute(
-        f"SELECT COUNT(*) FROM (SELECT {w} FROM want EXCEPT ALL SELECT {g} FROM got)").fetchone()[0]
-    extra = con.execute(
-        f"SELECT COUNT(*) FROM (SELECT {g} FROM got EXCEPT ALL SELECT {w} FROM want)").fetchone()[0]
-    n = con.execute("SELECT COUNT(*) FROM got").fetchone()[0]
-    assert (missing, extra) == (0, 0), f"{missing} rows missing, {extra} rows unexpected of {n}"
-    return n

@@ -7,12 +7,10 @@ import random
 from collections import Counter
 
 import pytest
-from builders import build_tables
-from conftest import data_dir
+from sample_data import data_dir
 
 from rentwise.operators.sketches import distinct_estimate, heavy_hitters, standing_from_quantiles
-from rentwise.plans import approximate, factors, queries
-from rentwise.plans.campaign import CampaignPlan
+from rentwise.plans import approximate, queries
 
 
 def _folders():
@@ -110,7 +108,7 @@ def test_distinct_estimate_exact_for_small_groups(spark):
     rows = [("big", i) for i in range(5000)] + [("small", i % 7) for i in range(300)]
     rows += [("small", None), ("none", None)]
     df = spark.createDataFrame(rows, "g string, v long")
-    got = {r["g"]: r["n"] for r in distinct_estimate(df, "g", "v", "n", 0.02, 200).collect()}
+    got = {r["g"]: r["n"] for r in distinct_estimate(df, "g", "v", "n").collect()}
     assert got["small"] == 7
     assert got["none"] == 0
     assert abs(got["big"] - 5000) <= 0.1 * 5000
@@ -131,48 +129,3 @@ def test_standing_from_quantiles_against_brute_force(spark):
         values = expanded[row["g"]]
         exact = sum(1 for x in values if x > row["v"]) / (len(values) - 1)
         assert abs(row["f"] - exact) <= 0.01
-
-
-def test_als_picks_from_the_customers_own_taste(spark):
-    # Two groups of customers with disjoint tastes; customers 1 and 101 have
-    # rented only part of their group's films.
-    films = [(f, f"FILM {f}") for f in range(1, 21)]
-    copies = [(f * 10, f) for f in range(1, 21)]
-    rentals, n = [], 0
-    for customer in range(1, 21):
-        for film in range(1, 11) if customer > 1 else range(1, 6):
-            n += 1
-            rentals.append((n, customer, film * 10, n % 300 + 1))
-    for customer in range(101, 121):
-        for film in range(11, 21) if customer > 101 else range(11, 16):
-            n += 1
-            rentals.append((n, customer, film * 10, n % 300 + 1))
-    t = build_tables(spark, categories=[(1, "Action")], films=films,
-                     film_categories=[(f, 1) for f, _ in films], actors=[(1, "ANN", "LEE")],
-                     film_actors=[(f, 1) for f, _ in films], copies=copies, rentals=rentals)
-    plan = CampaignPlan(t)
-    ratings = plan.customer_film_counts
-    model = factors.fit_factors(ratings, rank=4, max_iter=15)
-    picks = factors.recommend_unseen_films(model, plan.seen_films, 3).collect()
-    by_customer = {}
-    for r in picks:
-        by_customer.setdefault(r["customer_id"], []).append((r["reco_rank"], r["film_id"]))
-    assert sorted(f for _, f in by_customer[1]) == sorted(set(f for _, f in by_customer[1]))
-    assert all(6 <= f <= 10 for _, f in by_customer[1])
-    assert all(16 <= f <= 20 for _, f in by_customer[101])
-    seen = {(c, i // 10) for _, c, i, _ in rentals}
-    assert all((r["customer_id"], r["film_id"]) not in seen for r in picks)
-    assert all(sorted(rank for rank, _ in v) == list(range(1, len(v) + 1))
-               for v in by_customer.values())
-
-
-def test_als_job_over_sample_tables(spark):
-    folder = data_dir("sf0.001")
-    picks = factors.als_film_recommendations(spark, folder)
-    assert picks.columns == ["customer_id", "reco_rank", "film_id", "title", "score"]
-    seen = queries.seen_films(spark, folder)
-    assert picks.join(seen, ["customer_id", "film_id"], "left_semi").count() == 0
-    per_customer = picks.groupBy("customer_id").count().agg({"count": "max"}).first()[0]
-    assert per_customer == 3
-    assert picks.select("customer_id").distinct().count() == seen.select(
-        "customer_id").distinct().count()

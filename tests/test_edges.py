@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rentwise.functions.numeric import whole_percent_half_up
 from rentwise.functions.text import title_case
-from rentwise.operators.recommend import recommend_unseen, replicate
+from rentwise.operators.recommend import recommend_unseen
 from rentwise.plans import audit
 from rentwise.plans.campaign import CampaignPlan
 from rentwise.plans.exploration import ExplorationPlan
@@ -149,13 +149,6 @@ def test_bounded_candidates_match_brute_force(spark):
     assert got == sorted(want)
 
 
-def test_replicate_makes_exact_copies(spark):
-    df = spark.createDataFrame([(1, 1), (2, 5), (3, 10001)], "id long, times long")
-    counts = {r["id"]: r["count"] for r in replicate(df, "times", chunk=4096)
-              .groupBy("id").count().collect()}
-    assert counts == {1: 1, 2: 5, 3: 10001}
-
-
 def test_results_do_not_depend_on_partitioning(spark):
     t = build_tables(
         spark, categories=[(1, "Action"), (2, "Comedy")], films=[(1, "ONE"), (2, "TWO")],

@@ -9,7 +9,7 @@ def test_shuffle_partitions_follow_the_input_size():
     assert cluster_settings()["spark.sql.shuffle.partitions"] == "200"
     assert cluster_settings(10 * GIB)["spark.sql.shuffle.partitions"] == "200"
     assert cluster_settings(5_000 * GIB + 1)["spark.sql.shuffle.partitions"] == "5001"
-    assert cluster_settings(100 * 1024 * GIB)["spark.sql.shuffle.partitions"] == "100000"
+    assert cluster_settings(100 * 1024 * GIB)["spark.sql.shuffle.partitions"] == "102400"
 
 
 def test_settings_apply_to_a_running_session(spark):

@@ -93,7 +93,6 @@ def test_concurrent_merges_keep_every_row(spark, scratch):
 
     from rentwise.operators.feed import merge_by_key, read_merged
 
-    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     errors = []
 
     def merge_rounds(name):
@@ -101,8 +100,7 @@ def test_concurrent_merges_keep_every_row(spark, scratch):
             for round_ in range(4):
                 rows = spark.range(round_ * 50, (round_ + 1) * 50).select(
                     F.col("id").alias("key"), F.lit(round_).cast("long").alias("v"))
-                merge_by_key(spark, rows, f"{scratch}/{name}", f"{scratch}/staging-{name}",
-                             ["key"], "v", buckets=8)
+                merge_by_key(spark, rows, f"{scratch}/{name}", ["key"], "v")
         except Exception as exc:  # surfaced below
             errors.append(exc)
 
@@ -115,4 +113,26 @@ def test_concurrent_merges_keep_every_row(spark, scratch):
     for name in ("a", "b"):
         keys = sorted(r["key"] for r in read_merged(spark, f"{scratch}/{name}").collect())
         assert keys == list(range(200))
-    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == mode
+
+
+def test_stopped_merge_loses_nothing(spark, scratch):
+    import os
+
+    from rentwise.operators.feed import compact_merged, merge_by_key, read_merged
+
+    target = f"{scratch}/table"
+    batches = [spark.createDataFrame([(k, v) for k in keys], "key long, v long")
+               for v, keys in enumerate([range(0, 10), range(5, 15)])]
+    merge_by_key(spark, batches[0], target, ["key"], "v")
+    before = {f: os.path.getmtime(f"{target}/{f}") for f in os.listdir(target)}
+    # A merge that stops before its end leaves files without the mark of a complete batch.
+    half = f"{target}/batch-half"
+    batches[1].limit(3).write.parquet(half)
+    os.rename(f"{half}/_SUCCESS", f"{scratch}/moved")
+    assert {tuple(r) for r in read_merged(spark, target).collect()} == {(k, 0) for k in range(10)}
+    merge_by_key(spark, batches[1], target, ["key"], "v")
+    want = {(k, int(k >= 5)) for k in range(15)}
+    assert {tuple(r) for r in read_merged(spark, target).collect()} == want
+    assert all(os.path.getmtime(f"{target}/{f}") == t for f, t in before.items())
+    compact_merged(spark, target, f"{scratch}/compacted")
+    assert {tuple(r) for r in read_merged(spark, f"{scratch}/compacted").collect()} == want
