@@ -23,9 +23,11 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled documents of the corpus teach."""
-    found = identify_languages(docs, learn_languages(docs))
+    # Whole rows go along, so that the kept ones need no join with their documents.
+    rows = docs.select(F.struct("*").alias("document"))
+    found = identify_languages(rows, learn_languages(docs), "document", "document.text")
     known = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return docs.join(known.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return known.select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
