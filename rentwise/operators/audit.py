@@ -22,17 +22,19 @@ def count_distinct_keys(rows: DataFrame, key: str, name: str = "key_count") -> D
 
 
 def compare_joins(facts: DataFrame, fact_key: str, dims: DataFrame, dim_key: str) -> DataFrame:
-    """Row and distinct-key counts of the left and the inner join, in one pass.
+    """Row and distinct-key counts of the left and the inner join.
+
+    Both sides are reduced to one row per key before they meet.
 
     Two rows ``(join_type, record_count, unique_key_values)`` labelled
     ``left join`` and ``inner join``; both exist on empty input.
     """
-    marked = dims.select(F.col(dim_key).alias("_dim_key"), F.lit(True).alias("_matched"))
-    joined = facts.select(fact_key).join(marked, F.col(fact_key) == F.col("_dim_key"), "left")
-    # Reduce to one row per key first (partial aggregation, no distinct expansion),
-    # then total over the keys; a NULL key is one group that counts rows only.
-    per_key = joined.groupBy(fact_key).agg(
-        F.count(F.lit(1)).alias("_rows"), F.count("_matched").alias("_matched_rows"))
+    rows = facts.groupBy(fact_key).agg(F.count(F.lit(1)).alias("_rows"))
+    matches = dims.groupBy(F.col(dim_key).alias("_dim_key")).agg(F.count(F.lit(1)).alias("_found"))
+    found = F.coalesce("_found", F.lit(0))
+    per_key = rows.join(matches, F.col(fact_key) == F.col("_dim_key"), "left").select(
+        fact_key, (F.col("_rows") * F.greatest(found, F.lit(1))).alias("_rows"),
+        (F.col("_rows") * found).alias("_matched_rows"))
     zero = F.lit(0).cast("long")
     stats = per_key.agg(
         F.coalesce(F.sum("_rows"), zero).alias("left_rows"),

@@ -1,4 +1,4 @@
-"""Aggregations: affinity counts, totals, peer averages and popularity.
+"""Aggregations: affinity counts, totals and peer averages.
 
 All of them are plain ``groupBy().agg()`` so Spark aggregates partially on the
 map side before the shuffle; a customer holding a large share of the rentals
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -45,24 +45,6 @@ def floor_column(df: DataFrame, column: str) -> DataFrame:
     return df.withColumn(column, F.floor(column).cast("long"))
 
 
-def film_popularity(enriched: DataFrame) -> DataFrame:
-    """Joined rental rows per film, listed once per category: ``film_id, title, category_name, rental_count``.
-
-    A film in k categories counts every rental k times, and shows that same
-    total on each of its k rows.  The rentals are grouped first, so the window
-    that spreads the film total runs over the small per-category table.
-    """
-    per_category = enriched.groupBy("film_id", "title", "category_name").agg(
-        F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy("film_id")).cast("long")
-    return per_category.select("film_id", "title", "category_name", total.alias("rental_count"))
-
-
-def distinct_pairs(rows: DataFrame, left: str, right: str) -> DataFrame:
-    """Distinct ``(left, right)`` pairs of a bag of rows."""
-    return rows.select(left, right).distinct()
-
-
 def distinct_count(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """Exact number of distinct ``value`` per ``key``.
 

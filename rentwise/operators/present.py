@@ -1,4 +1,4 @@
-"""Presentation: campaign sentences, wide recommendation slots and previews."""
+"""Presentation: campaign sentences and wide recommendation slots."""
 
 from __future__ import annotations
 
@@ -101,15 +101,3 @@ def category_recommendations_wide(recommendations: DataFrame) -> DataFrame:
 def actor_recommendations_wide(recommendations: DataFrame) -> DataFrame:
     """Three slots of title-cased actor picks per customer."""
     return widen(recommendations, ACTOR_SLOTS, title_case("title"))
-
-
-def preview(df: DataFrame, where: Column | None = None, order_by: Sequence[Column] = (),
-            limit: int | None = None) -> DataFrame:
-    """Look at a result: optional filter, sort and row limit (a top-k when sorted)."""
-    if where is not None:
-        df = df.filter(where)
-    if order_by:
-        df = df.orderBy(*order_by)
-    if limit is not None:
-        df = df.limit(limit)
-    return df

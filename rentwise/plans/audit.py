@@ -15,19 +15,23 @@ from pyspark.sql import functions as F
 
 from rentwise.operators import audit, enrich
 from rentwise.plans.campaign import CampaignPlan
-from rentwise.sources.tables import RentalTables, load_tables, read_table
+from rentwise.sources.tables import RentalTables, read_table
+
+
+def _rented_copies(t: RentalTables) -> DataFrame:
+    """Distinct non-NULL copy keys of the rentals, so that few rows meet the inventory."""
+    return t.rental.select("inventory_id").where("inventory_id is not null").distinct()
 
 
 def orphan_key_count(t: RentalTables) -> DataFrame:
     """Distinct non-NULL rental copy keys that match no inventory row."""
-    orphans = audit.orphan_keys(t.rental.select("inventory_id"), "inventory_id",
-                                t.inventory, "inventory_id")
+    orphans = audit.orphan_keys(_rented_copies(t), "inventory_id", t.inventory, "inventory_id")
     return audit.count_distinct_keys(orphans, "inventory_id")
 
 
 def unreferenced_rows(t: RentalTables) -> DataFrame:
     """Inventory rows that no rental names (NULL rental keys match nothing)."""
-    rented = t.rental.select(F.col("inventory_id").alias("_rented"))
+    rented = _rented_copies(t).select(F.col("inventory_id").alias("_rented"))
     return t.inventory.join(rented, t.inventory.inventory_id == rented._rented, "left_anti")
 
 
@@ -208,7 +212,3 @@ def write_rental_inventory_audit(spark: SparkSession, input_root: str, output_pa
     report = rental_inventory_audit(t)
     report.write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
-
-
-def tables(spark: SparkSession, root: str) -> RentalTables:
-    return load_tables(spark, root)

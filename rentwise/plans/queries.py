@@ -1,8 +1,9 @@
 """Named queries: each takes a Spark session and the folder holding the seven tables.
 
 These are the entry points a scheduler or a notebook calls.  Each one loads the
-tables it reads with their declared schemas and returns a lazy DataFrame; the
-caller decides whether to collect, show or write it.
+tables it reads with their declared schemas and returns a DataFrame; the caller
+decides whether to collect, show or write it.  A query whose branches share a
+stage computes and saves that stage when it is called.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentwise.plans import audit, feed, trends
+from rentwise.plans import audit, feed, mailing, trends
 from rentwise.plans.campaign import CAST_STAGES, CATEGORY_STAGES, SHARED_STAGES, CampaignPlan
 from rentwise.plans.exploration import ExplorationPlan
 from rentwise.sources.tables import load_tables
@@ -220,7 +221,7 @@ def percentile_within_customer(spark: SparkSession, root: str) -> DataFrame:
 
 
 def percentile_within_category(spark: SparkSession, root: str) -> DataFrame:
-    return _exploration(spark, root).percentile_within_category
+    return _shared_exploration(spark, root).percentile_within_category
 
 
 def category_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -319,6 +320,43 @@ def category_trend_by_month(spark: SparkSession, root: str) -> DataFrame:
     return trends.category_trend_by_month(load_tables(spark, root))
 
 
+def actor_trend_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Favourite actor per customer and calendar month, flagging changes of favourite."""
+    return trends.actor_trend_by_month(load_tables(spark, root))
+
+
 def lapsed_customers(spark: SparkSession, root: str) -> DataFrame:
     """Customers with no rental in the last 90 days of the table, with their favourite."""
     return trends.lapsed_customers(load_tables(spark, root))
+
+
+# ---- around one mailing ------------------------------------------------------
+
+def campaign_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose campaign rows are new, dropped, changed or the same since the last mailing."""
+    return mailing.campaign_changes(load_tables(spark, root))
+
+
+def campaign_send_check(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose campaign rows say something untrue or repeat themselves."""
+    return mailing.campaign_send_check(load_tables(spark, root))
+
+
+def fallback_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Popular unseen films for the renters whom the campaign leaves out."""
+    return mailing.fallback_recommendations(load_tables(spark, root))
+
+
+def film_association_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of films that many customers share, with confidence and lift."""
+    return mailing.film_association_rules(load_tables(spark, root))
+
+
+def recommendation_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How often customers went on to rent what the campaign would have recommended."""
+    return mailing.recommendation_backtest(load_tables(spark, root))
+
+
+def recommended_film_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whom each film is recommended to, against its copies that are in."""
+    return mailing.recommended_film_stock(load_tables(spark, root))
