@@ -1,9 +1,9 @@
 """SentencePiece encoding with seeded merge-dropout, and decoding.
 
-Each word is merged from single characters, best-scored pair first.  A keyed
-hash decides for every candidate merge whether it is skipped, so the same key
-always gives the same segmentation and different keys give different ones.
-All of them decode to the same text.
+Each word is merged from single characters, best-scored pair first.  A hash of
+the text's key and the word's place in it decides which merges are skipped, so
+every occurrence of a word is drawn afresh, and the same key always gives the
+same segmentation.  All of them decode to the same text.
 """
 
 from __future__ import annotations
@@ -24,9 +24,7 @@ from rentwise.llm.words import mix, slices
 #: How SentencePiece writes a space.
 SPACE = "▁"
 DROPOUT = 0.1
-#: Segmentations that a word can take across a corpus.
-DRAWS = 2
-#: Segmented words that a worker remembers; beyond it, it starts anew.
+#: Words with their skipped merges whose ids a worker remembers; beyond it, it starts anew.
 CACHED_WORDS = 800_000
 #: Words merged side by side, and the characters that such a word has at most.
 SIDE_BY_SIDE = 4_000
@@ -71,15 +69,34 @@ class SubwordCodec:
         self._pairs, self._ranks, self._joined = (
             np.array(x, kind) for x, kind in zip(zip(*joins, strict=True), (np.int64, np.int32, np.int32), strict=True))
         self._merges = {pair: (rank, piece) for pair, rank, piece in joins}
-        self._limit = int(dropout * 2**32)
+        self._dropout = dropout
+        with np.errstate(divide="ignore"):
+            self._log_kept = np.log1p(-np.float64(dropout))
         self._seed = seed
-        self._cached: list[dict[str, bytes]] = [{} for _ in range(DRAWS)]
+        # The character that stands for spaces is spelled in bytes where a text itself holds it.
+        self._mark = np.array([self._bytes[x] for x in SPACE.encode()], np.int32).tobytes()
+        self._cached: dict[str, bytes] = {}
+
+    def _skips(self, keys: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The merges that each word leaves out, and whether 64 bits are too few to tell.
 
-    def _skipped(self, draw: int, left: np.ndarray, piece: np.ndarray) -> np.ndarray:
-        """Whether the merge into ``piece`` at character ``left`` is left out."""
-        key = np.uint64((self._seed * DRAWS + draw) * 0x9E3779B97F4A7C15 & 2**64 - 1)
-        mixed = mix(key ^ (piece.astype(np.uint64) << np.uint64(32) | left.astype(np.uint64)))
-        return mixed >> np.uint64(32) < self._limit
+        Bit n stands for the n-th merge that is tried.  Merges beyond the
+        word's last possible one are not drawn, so equal bits mean equal ids.
+        """
+        bits, crowded = np.zeros(len(keys), np.uint64), sizes > SHORT_WORD
+        done = np.zeros(len(keys), np.int64)
+        live, skipped = np.flatnonzero((sizes > 1) & ~crowded), 0
+        while len(live) and self._dropout:
+            # How many merges are made before the next one is skipped.
+            drawn = mix(keys[live] + np.uint64((skipped + 1) * 0xD1342543DE82EF95 & 2**64 - 1)) >> np.uint64(12)
+            done[live] += np.minimum(np.log((drawn + 0.5) / 2**52) / self._log_kept, SHORT_WORD).astype(np.int64)
+            live = live[done[live] < sizes[live] - 1]
+            place = done[live] + skipped
+            crowded[live[place > 63]] = True
+            live, place = live[place <= 63], place[place <= 63]
+            bits[live] |= np.uint64(1) << place.astype(np.uint64)
+            skipped += 1
+        return bits, crowded
 
     def _offered(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Agenda places and pieces of joined symbols; NEVER where they form none."""
@@ -87,30 +104,29 @@ class SubwordCodec:
         at = np.minimum(np.searchsorted(self._pairs, pair), len(self._pairs) - 1)
         return np.where(self._pairs[at] == pair, self._ranks[at], np.int32(NEVER)), self._joined[at]
 
-    def _segment_short(self, words: list[str], draw: int) -> list[bytes]:
-        """Ids of many words of up to SHORT_WORD characters, merged side by side."""
+    def _segment_short(self, words: list[str], skips: np.ndarray) -> list[bytes]:
+        """Ids of many words of up to SHORT_WORD characters, merged side by side without the merges in ``skips``."""
         sizes = np.array([len(x) for x in words])
         width = int(sizes.max()) + 1
         points = np.frombuffer("".join(x.ljust(width) for x in words).encode("utf-32-le", "surrogatepass"), np.uint32)
         symbols = self._symbols[points].reshape(-1, width)
         places = np.arange(width)
         symbols[places >= sizes[:, None]] = END
-        starts = np.tile(places.astype(np.int16), (len(words), 1))
         agenda = np.full(symbols.shape, NEVER, np.int32)
         agenda[:, :-1] = self._offered(symbols[:, :-1], symbols[:, 1:])[0]
-        live = np.arange(len(words))
+        live, tried = np.arange(len(words)), 0
         while len(live):
             at = agenda[live].argmin(axis=1)
             live, at = (x[agenda[live, at] < NEVER] for x in (live, at))
-            piece = self._offered(symbols[live, at], symbols[live, at + 1])[1]
-            skipped = self._skipped(draw, starts[live, at], piece)
+            skipped = (skips[live] >> np.uint64(tried) & np.uint64(1)).astype(bool) if tried < 64 else np.zeros(len(live), bool)
+            tried += 1
             agenda[live[skipped], at[skipped]] = NEVER
-            rows, at, piece = live[~skipped], at[~skipped], piece[~skipped]
+            rows, at = live[~skipped], at[~skipped]
+            piece = self._offered(symbols[rows, at], symbols[rows, at + 1])[1]
             symbols[rows, at] = piece
             # Close the gap that the right symbol leaves.
             later = np.minimum(places + (places > at[:, None]), width - 1)
-            for table in (symbols, starts):
-                table[rows] = np.take_along_axis(table[rows], later, axis=1)
+            symbols[rows] = np.take_along_axis(symbols[rows], later, axis=1)
             later = np.minimum(places + (places >= at[:, None]), width - 1)
             agenda[rows] = np.take_along_axis(agenda[rows], later, axis=1)
             agenda[rows, at] = self._offered(piece, symbols[rows, at + 1])[0]
@@ -123,8 +139,10 @@ class SubwordCodec:
             ids[row] = self._spelled(symbols[row][symbols[row] != END])
         return ids
 
-    def _segment_long(self, word: str, draw: int) -> bytes:
+    def _segment_long(self, word: str, key: int) -> bytes:
         """Ids of one word of any length, by the same merges with a heap as the agenda."""
+        # A word of n characters offers fewer than 3 n merges.
+        skipped = iter((np.random.default_rng(key).random(3 * len(word)) < self._dropout).tolist())
         symbols = self._symbols[[ord(x) for x in word]].tolist()
         after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
         agenda: list[tuple[int, int, int, int, int]] = []
@@ -141,7 +159,7 @@ class SubwordCodec:
             _, left, right, pair, piece = heappop(agenda)
             if symbols[left] == END or symbols[right] == END or symbols[left] << 32 | symbols[right] != pair:
                 continue
-            if self._skipped(draw, np.array([left]), np.array([piece]))[0]:
+            if next(skipped):
                 continue
             symbols[left], symbols[right] = piece, END
             after[left] = follower = after[right]
@@ -152,14 +170,15 @@ class SubwordCodec:
                 offer(before[left], left)
         return self._spelled(np.array([x for x in symbols if x != END], np.int64))
 
-    def segment(self, words: list[str], draw: int = 0) -> list[bytes]:
-        """Ids of each word as 32-bit numbers; spaces are written as SentencePiece writes them."""
-        short = sorted((x for x in words if len(x) <= SHORT_WORD), key=len)
-        found: dict[str, bytes] = {}
-        for start in range(0, len(short), SIDE_BY_SIDE):
-            part = short[start:start + SIDE_BY_SIDE]
-            found.update(zip(part, self._segment_short(part, draw), strict=True))
-        return [found[x] if x in found else self._segment_long(x, draw) for x in words]
+    def _segment(self, words: list[str], skips: np.ndarray) -> list[bytes]:
+        """Ids of words of up to SHORT_WORD characters as 32-bit numbers, words of like length together."""
+        found = [b""] * len(words)
+        order = np.argsort([len(x) for x in words], kind="stable")
+        for start in range(0, len(words), SIDE_BY_SIDE):
+            part = order[start:start + SIDE_BY_SIDE]
+            for i, ids in zip(part.tolist(), self._segment_short([words[i] for i in part.tolist()], skips[part]), strict=True):
+                found[i] = ids
+        return found
 
     def _spelled(self, symbols: np.ndarray) -> bytes:
         """Symbols as 32-bit ids, with characters that have no piece in bytes."""
@@ -168,35 +187,43 @@ class SubwordCodec:
                 [x] if x < self._size else [self._bytes[b] for b in chr(x - self._size).encode()])])
         return symbols.astype(np.int32).tobytes()
 
-    def encode(self, text: str, draw: int = 0) -> np.ndarray:
-        """Ids of a whole text.  ``draw`` numbers its segmentation; words take turns from there."""
-        return self.encode_all([text], [draw])[0]
+    def encode(self, text: str, key: int = 0) -> np.ndarray:
+        """Ids of a whole text.  ``key`` chooses its segmentation."""
+        return self.encode_all([text], [key])[0]
 
-    def encode_all(self, texts: list[str], draws: list[int]) -> list[np.ndarray]:
-        """Ids of each text; words not seen before are segmented together."""
-        # The character that stands for spaces is spelled in bytes where a text itself holds it.
-        mark = np.array([self._bytes[x] for x in SPACE.encode()], np.int32).tobytes()
-        split = [[_WORDS.findall(part.replace(" ", SPACE)) for part in (" " + text).split(SPACE)] if text else []
-                 for text in texts]
-        for draw, cached in enumerate(self._cached):
-            new = {x for parts, first in zip(split, draws, strict=True) for words in parts
-                   for x in words[(draw - first) % DRAWS::DRAWS]}.difference(cached)
-            if len(cached) + len(new) > CACHED_WORDS // DRAWS:
-                cached.clear()
-                new = {x for parts, first in zip(split, draws, strict=True) for words in parts
-                       for x in words[(draw - first) % DRAWS::DRAWS]}
-            cached.update(zip(new, self.segment(list(new), draw), strict=True))
-        encoded = []
-        for parts, first in zip(split, draws, strict=True):
-            joined = []
-            for words in parts:
-                ids = [b""] * len(words)
-                for draw, cached in enumerate(self._cached):
-                    turn = slice((draw - first) % DRAWS, None, DRAWS)
-                    ids[turn] = map(cached.__getitem__, words[turn])
-                joined.append(b"".join(ids))
-            encoded.append(np.frombuffer(mark.join(joined), np.int32))
-        return encoded
+    def encode_all(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
+        """Ids of each text.  Words that skip the same merges are segmented once."""
+        words: list[str] = []
+        ends = [0]
+        for text in texts:
+            for number, part in enumerate((" " + text).split(SPACE) if text else []):
+                # An empty word stands for the text's own space mark.
+                words.extend([""] * (number > 0))
+                words.extend(_WORDS.findall(part.replace(" ", SPACE)))
+            ends.append(len(words))
+        counts = np.diff(ends)
+        places = np.arange(len(words)) - np.repeat(ends[:-1], counts)
+        starts = mix(np.array([x & 2**64 - 1 for x in keys], np.uint64) ^ mix(np.array([self._seed & 2**64 - 1], np.uint64)))
+        own = mix(np.repeat(starts, counts) + places.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        skips, crowded = self._skips(own, np.fromiter(map(len, words), np.int64, len(words)))
+
+        # No word has a space mark after another character, so these names are unique.
+        names = [f"{x:x}{SPACE}{word}" if x else word for x, word in zip(skips.tolist(), words, strict=True)]
+        alone = np.flatnonzero(crowded).tolist()
+        for i in alone:
+            names[i] = ""
+        new = {x: i for i, x in enumerate(names) if x not in self._cached}
+        if len(self._cached) + len(new) > CACHED_WORDS:
+            self._cached.clear()
+            new = {x: i for i, x in enumerate(names)}
+        new.pop("", None)
+        at = list(new.values())
+        self._cached.update(zip(new, self._segment([words[i] for i in at], skips[at]), strict=True))
+        self._cached[""] = self._mark
+        ids = list(map(self._cached.__getitem__, names))
+        for i in alone:
+            ids[i] = self._segment_long(words[i], int(own[i]))
+        return [np.frombuffer(b"".join(ids[a:b]), np.int32) for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` spell."""
@@ -234,6 +261,6 @@ def encode_subwords(documents: DataFrame, model_path: str, id_column: str = "doc
 
     kind = documents.schema[id_column].dataType.simpleString()
     return (documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
-                             F.pmod(F.xxhash64(id_column, F.lit(seed)), F.lit(DRAWS)).alias("draw"))
+                             F.xxhash64(id_column).alias("key"))
             .mapInArrow(encode, f"id {kind}, ids array<int>, n_ids long, restored boolean")
             .withColumnRenamed("id", id_column))

@@ -135,6 +135,23 @@ def test_subwords_decode_to_the_text(documents, texts):
     assert varied.encode(texts[20], 0).tolist() != varied.encode(texts[20], 1).tolist()
 
 
+def test_every_occurrence_of_a_word_is_segmented_afresh(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    copies = spark.createDataFrame([(i, "international " * 50) for i in range(40)], "doc_id long, text string")
+    rows = encode_subwords(copies, PIECE_BPE).collect()
+    assert len({tuple(r["ids"]) for r in rows}) == 40 and all(r["restored"] for r in rows)
+    again = encode_subwords(copies.repartition(3), PIECE_BPE).collect()
+    assert {r["doc_id"]: r["ids"] for r in again} == {r["doc_id"]: r["ids"] for r in rows}
+    codec, library = SubwordCodec(PIECE_BPE), SentencePieceProcessor(model_file=PIECE_BPE)
+    for word in ("a", "international"):
+        own, plain = [codec.encode(word, key).tolist() for key in range(3000)], library.encode(word)
+        sampled = [library.encode(word, enable_sampling=True, alpha=0.1) for _ in range(3000)]
+        assert abs(own.count(plain) - sampled.count(plain)) < 200
+    long = "international" * 5
+    assert len({tuple(codec.encode(long, key).tolist()) for key in range(20)}) > 10
+
+
 def test_languages_on_held_out_documents(spark):
     rng = random.Random(3)
     syllables = {"aa": ["the", "ing", "on", "er"], "bb": ["ça", "eau", "oi", "que"]}
