@@ -1,7 +1,8 @@
 """Clean a corpus and pack it into training sequences.
 
 Language identification, exact and near duplicates, and packing, in this order.
-Each stage works on all that the stage before it kept.
+Each stage works on all that the stage before it kept.  Rows are told apart by
+a number of their own, as ids may be missing or repeated.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from rentwise.llm.near_duplicates import near_duplicates
 from rentwise.llm.packing import pack
 from rentwise.workspace import save_table
 
+#: Column with the number of a row; numbers follow the ids, rows without one come last.
+ROW = "row_number"
 #: Share of a text's letter groups that its language must hold for the text to stay.
 LEAST_LANGUAGE_SCORE = 0.3
 
@@ -27,19 +30,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     rows = docs.select(F.struct("*").alias("document"))
     found = identify_languages(rows, learn_languages(docs), "document", "document.text")
     known = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return known.select("document.*")
+    ordered = known.select("document.*").repartitionByRange(F.col("doc_id").asc_nulls_last())
+    return ordered.sortWithinPartitions(F.col("doc_id").asc_nulls_last()).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of identical texts, the one with the smallest id."""
-    kept = exact_duplicates(docs).where("kept")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    kept = exact_duplicates(docs, ROW).where("kept")
+    return docs.join(kept.select(ROW), ROW, "left_semi").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id."""
-    kept = near_duplicates(docs).where("kept")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    kept = near_duplicates(docs, ROW).where("kept")
+    return docs.join(kept.select(ROW), ROW, "left_semi").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from rentwise.llm.exact_duplicates import exact_duplicates
 from rentwise.llm.language import identify_languages, learn_languages
 from rentwise.llm.main_text import extract_main_text, main_text
@@ -245,3 +246,15 @@ def test_empty_tables(spark, scratch):
                    extract_main_text(pages), judge_urls(pages, {"org/": "allow"}), nearest_vectors(vectors, vectors),
                    read_archives(write_archives(pages, f"{scratch}/none"))):
         assert result.count() == 0
+
+
+def test_pipeline_keeps_one_row_of_each_text(spark, scratch):
+    rng = random.Random(6)
+    text = lambda: " ".join("".join(rng.choices(["the", "ing", "on", "er"], k=3)) for _ in range(60))
+    lone, twice, first, second, unnamed = (text() for _ in range(5))
+    rows = [(None, lone), (7, twice), (7, twice), (8, first), (9, first), (9, second), (None, unnamed), (3, unnamed + " end"),
+            *((i, text()) for i in range(20, 60))]
+    spark.createDataFrame([(i, x, "en") for i, x in rows], "doc_id long, text string, lang string").write.parquet(
+        f"{scratch}/documents.parquet")
+    got = Counter(r["doc_id"] for r in corpus_pipeline.run(spark, scratch).where("start = 0").collect())
+    assert got == Counter([None, 7, 8, 9, 3, *range(20, 60)])
