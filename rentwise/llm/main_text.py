@@ -2,8 +2,10 @@
 
 The markup is stripped, leaving one line for each block of text.  The lengths
 of the lines are summed over a sliding window; where the sum surges the main
-text begins, and where it dives the text ends.  The lines between are kept,
-with the rest of the article element or container that they stand in.
+text begins, and where it dives the text ends.  A page can have several such
+runs.  All are kept, with the rest of the article element or container that
+each stands in, and outside articles with the short lines between them.  An
+article element is thus kept whole, wherever in it the sum surges or dives.
 """
 
 from __future__ import annotations
@@ -50,8 +52,8 @@ def _is_aside(name: str, attributes: str) -> bool:
 def text_lines(html: str) -> list[tuple[str, int]]:
     """The page's blocks of text in order, without asides, each with the number of its container.
 
-    The container is the nearest article or main element, or else the nearest
-    other block that is no paragraph.
+    The container is the nearest article or main element, with a negative
+    number, or else the nearest other block that is no paragraph.
     """
     lines: list[tuple[str, int]] = []
     open_elements: list[tuple[str, int, bool]] = [("", 0, False)]
@@ -90,7 +92,7 @@ def text_lines(html: str) -> list[tuple[str, int]]:
         own = parent[1]
         if name in ("article", "main") or not in_article and name in ("body", "div", "section", "td", "ul", "ol"):
             containers += 1
-            own = containers
+            own = -containers if name in ("article", "main") else containers
         open_elements.append((name, own, aside))
         skipped += aside
     if not skipped:
@@ -107,23 +109,31 @@ def main_text(html: str | None) -> str:
     sizes = [len(text) for text, _ in lines]
     sums = [sum(sizes[i:i + WINDOW_LINES]) for i in range(len(sizes))]
     least = min(SURGE_CHARS, max(sums))
-    best, start = (0, 0, 0), None
+    runs: list[tuple[int, int, int]] = []
+    start = None
     for i, total in enumerate([*sums, 0]):
         if start is None and total >= least:
             start = i
         elif start is not None and total < least:
-            end = min(len(lines), i + WINDOW_LINES - 1)
-            best = max(best, (sum(sizes[start:end]), -start, end))
+            begin, end = start, min(len(lines), i + WINDOW_LINES - 1)
             start = None
-    begin, end = -best[1], best[2]
-    while end - begin > 1 and sizes[begin] < least / WINDOW_LINES and lines[begin][1] != lines[begin + 1][1]:
-        begin += 1
-    weights: dict[int, int] = {}
-    for size, (_, container) in zip(sizes[begin:end], lines[begin:end], strict=True):
-        weights[container] = weights.get(container, 0) + size
-    home = max(weights, key=lambda x: (weights[x], -x))
-    return " ".join(text for i, (text, container) in enumerate(lines)
-                    if container == home or begin <= i < end and sizes[i] >= least)
+            weights: dict[int, int] = {}
+            for size, (_, container) in zip(sizes[begin:end], lines[begin:end], strict=True):
+                weights[container] = weights.get(container, 0) + size
+            home = max(weights, key=lambda x: (weights[x], -abs(x)))
+            # The window reaches over short lines around the text; an article says itself where it ends.
+            short = least if home < 0 else least / WINDOW_LINES
+            while lines[begin][1] != home and sizes[begin] < short:
+                begin += 1
+            while lines[end - 1][1] != home and sizes[end - 1] < short:
+                end -= 1
+            runs.append((begin, end, home))
+    homes = {home for _, _, home in runs}
+    kept = {i for begin, end, _ in runs for i in range(begin, end)}
+    for (_, end, home), (begin, _, following) in zip(runs[:-1], runs[1:], strict=True):
+        if home >= 0 and following >= 0:
+            kept.update(range(end, begin))
+    return " ".join(text for i, (text, container) in enumerate(lines) if container in homes or i in kept)
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", keep: Sequence[str] = ()) -> DataFrame:

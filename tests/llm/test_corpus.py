@@ -258,3 +258,15 @@ def test_pipeline_keeps_one_row_of_each_text(spark, scratch):
         f"{scratch}/documents.parquet")
     got = Counter(r["doc_id"] for r in corpus_pipeline.run(spark, scratch).where("start = 0").collect())
     assert got == Counter([None, 7, 8, 9, 3, *range(20, 60)])
+
+
+def test_main_text_of_several_sections():
+    first, second, third = ("first " * 60).strip(), ("second " * 50).strip(), ("third " * 70).strip()
+    items = "".join(f"<li>Item {i}</li>" for i in range(6))
+    cells = "".join(f"<tr><td>Cell {i}</td><td>{i}</td></tr>" for i in range(5))
+    page = (f"<body><nav>Home</nav><div>Log in</div><section><h2>One</h2><p>{first}</p></section><ul>{items}</ul>"
+            f"<section><p>{second}</p></section><table>{cells}</table><div><p>{third}</p></div><footer>(c)</footer></body>")
+    want = ["One", first, *(f"Item {i}" for i in range(6)), second, *(x for i in range(5) for x in (f"Cell {i}", f"{i}")), third]
+    assert main_text(page) == " ".join(want)
+    posts = f"<article><p>{first}</p></article><div>More posts</div><div>Top</div><div>New</div><article><p>{second}</p></article>"
+    assert main_text(posts) == f"{first} {second}"
