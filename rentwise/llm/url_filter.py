@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from rentwise.workspace import save_table
 
 ALLOW, BLOCK = "allow", "block"
-#: Part of a host's score that its links pass on, and how many steps are followed.
+#: Part of a host's score that its links pass on.
 DAMPING = 0.85
-STEPS = 8
+#: Steps end once no new host is reached and at most this part of all seeds still moves.
+TOLERANCE = 1e-6
 #: A host is blocked if its distrust is more than this many times its trust.
 DISTRUST_RATIO = 1.0
 
@@ -49,13 +50,20 @@ def _spread(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     ``seeds`` has kind, host, score; ``edges`` has kind, source, target and the
     share of the source's score that goes along the edge.
     """
-    scores = seeds
-    for _ in range(STEPS):
-        passed = (scores.withColumnRenamed("host", "source").join(edges, ["kind", "source"])
-                  .select("kind", F.col("target").alias("host"), (DAMPING * F.col("score") * F.col("share")).alias("score")))
-        start = seeds.select("kind", "host", ((1 - DAMPING) * F.col("score")).alias("score"))
-        scores = save_table(passed.unionByName(start).groupBy("kind", "host").agg(F.sum("score").alias("score")), "scores")
-    return scores
+    # A step passes on what the one before it moved; the part that stays adds to the score.
+    scores = seeds.select("kind", "host", F.col("score").alias("moving"), ((1 - DAMPING) * F.col("score")).alias("score"))
+    reached, everything = seeds.agg(F.count("*"), F.coalesce(F.sum("score"), F.lit(0.0))).first()
+    while True:
+        passed = (scores.where("moving > 0").withColumnRenamed("host", "source").join(edges, ["kind", "source"])
+                  .select("kind", F.col("target").alias("host"), (DAMPING * F.col("moving") * F.col("share")).alias("moving")))
+        scores = save_table(
+            passed.withColumn("score", (1 - DAMPING) * F.col("moving"))
+            .unionByName(scores.select("kind", "host", F.lit(0.0).alias("moving"), "score"))
+            .groupBy("kind", "host").agg(F.sum("moving").alias("moving"), F.sum("score").alias("score")), "scores")
+        hosts, moving = scores.agg(F.count("*"), F.coalesce(F.sum("moving"), F.lit(0.0))).first()
+        if hosts == reached and moving <= TOLERANCE * everything:
+            return scores.select("kind", "host", "score")
+        reached = hosts
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], id_column: str = "page_id", url_column: str = "url",

@@ -270,3 +270,10 @@ def test_main_text_of_several_sections():
     assert main_text(page) == " ".join(want)
     posts = f"<article><p>{first}</p></article><div>More posts</div><div>Top</div><div>New</div><article><p>{second}</p></article>"
     assert main_text(posts) == f"{first} {second}"
+
+
+def test_distrust_follows_long_chains(spark):
+    rows = [(i, f"http://h{i}.net/", f'<a href="http://h{i + 1}.net/">x</a>') for i in range(11)] + [(11, "http://h11.net/", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    got = {r["page_id"]: r["verdict"] for r in judge_urls(pages, {"h11.net/": "block"}).collect()}
+    assert got == dict.fromkeys(range(12), "block")
