@@ -6,8 +6,10 @@ keeps an edge only if no kept neighbour is clearly nearer to its end, so edges
 point in diverse directions.  Queries search the graph of every shard with a
 beam, and the best of all shards are merged.
 
-Largest inner product becomes least distance by one more coordinate, which
-brings all vectors to the same length.  Equal vectors are one node.
+While a graph is built, largest inner product becomes least distance by one more
+coordinate, which brings the vectors to the same length.  The few longest keep
+their own length and are where searches start, so they don't swamp the others.
+Queries rank by the inner product itself.  Equal vectors are one node.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from rentwise.workspace import save_table
 #: Nodes of one graph, and queries that search it at once.
 SHARD_NODES = 16_384
 QUERY_BLOCK = 8_192
+#: The longest vectors of a graph, which set no length for the others.
+LONGEST = 48
 #: Edges kept for each node, and how far they may grow before they are pruned again.
 DEGREE = 24
 SLACK = 48
@@ -35,10 +39,13 @@ STEP = 4
 SIDE_BY_SIDE = 512
 
 
-def _search(points: np.ndarray, edges: np.ndarray, start: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
-    """The nearest nodes that a beam search finds for each query, nearest first; -1 where there are fewer."""
+def _search(points: np.ndarray, edges: np.ndarray, start: np.ndarray, queries: np.ndarray, beam: int,
+            norms: np.ndarray) -> np.ndarray:
+    """The nearest nodes that a beam search finds for each query, nearest first; -1 where there are fewer.
+
+    ``norms`` are the squared lengths of the points, or zeros to search by inner product.
+    """
     rows = np.arange(len(queries))[:, None]
-    norms = np.einsum("nd,nd->n", points, points)
     seen = np.zeros((len(queries), len(points) + 1), bool)
     seen[:, -1] = True
     seen[:, start] = True
@@ -96,6 +103,7 @@ def _prune(points: np.ndarray, nodes: np.ndarray, offered: np.ndarray) -> np.nda
 def build_graph(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Edges of every node (-1: none) and the nodes where searches start."""
     count = len(points)
+    norms = np.einsum("nd,nd->n", points, points)
     order = np.random.default_rng(5).permutation(count)
     edges = np.full((count, SLACK), -1)
     start = order[:min(count, 16)]
@@ -104,7 +112,7 @@ def build_graph(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     while done < count:
         new = order[done:done + min(max(done, 16), SIDE_BY_SIDE)]
         done += len(new)
-        edges[new] = _prune(points, new, _search(points, edges, start, points[new], BUILD_BEAM))
+        edges[new] = _prune(points, new, _search(points, edges, start, points[new], BUILD_BEAM, norms))
         # Every new edge is offered to its end as an edge back.
         source, target = np.repeat(new, SLACK), edges[new].reshape(-1)
         source, target = source[target >= 0], target[target >= 0]
@@ -127,35 +135,33 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
 
 
-def _build(reach: float):
-    def build(shard: pa.Table) -> pa.Table:
-        vectors = _matrix(shard["vector"])
-        rest = np.sqrt(np.maximum(0, reach - np.square(vectors).sum(axis=1)))
-        edges, start = build_graph(np.column_stack([vectors, rest]).astype(np.float32))
-        entry = np.isin(np.arange(len(vectors)), start)
-        links = pa.array(list(edges.astype(np.int32)), pa.list_(pa.int32()))
-        return pa.table({"shard": shard["shard"], "node": np.arange(len(vectors), dtype=np.int32), "ids": shard["ids"],
-                         "vector": shard["vector"], "edges": links, "entry": entry})
-
-    return build
+def _build(shard: pa.Table) -> pa.Table:
+    vectors = _matrix(shard["vector"])
+    lengths = np.square(vectors).sum(axis=1)
+    by_length = np.argsort(-lengths, kind="stable")
+    rest = np.sqrt(np.maximum(0, lengths[by_length[min(LONGEST, len(vectors) - 1)]] - lengths))
+    edges, start = build_graph(np.column_stack([vectors, rest]).astype(np.float32))
+    entry = np.isin(np.arange(len(vectors)), np.concatenate([start, by_length[:LONGEST]]))
+    links = pa.array(list(edges.astype(np.int32)), pa.list_(pa.int32()))
+    return pa.table({"shard": shard["shard"], "node": np.arange(len(vectors), dtype=np.int32), "ids": shard["ids"],
+                     "vector": shard["vector"], "edges": links, "entry": entry})
 
 
-def _answer(neighbours: int, reach: float):
+def _answer(neighbours: int):
     def answer(graph: pa.Table, asked: pa.Table) -> pa.Table:
         found: list[tuple[int, int, float]] = []
         if len(graph) and len(asked):
             place = np.argsort(graph["node"].to_numpy())
             graph = graph.take(pa.array(place))
             vectors, edges = _matrix(graph["vector"]), _matrix(graph["edges"])
-            rest = np.sqrt(np.maximum(0, reach - np.square(vectors).sum(axis=1)))
-            points = np.column_stack([vectors, rest]).astype(np.float32)
+            points = vectors.astype(np.float32)
             start, ids = np.flatnonzero(graph["entry"].to_numpy()), graph["ids"].to_pylist()
             queries, numbers = _matrix(asked["vector"]), asked["query_id"].to_pylist()
-            flat = np.column_stack([queries, np.zeros(len(queries))]).astype(np.float32)
+            flat, level = queries.astype(np.float32), np.zeros(len(points), np.float32)
             beam = max(SEARCH_BEAM, 2 * neighbours, len(start))
             for first in range(0, len(queries), SIDE_BY_SIDE):
                 part = slice(first, first + SIDE_BY_SIDE)
-                nodes = _search(points, edges, start, flat[part], beam)
+                nodes = _search(points, edges, start, flat[part], beam, level)
                 scores = np.einsum("qd,qnd->qn", queries[part], vectors[nodes])
                 for own, row, values in zip(numbers[part], nodes.tolist(), scores.tolist(), strict=True):
                     best = sorted((-score, x) for node, score in zip(row, values, strict=True) if node >= 0
@@ -175,7 +181,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = 20
     Returns query_id, rank (from 1, nearest first, ties to the smaller id),
     vec_id and score, the inner product in double precision.  A query has fewer
     rows only if there are fewer other vectors.  Vectors that are null, zero,
-    of another length than the first, or hold null or non-finite components
+    of another length than most, or hold null or non-finite components
     take no part, nor do rows without an id.
     """
 
@@ -184,28 +190,27 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = 20
         return (rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
                 .where(F.col("id").isNotNull() & sound & F.exists("vector", lambda x: x != 0)))
 
-    length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     # Of equal vectors only the first ids can be among the nearest.
     same = Window.partitionBy("vector").orderBy("id")
     nodes = save_table(usable(vectors).withColumn("place", F.row_number().over(same)).where(F.col("place") <= neighbours + 1)
                        .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")), "nodes")
-    size = nodes.agg(F.count("*"), F.max(length), F.max(F.size("vector"))).first()
-    shards = max(1, -(-size[0] // SHARD_NODES))
-    reach = size[1] or 0.0
-    nodes = nodes.where(F.size("vector") == (size[2] or 0))
+    sizes = nodes.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("nodes"), F.sum(F.size("ids")).alias("rows"))
+    size, count = (sizes.orderBy(F.desc("rows"), "size").select("size", "nodes").first() or (0, 0))
+    shards = max(1, -(-count // SHARD_NODES))
+    nodes = nodes.where(F.size("vector") == size)
     index = save_table(
         nodes.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards))).groupBy("shard")
-        .applyInArrow(_build(reach), "shard long, node int, ids array<long>, vector array<double>, edges array<int>, entry boolean"),
+        .applyInArrow(_build, "shard long, node int, ids array<long>, vector array<double>, edges array<int>, entry boolean"),
         "graphs")
 
-    asked = save_table(usable(queries).where(F.size("vector") == (size[2] or 0))
+    asked = save_table(usable(queries).where(F.size("vector") == size)
                        .select(F.col("id").alias("query_id"), "vector"), "queries")
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
     shard = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard")
     found = (index.select("*", block).groupBy("shard", "block").cogroup(
         asked.select("*", shard).withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
-        .groupBy("shard", "block")).applyInArrow(_answer(neighbours, reach), "query_id long, vec_id long, score double"))
+        .groupBy("shard", "block")).applyInArrow(_answer(neighbours), "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours)
             .select("query_id", "rank", "vec_id", "score"))

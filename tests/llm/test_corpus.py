@@ -277,3 +277,20 @@ def test_distrust_follows_long_chains(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
     got = {r["page_id"]: r["verdict"] for r in judge_urls(pages, {"h11.net/": "block"}).collect()}
     assert got == dict.fromkeys(range(12), "block")
+
+
+def test_stray_vectors_spoil_no_search(spark):
+    rng = np.random.default_rng(8)
+    points = rng.normal(size=(3000, 16))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    points[77] *= 10_000
+    rows = [(i, x.tolist()) for i, x in enumerate(points)] + [(5000, [1.0] * 17)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(2)
+    found = defaultdict(set)
+    for r in nearest_vectors(vectors, vectors.where("vec_id % 30 = 0"), 10).collect():
+        found[r["query_id"]].add(r["vec_id"])
+    assert set(found) == set(range(0, 3000, 30))
+    scores = points[::30] @ points.T
+    scores[np.arange(100), np.arange(0, 3000, 30)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :10]
+    assert np.mean([len(found[30 * i] & set(x.tolist())) / 10 for i, x in enumerate(best)]) >= 0.95
