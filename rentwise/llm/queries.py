@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentwise.llm.collocations import collocations
 from rentwise.llm.exact_duplicates import exact_duplicates
 from rentwise.llm.language import identify_languages, learn_languages
 from rentwise.llm.main_text import extract_main_text
@@ -99,3 +100,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of identical documents; of each the one with the largest id stays."""
     return exact_duplicates(_table(spark, folder, "documents"), keep="largest")
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words hold together best."""
+    return collocations(_table(spark, folder, "documents"))

@@ -54,17 +54,19 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word in order, and the first word's position for each row."""
-    data, offsets = utf8(texts)
-    n = len(data)
-    inside = _WORD_BYTE[data]
+def word_bounds(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of bytes marked ``inside`` begins and ends; no run crosses the start of a row."""
+    n = len(inside)
     before, after = np.zeros(n, bool), np.zeros(n, bool)
     before[1:], after[:-1] = inside[:-1], inside[1:]
     before[offsets[:-1][offsets[:-1] < n]] = False
     after[offsets[1:][offsets[1:] > 0] - 1] = False
-    starts = np.flatnonzero(inside & ~before)
-    ends = np.flatnonzero(inside & ~after) + 1
+    return np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, the same for A-Z and a-z."""
+    n = len(data)
     # Sums of code * base^position; dividing by base^start makes them independent of the position.
     powers = np.full(n + 1, _BASE, np.uint64)
     powers[0] = 1
@@ -73,7 +75,14 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     np.cumsum(_CODE[data] * powers[:n], out=sums[1:])
     powers[1:] = pow(_BASE, -1, 2**64)
     np.multiply.accumulate(powers, out=powers)
-    return mix((sums[ends] - sums[starts]) * powers[starts]), np.searchsorted(starts, offsets)
+    return mix((sums[ends] - sums[starts]) * powers[starts])
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word in order, and the first word's position for each row."""
+    data, offsets = utf8(texts)
+    starts, ends = word_bounds(_WORD_BYTE[data], offsets)
+    return span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
