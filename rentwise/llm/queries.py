@@ -21,6 +21,7 @@ from rentwise.llm.subwords import encode_subwords
 from rentwise.llm.token_counts import token_counts
 from rentwise.llm.url_filter import judge_urls
 from rentwise.llm.vector_graph import nearest_vectors
+from rentwise.llm.vector_join import linked_vectors
 from rentwise.llm.web_archives import read_archives, write_archives
 from rentwise.workspace import new_folder
 
@@ -105,3 +106,8 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 phrases of each language whose words hold together best."""
     return collocations(_table(spark, folder, "documents"))
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every vector, by a cosine of 0.95 or more."""
+    return linked_vectors(_table(spark, folder, "embeddings"))
