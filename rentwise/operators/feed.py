@@ -12,8 +12,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rentwise.sources.tables import RENTAL_COLUMNS
+from rentwise.sources.tables import RENTAL_COLUMNS, RENTAL_SCHEMA
+from rentwise.workspace import delete_folders
 
 
 def latest_versions(rental: DataFrame, key: str = "rental_id", version: str = "last_update") -> DataFrame:
@@ -89,15 +91,54 @@ def latest_by_key(rows: DataFrame, keys: list[str], version: str) -> DataFrame:
                            for c in rows.columns])
 
 
-def _complete_batches(spark: SparkSession, target: str) -> list[str]:
-    """Folders of the batches below ``target`` that were written to their end."""
+#: Folders of one level that are merged into one of the next.
+LEVEL_FOLDERS = 8
+#: Holds an empty file for each folder whose rows a compacted one has taken over.
+_REPLACED = "_replaced"
+#: Replaced folders that this process wrote, deleted when their table is compacted again.
+_written: set[str] = set()
+_replaced: dict[str, list[str]] = {}
+
+
+def _batches(spark: SparkSession, target: str) -> list[str]:
+    """Folders below ``target`` that were written to their end and that no other folder replaces."""
     path = spark._jvm.org.apache.hadoop.fs.Path
-    root = path(target)
-    store = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not store.exists(root):
-        return []
-    found = [x.getPath().toString() for x in store.listStatus(root)]
-    return sorted(x for x in found if store.exists(path(f"{x}/_SUCCESS")))
+    store = path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    listed = lambda folder: store.listStatus(path(folder)) if store.exists(path(folder)) else []
+    replaced = {x.getPath().getName() for x in listed(f"{target}/{_REPLACED}")}
+    found = [x.getPath() for x in listed(target)]
+    return sorted(x.toString() for x in found if x.getName() not in replaced and store.exists(path(x, "_SUCCESS")))
+
+
+def _write_batch(rows: DataFrame, target: str, level: int) -> None:
+    name = f"{target.rstrip('/')}/level-{level}-{uuid.uuid4().hex}"
+    rows.write.parquet(name)
+    _written.add(name)
+
+
+def _compact_full_level(spark: SparkSession, target: str) -> None:
+    """Merge the folders of the first level that has enough of them into one of the next level.
+
+    Until the old folders are marked as replaced, readers see their rows twice,
+    which changes nothing, so a stop at any point does no harm.
+    """
+    levels: dict[int, list[str]] = {}
+    for name in _batches(spark, target):
+        levels.setdefault(int(name.rsplit("/", 1)[1].split("-")[1]), []).append(name)
+    for level, names in sorted(levels.items()):
+        if len(names) >= LEVEL_FOLDERS:
+            rows = latest_by_key(spark.read.parquet(*names), ["_key"], "_version")
+            _write_batch(rows, target, level + 1)
+            short = [x.rsplit("/", 1)[1] for x in names]
+            path = spark._jvm.org.apache.hadoop.fs.Path
+            store = path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+            for name in short:
+                store.createNewFile(path(f"{target}/{_REPLACED}/{name}"))
+            # What an earlier compaction replaced has no readers left.
+            delete_folders(spark, _replaced.pop(target, []))
+            _replaced[target] = [x for x in (f"{target.rstrip('/')}/{name}" for name in short) if x in _written]
+            _written.difference_update(_replaced[target])
+            return
 
 
 def merge_by_key(spark: SparkSession, rows: DataFrame, target: str, keys: list[str],
@@ -105,41 +146,34 @@ def merge_by_key(spark: SparkSession, rows: DataFrame, target: str, keys: list[s
     """Merge ``rows`` into the table at ``target``: per ``keys`` the row with the greatest
     ``version`` wins, whether it was stored or arrives now.
 
-    A merge adds one folder with the batch's own rows and leaves all existing
-    files alone, so it costs what the batch costs.  :func:`read_merged` takes the
-    latest row per key.  A merge that stops half way leaves a folder that
+    A merge adds one folder with the batch's own rows.  Every few merges, folders
+    of like size are compacted into a larger one, so each row is rewritten only a
+    few times and readers never meet many folders.  :func:`read_merged` takes
+    the latest row per key.  A merge that stops half way leaves a folder that
     readers skip; running it again completes it.  Keeping the greatest version
     is commutative and idempotent: batch order, batch boundaries and merging a
     batch twice give the same table.
     """
     latest = latest_by_key(rows, keys, version)
-    (latest.withColumns({"_key": F.struct(*keys), "_version": F.col(version)})
-     .write.parquet(f"{target.rstrip('/')}/batch-{uuid.uuid4().hex}"))
+    _write_batch(latest.withColumns({"_key": F.struct(*keys), "_version": F.col(version)}), target, 0)
+    _compact_full_level(spark, target)
 
 
-def read_merged(spark: SparkSession, target: str, columns: list[str] | None = None,
-                only: DataFrame | None = None) -> DataFrame:
-    """A table written by :func:`merge_by_key`: the latest row of every key.
+def read_merged(spark: SparkSession, target: str, schema: StructType | str, only: DataFrame | None = None) -> DataFrame:
+    """The columns ``schema`` of a table written by :func:`merge_by_key`: the latest row of every key.
 
-    ``only`` restricts the read to rows that match it in its columns, which
-    must be part of the key.
+    Before the first merge the table is empty.  ``only`` restricts the read to
+    rows that match it in its columns, which must be part of the key.  Use the
+    result before the table is compacted twice more, as old files go then.
     """
-    table = spark.read.parquet(*_complete_batches(spark, target))
+    empty = spark.createDataFrame([], schema)
+    names = _batches(spark, target)
+    if not names:
+        return empty
+    table = spark.read.parquet(*names)
     if only is not None:
         table = table.join(only, only.columns, "left_semi")
-    table = latest_by_key(table, ["_key"], "_version").drop("_key", "_version")
-    return table.select(*columns) if columns else table
-
-
-def compact_merged(spark: SparkSession, target: str, compacted: str) -> None:
-    """Write the table at ``target`` as one batch of a new table at ``compacted``.
-
-    Merging and reading can go on there.  The old table is left as it is, for
-    the caller to remove once nothing reads it.
-    """
-    table = spark.read.parquet(*_complete_batches(spark, target))
-    latest_by_key(table, ["_key"], "_version").write.parquet(
-        f"{compacted.rstrip('/')}/batch-{uuid.uuid4().hex}")
+    return latest_by_key(table, ["_key"], "_version").select(*empty.columns)
 
 
 def merge_rental_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
@@ -153,4 +187,4 @@ def merge_rental_batch(spark: SparkSession, batch: DataFrame, target: str) -> No
 
 def read_current_rentals(spark: SparkSession, target: str) -> DataFrame:
     """The current-version rental table, in the rental column order."""
-    return read_merged(spark, target, RENTAL_COLUMNS)
+    return read_merged(spark, target, RENTAL_SCHEMA)

@@ -67,8 +67,9 @@ def recommend_unseen(favourites: DataFrame, items: DataFrame, excluded: DataFram
     already knows one (for example the number of the category's films the
     customer has rented).  Any upper bound gives the exact answer; without it
     the count is computed by joining the exclusions with the group's items.
+    ``items`` may come with their positions, as :func:`rank_items` returns them.
     """
-    ranked = rank_items(items, group, score, title)
+    ranked = items if "_pos" in items.columns else rank_items(items, group, score, title)
 
     if skip_bound is None:
         # How many of each group's items every customer has excluded.

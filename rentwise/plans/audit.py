@@ -91,7 +91,7 @@ def actor_exclusion_path_diff(plan: CampaignPlan) -> DataFrame:
 
 def category_name_collisions(t: RentalTables) -> DataFrame:
     """Category names that merge after trimming white space and lower-casing."""
-    norm = F.lower(F.regexp_replace("name", r"^\s+|\s+$", ""))
+    norm = F.lower(F.regexp_replace("name", r"(?U)^\s+|\s+$", ""))
     normed = t.category.select("category_id", "name", norm.alias("normalized_name"))
     grouped = normed.groupBy("normalized_name").agg(
         F.count(F.lit(1)).alias("_rows"),

@@ -25,7 +25,7 @@ customer has seen or was offered by category) and in the final join on
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,14 +34,14 @@ from rentwise.functions.numeric import fraction_ahead, top_percent, whole_percen
 from rentwise.operators import enrich, metrics, present, recommend
 from rentwise.operators.ranking import asc, desc, peer_standing, top_k
 from rentwise.sources.tables import RentalTables, load_tables
-from rentwise.workspace import release, save_table
+from rentwise.workspace import own_stages, save_table, side_by_side
 
 # Stages that several branches read: the rental reductions and the catalogue joins.
 CATEGORY_STAGES = ("customer_film_counts", "film_category_names")
 CAST_STAGES = ("customer_film_counts", "film_distinct_rentals", "film_cast")
 SHARED_STAGES = (*CATEGORY_STAGES, "film_distinct_rentals", "film_cast")
-# Later stages that several branches read, built from the saved ones.
-PICK_STAGES = ("ranked_categories", "category_recommendations")
+# What the actor picks alone read more than once.
+ACTOR_PICK_STAGES = ("customer_film_counts", "film_category_names", "film_cast")
 
 CAMPAIGN_COLUMNS = [
     "customer_id", "cat_1", "cat_1_reco_1", "cat_1_reco_2", "cat_1_reco_3",
@@ -231,6 +231,11 @@ class CampaignPlan:
             "film_id", "title", "category_name",
             (F.col("rental_rows") * F.col("_all_links")).cast("long").alias("rental_count"))
 
+    @cached_property
+    def category_film_ranks(self) -> DataFrame:
+        """Film popularity with each film's position in its category."""
+        return recommend.rank_items(self.film_popularity, "category_name")
+
     @cached_property
     def seen_films(self) -> DataFrame:
         """Films each customer rented that have a category (distinct pairs)."""
@@ -245,7 +250,7 @@ class CampaignPlan:
         favourites = self.favourite_categories.select(
             "customer_id", "category_name", "category_rank", "_films")
         picks = recommend.recommend_unseen(
-            favourites, self.film_popularity, self.seen_films, group="category_name",
+            favourites, self.category_film_ranks, self.seen_films, group="category_name",
             rank_within=["customer_id", "category_rank"], k=self.picks, skip_bound="_films")
         return picks.select("customer_id", "category_name", "category_rank", "film_id",
                             "title", "rental_count", "reco_rank")
@@ -296,6 +301,12 @@ class CampaignPlan:
                 .select("film_id", "actor_id", "title", "rental_count",
                         (F.col("_links") * F.col("rental_rows")).cast("long").alias("joined_rows")))
 
+    @cached_property
+    def actor_film_ranks(self) -> DataFrame:
+        """Rented films of each actor with their position among them."""
+        return recommend.rank_items(
+            self.actor_film_links.select("actor_id", "film_id", "title", "rental_count"), "actor_id")
+
     @cached_property
     def actor_film_popularity(self) -> DataFrame:
         """Film popularity on every rental-cast row; repeats kept."""
@@ -308,10 +319,13 @@ class CampaignPlan:
         """Film and actor of every joined rental and cast link."""
         return self.rented_films.select("film_id").join(self.film_cast.select("film_id", "actor_id"), "film_id")
 
+    @cached_property
+    def _seen_or_picked(self) -> DataFrame:
+        return self.seen_films.unionByName(self.category_recommendations.select("customer_id", "film_id"))
+
     @cached_property
     def actor_exclusions(self) -> DataFrame:
-        recos = self.category_recommendations.select("customer_id", "film_id")
-        return self.seen_films.unionByName(recos).distinct()
+        return self._seen_or_picked.distinct()
 
     @cached_property
     def exclusions_from_actor_path(self) -> DataFrame:
@@ -334,9 +348,8 @@ class CampaignPlan:
             .withColumn("_bound", F.col("_films") + F.coalesce(F.col("_picks"), F.lit(0)))
             .drop("_films", "_picks")
         )
-        items = self.actor_film_links.select("actor_id", "film_id", "title", "rental_count")
         picks = recommend.recommend_unseen(
-            favourites, items, self.actor_exclusions, group="actor_id",
+            favourites, self.actor_film_ranks, self._seen_or_picked, group="actor_id",
             rank_within=["customer_id"], k=self.picks, skip_bound="_bound")
         return picks.select("customer_id", "first_name", "last_name",
                             F.col("actor_rental_count").alias("rental_count"),
@@ -424,21 +437,30 @@ class CampaignPlan:
         names what to save; a query of the category path alone needs only
         :data:`CATEGORY_STAGES`.
         """
-        saved = {name: save_table(getattr(self, name), name) for name in stages}
+        # The plan itself is declared here; only the saving runs in threads.
+        frames = [getattr(self, name) for name in stages]
+        saved = side_by_side(*(partial(save_table, df, name) for name, df in zip(stages, frames, strict=True)))
+        return self.given(dict(zip(stages, saved, strict=True)))
+
+    def given(self, stages: dict[str, DataFrame]) -> "CampaignPlan":
+        """The same plan with some stages supplied."""
         return CampaignPlan(self.t, picks=self.picks, top_categories_kept=self.kept,
                             weighted_percentile=self.weighted, wording=self.wording,
-                            base=self.base | saved)
+                            base=self.base | stages)
 
-    def with_saved_picks(self) -> "CampaignPlan":
-        """The same plan over saved reductions, category ranks and category picks.
+    def with_saved_picks(self, stages: Sequence[str] = SHARED_STAGES) -> "CampaignPlan":
+        """The same plan over saved reductions, film positions and category picks.
 
         The picks feed their own columns, the actor path's exclusions and its
-        bound, so without this they are worked out three times.
+        bound, so without this they are worked out three times.  Both kinds of
+        film positions are found side by side, as neither needs the other.
         """
-        plan = self.with_saved_reductions()
-        for name in PICK_STAGES:
-            plan = plan.with_saved_reductions([name])
-        return plan
+        plan = self.with_saved_reductions(stages)
+        films, actors, ranked = side_by_side(lambda: plan.category_film_ranks, lambda: plan.actor_film_ranks,
+                                             lambda: save_table(plan.ranked_categories, "ranked-categories"))
+        return plan.given({"category_film_ranks": films, "actor_film_ranks": actors,
+                           "ranked_categories": ranked}).with_saved_reductions(
+            ["category_recommendations"])
 
 
 def plan_for(spark: SparkSession, root: str, **options) -> CampaignPlan:
@@ -452,7 +474,7 @@ def write_campaign(spark: SparkSession, input_root: str, output_path: str) -> Da
     The table is replaced as a whole, so a rerun after a stop writes the same
     table again.
     """
-    table = plan_for(spark, input_root).with_saved_picks().campaign_dataset
-    table.write.mode("overwrite").parquet(output_path)
-    release(spark)
+    with own_stages(spark):
+        table = plan_for(spark, input_root).with_saved_picks().campaign_dataset
+        table.write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)

@@ -17,7 +17,7 @@ from rentwise.functions.numeric import ceil_percent, whole_percent_half_up
 from rentwise.operators import enrich, metrics
 from rentwise.operators.ranking import asc, desc, peer_fraction, percent_rank_desc, top_k
 from rentwise.sources.tables import RentalTables, load_tables
-from rentwise.workspace import save_table
+from rentwise.workspace import own_stages, save_table
 
 
 class ExplorationPlan:
@@ -126,8 +126,9 @@ def plan_for(spark: SparkSession, root: str) -> ExplorationPlan:
 def write_top_categories_profile(spark: SparkSession, input_root: str, output_path: str) -> DataFrame:
     """Read the five category tables, build each customer's two leading categories
     with their metrics, and write them to ``output_path`` (replacing it)."""
-    table = plan_for(spark, input_root).with_saved_counts().top_categories_row_number
-    table.write.mode("overwrite").parquet(output_path)
+    with own_stages(spark):
+        table = plan_for(spark, input_root).with_saved_counts().top_categories_row_number
+        table.write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
 
 

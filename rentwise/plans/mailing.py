@@ -14,7 +14,7 @@ from rentwise.operators import feed, recommend
 from rentwise.operators.ranking import asc, desc, top_k
 from rentwise.plans.campaign import CAMPAIGN_COLUMNS, CATEGORY_STAGES, CampaignPlan, plan_for
 from rentwise.sources.tables import RentalTables
-from rentwise.workspace import release, save_table
+from rentwise.workspace import own_stages, save_table
 
 #: Days between two mailings, and days over which picks are given time to be rented.
 MAILING_DAYS = 30
@@ -91,10 +91,10 @@ def campaign_send_check(t: RentalTables) -> DataFrame:
 
 def write_sendable_campaign(spark: SparkSession, input_root: str, output_path: str) -> DataFrame:
     """Write the campaign rows of all customers without a problem to ``output_path`` (replacing it)."""
-    plan = _with_saved_campaign(plan_for(spark, input_root))
-    sendable = plan.campaign_dataset.join(send_problems(plan), "customer_id", "left_anti")
-    sendable.select(*CAMPAIGN_COLUMNS).write.mode("overwrite").parquet(output_path)
-    release(spark)
+    with own_stages(spark):
+        plan = _with_saved_campaign(plan_for(spark, input_root))
+        sendable = plan.campaign_dataset.join(send_problems(plan), "customer_id", "left_anti")
+        sendable.select(*CAMPAIGN_COLUMNS).write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentwise.plans import audit, feed, mailing, trends
-from rentwise.plans.campaign import CAST_STAGES, CATEGORY_STAGES, SHARED_STAGES, CampaignPlan
+from rentwise.plans.campaign import ACTOR_PICK_STAGES, CAST_STAGES, CATEGORY_STAGES, SHARED_STAGES, CampaignPlan
 from rentwise.plans.exploration import ExplorationPlan
 from rentwise.sources.tables import load_tables
 
@@ -173,7 +173,7 @@ def category_recommendations_wide(spark: SparkSession, root: str) -> DataFrame:
 
 
 def actor_recommendations_wide(spark: SparkSession, root: str) -> DataFrame:
-    return _campaign(spark, root).with_saved_picks().actor_recommendations_wide
+    return _campaign(spark, root).with_saved_picks(ACTOR_PICK_STAGES).actor_recommendations_wide
 
 
 def campaign_dataset(spark: SparkSession, root: str) -> DataFrame:
@@ -183,7 +183,8 @@ def campaign_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 def campaign_dropped_customers(spark: SparkSession, root: str) -> DataFrame:
     """Renters missing from the campaign table, with the missing pieces flagged."""
-    return _campaign(spark, root).with_saved_picks().campaign_dropped_customers
+    return _campaign(spark, root).with_saved_picks().with_saved_reductions(
+        ["actor_recommendations_distinct"]).campaign_dropped_customers
 
 
 # ---- exploratory profile ---------------------------------------------------

@@ -25,7 +25,7 @@ from rentwise.operators.feed import merge_by_key, read_merged
 from rentwise.operators.ranking import asc, desc
 from rentwise.plans.campaign import CAMPAIGN_COLUMNS, CampaignPlan
 from rentwise.sources.tables import RENTAL_SCHEMA, RentalTables
-from rentwise.workspace import save_table
+from rentwise.workspace import own_stages, save_table
 
 BATCH = "_batch"
 
@@ -54,9 +54,21 @@ def _merger(spark: SparkSession, target: str, keys: list[str]) -> Callable[[Data
     return merge
 
 
-def read_table(spark: SparkSession, target: str) -> DataFrame:
-    """An output table of these jobs, without its batch column."""
-    return read_merged(spark, target).drop(BATCH)
+#: Columns of the output tables.
+CATEGORY_COUNTS = "customer_id long, category_name string, rental_count long, latest_rental_date timestamp_ntz"
+FILM_COUNTS = "customer_id long, film_id long, rental_count long, latest_rental_date timestamp_ntz"
+FILM_RENTALS = "film_id long, rental_count long"
+TOP_CATEGORIES = "customer_id long, category_name string, rental_count long, category_rank long"
+
+
+def read_category_counts(spark: SparkSession, output: str) -> DataFrame:
+    """What :func:`start_category_counts` has counted so far."""
+    return read_merged(spark, output, CATEGORY_COUNTS)
+
+
+def read_film_popularity(spark: SparkSession, output: str) -> DataFrame:
+    """What :func:`start_film_popularity` has counted so far."""
+    return read_merged(spark, output, FILM_RENTALS)
 
 
 # ---- running aggregates ------------------------------------------------------
@@ -122,24 +134,25 @@ def start_top_categories(spark: SparkSession, rentals: DataFrame, catalogue: Ren
     counts_path, top_path = f"{output}/counts", f"{output}/top"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = save_table(batch.withColumn(BATCH, F.lit(batch_id).cast("long")), "changed-counts")
-        merge_by_key(spark, changed, counts_path, ["customer_id", "category_name"], BATCH)
-        counts = read_merged(spark, counts_path, only=changed.select("customer_id").distinct())
-        order = Window.partitionBy("customer_id").orderBy(
-            desc("rental_count"), desc("latest_rental_date"), asc("category_name"))
-        top = (counts.withColumn("category_rank", F.dense_rank().over(order).cast("long"))
-               .filter(F.col("category_rank") <= keep)
-               .select("customer_id", "category_name", "rental_count", "category_rank",
-                       F.lit(batch_id).cast("long").alias(BATCH)))
-        merge_by_key(spark, top, top_path, ["customer_id", "category_rank"], BATCH)
+        with own_stages(spark):
+            changed = save_table(batch.withColumn(BATCH, F.lit(batch_id).cast("long")), "changed-counts")
+            merge_by_key(spark, changed, counts_path, ["customer_id", "category_name"], BATCH)
+            counts = read_merged(spark, counts_path, CATEGORY_COUNTS, only=changed.select("customer_id").distinct())
+            order = Window.partitionBy("customer_id").orderBy(
+                desc("rental_count"), desc("latest_rental_date"), asc("category_name"))
+            top = (counts.withColumn("category_rank", F.dense_rank().over(order).cast("long"))
+                   .filter(F.col("category_rank") <= keep)
+                   .select("customer_id", "category_name", "rental_count", "category_rank",
+                           F.lit(batch_id).cast("long").alias(BATCH)))
+            merge_by_key(spark, top, top_path, ["customer_id", "category_rank"], BATCH)
 
     return _start(category_count_updates(rentals, catalogue), checkpoint, handle, available_now,
                   "top_categories")
 
 
 def read_top_categories(spark: SparkSession, output: str) -> DataFrame:
-    return read_table(spark, f"{output}/top").select(
-        "customer_id", "category_name", "rental_count", "category_rank")
+    """Each customer's favourite categories so far."""
+    return read_merged(spark, f"{output}/top", TOP_CATEGORIES)
 
 
 class CampaignRefresh:
@@ -184,15 +197,14 @@ class CampaignRefresh:
     def campaign(self) -> DataFrame:
         """The campaign table over the aggregates processed so far."""
         base = {
-            "customer_film_counts": read_table(self.spark, self._cfc).select(
-                "customer_id", "film_id", "rental_count", "latest_rental_date"),
-            "film_distinct_rentals": read_table(self.spark, self._fdr).select(
-                "film_id", "rental_count"),
+            "customer_film_counts": read_merged(self.spark, self._cfc, FILM_COUNTS),
+            "film_distinct_rentals": read_merged(self.spark, self._fdr, FILM_RENTALS),
         }
         return CampaignPlan(self.catalogue, base=base).campaign_dataset
 
     def publish(self) -> None:
-        self.campaign().select(*CAMPAIGN_COLUMNS).write.mode("overwrite").parquet(self.output)
+        with own_stages(self.spark):
+            self.campaign().select(*CAMPAIGN_COLUMNS).write.mode("overwrite").parquet(self.output)
 
     def refresh(self) -> DataFrame:
         """Process every file landed so far, publish, and return the published table."""

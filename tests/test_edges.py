@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 from builders import build_tables, day
 from pyspark.sql import functions as F
+from sample_data import data_dir
 
 from rentwise.functions.numeric import whole_percent_half_up
 from rentwise.functions.text import title_case
 from rentwise.operators.recommend import recommend_unseen
-from rentwise.plans import audit
-from rentwise.plans.campaign import CampaignPlan
-from rentwise.plans.exploration import ExplorationPlan
+from rentwise.plans import audit, queries
+from rentwise.plans.campaign import CampaignPlan, write_campaign
+from rentwise.plans.exploration import ExplorationPlan, write_top_categories_profile
 
 
 def _one_category(spark, rentals, copies=((10, 1),), films=((1, "ONE"),)):
@@ -177,3 +179,13 @@ def test_rental_inventory_audit_by_hand(spark):
     empty = build_tables(spark, categories=[], films=[], film_categories=[], actors=[],
                          film_actors=[], copies=[], rentals=[])
     assert sorted(r["value"] for r in audit.rental_inventory_audit(empty).collect()) == [0] * 9
+
+
+def test_writers_delete_only_their_own_stages(spark, scratch):
+    folder = data_dir("sf0.001")
+    other = queries.top_category_percentile(spark, folder)
+    kept = set(os.listdir(spark.sparkContext.getCheckpointDir().removeprefix("file:")))
+    write_campaign(spark, folder, f"{scratch}/campaign")
+    write_top_categories_profile(spark, folder, f"{scratch}/profile")
+    assert other.count() > 0
+    assert set(os.listdir(spark.sparkContext.getCheckpointDir().removeprefix("file:"))) == kept

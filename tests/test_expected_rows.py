@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import pytest
 from sample_data import data_dir
@@ -153,3 +155,138 @@ def test_writers_replace_their_output(spark, folder, scratch, name):
     first = rows(job(spark, folder, *paths))
     assert first and rows(job(spark, folder, *paths)) == first
     assert rows(spark.read.parquet(paths[0])) == first
+
+
+# ---- exploratory profile: every rental counts, without a category too --------
+
+@pytest.fixture(scope="module")
+def profile(world) -> dict:
+    """The profile's figures for each customer and category."""
+    n, latest = Counter(), {}
+    for r in world["rental"]:
+        film = world["film_of"].get(r["inventory_id"])
+        for name in (world["categories"][film] if film in world["title"] else None) or [None]:
+            key = r["customer_id"], name
+            n[key] += 1
+            latest[key] = max(filter(None, (latest.get(key), r["rental_date"])), default=None)
+    by_customer, by_name = defaultdict(list), defaultdict(list)
+    for (customer, name), count in n.items():
+        by_customer[customer].append(count)
+        by_name[name].append(count)
+
+    def ahead(count, group):
+        return sum(x > count for x in group) / (len(group) - 1) if len(group) > 1 else 0.0
+
+    return {(customer, name): {
+        "count": count, "latest": latest[customer, name], "total": sum(by_customer[customer]),
+        "average": sum(by_name[name]) / len(by_name[name]), "in_customer": ahead(count, by_customer[customer]),
+        "in_category": math.ceil(100 * ahead(count, by_name[name])),
+        "share": (200 * count + sum(by_customer[customer])) // (2 * sum(by_customer[customer])),
+    } for (customer, name), count in n.items()}
+
+
+def test_averages_with_unknown_category(spark, folder, profile):
+    want = {name: x["average"] for (_, name), x in profile.items()}
+    got = {r["category_name"]: r["avg_rental_count"] for r in q.category_average_raw(spark, folder).collect()}
+    assert got == pytest.approx(want, rel=1e-12)
+    floors = Counter((name, math.floor(x)) for name, x in want.items())
+    assert rows(q.category_average_floor_left(spark, folder)) == floors
+    assert rows(q.category_average_rewrite(spark, folder)) == floors
+
+
+def test_standing_within_customer_and_category(spark, folder, profile):
+    got = {r[:2]: r for r in map(tuple, q.percent_rank_within_customer(spark, folder).collect())}
+    assert got == {k: (*k, x["count"], pytest.approx(x["in_customer"], abs=1e-12)) for k, x in profile.items()}
+    assert rows(q.percentile_within_customer(spark, folder)) == Counter(
+        (*k, math.ceil(100 * x["in_customer"])) for k, x in profile.items())
+    assert rows(q.percentile_within_category(spark, folder)) == Counter((*k, x["in_category"]) for k, x in profile.items())
+
+
+def test_category_profile(spark, folder, profile):
+    named = {k: x | {"floor": math.floor(x["average"])} for k, x in profile.items() if k[1] is not None}
+    assert rows(q.category_profile(spark, folder)) == Counter(
+        (*k, x["count"], x["total"], x["floor"], x["in_category"]) for k, x in named.items())
+    assert rows(q.category_profile_metrics(spark, folder)) == Counter(
+        (*k, x["count"], x["latest"], x["total"], x["floor"], x["in_category"], x["count"] - x["floor"], x["share"])
+        for k, x in named.items())
+    want = Counter()
+    for customer in {k[0] for k in named}:
+        # A missing date counts as the latest.
+        own = sorted((-x["count"], -(x["latest"] or datetime.max).timestamp(), k[1].encode(), k)
+                     for k, x in named.items() if k[0] == customer)
+        for place, (*_, k) in enumerate(own[:2], 1):
+            x = named[k]
+            want[(*k, x["count"], x["count"] - x["floor"], x["in_category"], x["share"], place)] += 1
+    assert rows(q.top_categories_row_number(spark, folder)) == want
+
+
+# ---- audits ----------------------------------------------------------------
+
+def test_rental_inventory_joins(spark, folder, world):
+    want = Counter((r["customer_id"], r["inventory_id"], world["film_of"].get(r["inventory_id"])) for r in world["rental"])
+    assert rows(q.rental_inventory_left(spark, folder)) == want
+    assert rows(q.rental_inventory_inner(spark, folder)) == Counter({k: n for k, n in want.items() if k[2] is not None})
+
+
+def test_fan_out_through_the_cast(spark, folder, world):
+    joined, distinct = Counter(), defaultdict(set)
+    for r, f in world["rented"]:
+        if world["cast"][f]:
+            joined[f] += len(world["cast"][f])
+            distinct[f].add(r["rental_id"])
+    assert rows(q.fanout_inflated_counts(spark, folder)) == Counter(
+        {(f, actor, n): 1 for f, n in joined.items() for actor in world["cast"][f]})
+    assert rows(q.film_count_inflation(spark, folder)) == Counter(
+        (f, n, len(distinct[f]), n / len(distinct[f])) for f, n in joined.items())
+
+
+def test_exclusions_by_cast_and_by_category(spark, folder, world):
+    picks = {(r["customer_id"], r["film_id"]) for r in q.category_recommendations(spark, folder).collect()}
+    by_cast = picks | {(r["customer_id"], f) for r, f in world["rented"] if world["cast"][f]}
+    by_category = picks | {(r["customer_id"], f) for r, f in world["rented"] if world["categories"][f]}
+    assert rows(q.exclusions_from_actor_path(spark, folder)) == Counter(by_cast)
+    assert rows(q.actor_exclusions(spark, folder)) == Counter(by_category)
+    assert rows(q.actor_exclusion_path_diff(spark, folder)) == Counter(
+        [(*x, "category_path_only") for x in by_category - by_cast] + [(*x, "actor_path_only") for x in by_cast - by_category])
+
+
+def test_unweighted_percentile(spark, folder, world):
+    by_name, found = defaultdict(list), counts(world)
+    for (_, name), n in found.items():
+        by_name[name].append(n)
+    want = Counter()
+    for r in q.top_categories(spark, folder).where("category_rank = 1").collect():
+        group, n = by_name[r["category_name"]], r["rental_count"]
+        assert n == found[r["customer_id"], r["category_name"]]
+        ahead = sum(x > n for x in group) / (len(group) - 1) if len(group) > 1 else 0.0
+        want[r["customer_id"], r["category_name"], n, round(100 * ahead) or 1] += 1
+    assert rows(q.category_percentile_unweighted(spark, folder)) == want
+
+
+def test_category_name_collisions(spark, folder, world):
+    groups = defaultdict(list)
+    for c in world["category"]:
+        groups[c["name"].strip().lower()].append(c)
+    assert rows(q.category_name_collisions(spark, folder)) == Counter(
+        (name, len({c["category_id"] for c in x}), len({c["name"] for c in x})) for name, x in groups.items() if len(x) > 1)
+
+
+def test_film_link_coverage(spark, folder, world):
+    films = set(world["title"])
+    links = defaultdict(set)
+    for x in world["film_category"]:
+        links[x["film_id"]].add(x["category_id"])
+    named = {i["film_id"] for i in world["inventory"]}
+    cast = {x["film_id"] for x in world["film_actor"]}
+    want = (len(world["film"]), len(films - named), len(films - set(links)), sum(len(links[f]) > 1 for f in films),
+            len(films - cast), sum(i["film_id"] not in films for i in world["inventory"]))
+    assert rows(q.film_link_coverage(spark, folder)) == Counter([want])
+
+
+def test_duplicate_report(spark, folder, world):
+    versions = defaultdict(set)
+    for r in world["rental"]:
+        versions[r["rental_id"]].add(tuple(r))
+    distinct, total = sum(map(len, versions.values())), len(world["rental"])
+    want = total, distinct, len(versions), total - distinct, sum(len(x) > 1 for x in versions.values())
+    assert rows(q.rental_duplicate_report(spark, folder)) == Counter([want])

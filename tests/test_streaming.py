@@ -52,7 +52,7 @@ def test_category_counts_match_batch(spark, scratch):
     output, batch_tables = _run(spark, tables, scratch, lambda r, o, c: jobs.start_category_counts(
         spark, r, tables, o, c, available_now=True))
     cols = ["customer_id", "category_name", "rental_count", "latest_rental_date"]
-    assert _rows(jobs.read_table(spark, output), cols) == _rows(
+    assert _rows(jobs.read_category_counts(spark, output), cols) == _rows(
         CampaignPlan(batch_tables).category_counts, cols)
 
 
@@ -61,7 +61,7 @@ def test_distinct_rentals_match_batch(spark, scratch):
     output, batch_tables = _run(spark, tables, scratch, lambda r, o, c: jobs.start_film_popularity(
         spark, r, tables, o, c, available_now=True))
     cols = ["film_id", "rental_count"]
-    assert _rows(jobs.read_table(spark, output), cols) == _rows(
+    assert _rows(jobs.read_film_popularity(spark, output), cols) == _rows(
         CampaignPlan(batch_tables).film_distinct_rentals, cols)
 
 
@@ -111,14 +111,14 @@ def test_concurrent_merges_keep_every_row(spark, scratch):
         t.join()
     assert not errors
     for name in ("a", "b"):
-        keys = sorted(r["key"] for r in read_merged(spark, f"{scratch}/{name}").collect())
+        keys = sorted(r["key"] for r in read_merged(spark, f"{scratch}/{name}", "key long, v long").collect())
         assert keys == list(range(200))
 
 
 def test_stopped_merge_loses_nothing(spark, scratch):
     import os
 
-    from rentwise.operators.feed import compact_merged, merge_by_key, read_merged
+    from rentwise.operators.feed import merge_by_key, read_merged
 
     target = f"{scratch}/table"
     batches = [spark.createDataFrame([(k, v) for k in keys], "key long, v long")
@@ -129,10 +129,32 @@ def test_stopped_merge_loses_nothing(spark, scratch):
     half = f"{target}/batch-half"
     batches[1].limit(3).write.parquet(half)
     os.rename(f"{half}/_SUCCESS", f"{scratch}/moved")
-    assert {tuple(r) for r in read_merged(spark, target).collect()} == {(k, 0) for k in range(10)}
+    assert {tuple(r) for r in read_merged(spark, target, "key long, v long").collect()} == {(k, 0) for k in range(10)}
     merge_by_key(spark, batches[1], target, ["key"], "v")
     want = {(k, int(k >= 5)) for k in range(15)}
-    assert {tuple(r) for r in read_merged(spark, target).collect()} == want
+    assert {tuple(r) for r in read_merged(spark, target, "key long, v long").collect()} == want
     assert all(os.path.getmtime(f"{target}/{f}") == t for f, t in before.items())
-    compact_merged(spark, target, f"{scratch}/compacted")
-    assert {tuple(r) for r in read_merged(spark, f"{scratch}/compacted").collect()} == want
+
+
+def test_merged_table_compacts_itself(spark, scratch):
+    import os
+
+    from rentwise.operators.feed import LEVEL_FOLDERS, merge_by_key, read_merged
+
+    target, merges = f"{scratch}/table", 3 * LEVEL_FOLDERS + 1
+    assert read_merged(spark, target, "key long, v long").collect() == []
+    for v in range(merges):
+        merge_by_key(spark, spark.createDataFrame([(v % 5, v), (100 + v, v)], "key long, v long"), target, ["key"], "v")
+    want = {(k, max(v for v in range(merges) if v % 5 == k)) for k in range(5)} | {(100 + v, v) for v in range(merges)}
+    assert {tuple(r) for r in read_merged(spark, target, "key long, v long").collect()} == want
+    # The folders of all but the last compaction are gone.
+    assert len([x for x in os.listdir(target) if x.startswith("level-0")]) == LEVEL_FOLDERS + 1
+
+
+def test_stream_leaves_no_stages_behind(spark, scratch):
+    import os
+
+    root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    tables, before = golden_tables(spark), set(os.listdir(root))
+    _run(spark, tables, scratch, lambda r, o, c: jobs.start_top_categories(spark, r, tables, o, c, available_now=True))
+    assert set(os.listdir(root)) == before
