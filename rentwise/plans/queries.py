@@ -13,10 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentwise.plans import audit, feed, mailing, trends
+from rentwise.plans import audit, feed, ledger, mailing, stock, trends
 from rentwise.plans.campaign import ACTOR_PICK_STAGES, CAST_STAGES, CATEGORY_STAGES, SHARED_STAGES, CampaignPlan
 from rentwise.plans.exploration import ExplorationPlan
-from rentwise.sources.tables import load_tables
+from rentwise.sources.tables import load_tables, read_payments
 
 
 def _campaign(spark: SparkSession, root: str) -> CampaignPlan:
@@ -361,3 +361,20 @@ def recommendation_backtest(spark: SparkSession, root: str) -> DataFrame:
 def recommended_film_stock(spark: SparkSession, root: str) -> DataFrame:
     """Customers whom each film is recommended to, against its copies that are in."""
     return mailing.recommended_film_stock(load_tables(spark, root))
+
+
+# ---- stock and books -----------------------------------------------------------
+
+def film_copies_out_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Copies of each film that were out at once, per store and day."""
+    return stock.film_copies_out_by_day(load_tables(spark, root))
+
+
+def month_end_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Rental figures as known at each month's end, beside what is known now."""
+    return ledger.month_end_restatement(load_tables(spark, root))
+
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Unpaid and underpaid rentals, payments for unknown rentals and by somebody else."""
+    return ledger.payment_reconciliation(load_tables(spark, root), read_payments(spark, root))

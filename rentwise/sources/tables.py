@@ -80,6 +80,16 @@ SCHEMAS: dict[str, T.StructType] = {
     "actor": ACTOR_SCHEMA,
 }
 
+#: Payments, which only some jobs read.
+PAYMENT_SCHEMA = T.StructType([
+    T.StructField("payment_id", T.LongType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("staff_id", T.IntegerType()),
+    T.StructField("rental_id", T.LongType()),
+    T.StructField("amount", T.DecimalType(6, 2)),
+    T.StructField("payment_date", T.TimestampNTZType()),
+])
+
 RENTAL_COLUMNS = [f.name for f in RENTAL_SCHEMA.fields]
 
 
@@ -93,6 +103,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def read_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Read the payment table from ``root`` with its declared schema."""
+    return spark.read.schema(PAYMENT_SCHEMA).parquet(table_path(root, "payment"))
+
+
 @dataclass(frozen=True)
 class RentalTables:
     """The seven input tables as lazy DataFrames.
