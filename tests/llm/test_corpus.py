@@ -294,3 +294,36 @@ def test_stray_vectors_spoil_no_search(spark):
     scores[np.arange(100), np.arange(0, 3000, 30)] = -np.inf
     best = np.argsort(-scores, axis=1)[:, :10]
     assert np.mean([len(found[30 * i] & set(x.tolist())) / 10 for i, x in enumerate(best)]) >= 0.95
+
+
+# Made-up pages whose class names say little about where the text is.
+STORY = "<h2>Title</h2><p>{0}</p><div><p>Short one.</p></div><p>{0}</p>".format("A long sentence about something. " * 8)
+STORY_TEXT = "Title {0} Short one. {0}".format(("A long sentence about something. " * 8).strip())
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="layout with-sidebar"><article>{}</article></div>',
+    '<div class="post comments-open">{}</div>',
+    '<section id="share-prices">{}</section>',
+    '<div class="widget"><main>{}</main></div>',
+    '<div class="social">{}<div class="comments"><p>' + "I read it all and I disagree. " * 40 + "</p></div></div>",
+    '<div class="story">{}</div><div class="responses"><p>' + "I read it all and I disagree. " * 40 + "</p></div>",
+    '<div class="related-posts"><a href="/x">' + "Another story to read. " * 9 + '</a></div><div>{}</div><div>Log in</div>',
+    '<ul><li><a href="/1">' + "One of many long menu entries</a></li><li><a href='/2'>" * 9 + "x</a></li></ul><div>{}</div>",
+])
+def test_text_decides_what_is_main(page):
+    assert main_text(f"<html><body>{page.replace('{}', STORY)}<footer>(c)</footer></body></html>") == STORY_TEXT
+
+
+def test_short_blocks_next_to_the_text_stay():
+    page = "<div>Log in</div><div>A first remark.</div><div><p>{}</p></div><div><p>The end</p></div><div>Top</div>"
+    text = ("Many words make one paragraph. " * 9).strip()
+    assert main_text(page.format(text)) == f"A first remark. {text} The end"
+
+
+def test_very_long_page_with_clashing_columns(spark):
+    text = " ".join(f"word{i}" for i in range(200_000))
+    rows = [(1, f"<p>{text}</p>", "x", 5), (1, None, None, None), (2, "<article></article>", "x", 5)]
+    pages = spark.createDataFrame(rows, "page_id long, html string, text string, n_chars int")
+    got = sorted(map(tuple, extract_main_text(pages, keep=["page_id"]).collect()))
+    assert got == [(1, "", 0), (1, text, len(text)), (2, "", 0)]
