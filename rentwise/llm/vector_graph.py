@@ -1,30 +1,37 @@
 """Approximate nearest neighbours by inner product over sharded, pruned graphs.
 
-Vectors are dealt to shards by a hash.  In each shard a directed graph grows in
+Vectors of like length go to one graph, and those of a large group of that kind
+are dealt to several by a hash.  Each directed graph grows in
 batches: a greedy search proposes neighbours for the new vectors, and pruning
 keeps an edge only if no kept neighbour is clearly nearer to its end, so edges
-point in diverse directions.  Queries search the graph of every shard with a
-beam, and the best of all shards are merged.
+point in diverse directions.  Queries search every graph with a
+beam, and the best of all graphs are merged.
 
 While a graph is built, largest inner product becomes least distance by one more
-coordinate, which brings the vectors to the same length.  The few longest keep
-their own length and are where searches start, so they don't swamp the others.
-Queries rank by the inner product itself.  Equal vectors are one node.
+coordinate, which brings the vectors to the same length.  That coordinate stays
+small, since the vectors of a graph are of like length; otherwise it would hide
+how near the vectors themselves are.  Queries rank by the inner product itself.
+Equal vectors are one node.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentwise.llm.vectors import matrix, sound_vector
 from rentwise.workspace import save_table
 
 #: Nodes of one graph, and queries that search it at once.
 SHARD_NODES = 16_384
-QUERY_BLOCK = 8_192
-#: The longest vectors of a graph, which set no length for the others.
+QUERY_BLOCK = 32_768
+#: Lengths of vectors in one graph differ by this factor at most.
+LENGTHS = 1.2
+#: The longest vectors of a graph, where searches start too.
 LONGEST = 48
 #: Edges kept for each node, and how far they may grow before they are pruned again.
 DEGREE = 24
@@ -130,16 +137,16 @@ def build_graph(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges, start
 
 
-def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    values = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of a graph, or queries, brought into the range of single precision together."""
+    return vectors / max(np.abs(vectors).max(), np.finfo(float).tiny)
 
 
 def _build(shard: pa.Table) -> pa.Table:
-    vectors = _matrix(shard["vector"])
+    vectors = _scaled(matrix(shard["vector"]))
     lengths = np.square(vectors).sum(axis=1)
     by_length = np.argsort(-lengths, kind="stable")
-    rest = np.sqrt(np.maximum(0, lengths[by_length[min(LONGEST, len(vectors) - 1)]] - lengths))
+    rest = np.sqrt(lengths.max() - lengths)
     edges, start = build_graph(np.column_stack([vectors, rest]).astype(np.float32))
     entry = np.isin(np.arange(len(vectors)), np.concatenate([start, by_length[:LONGEST]]))
     links = pa.array(list(edges.astype(np.int32)), pa.list_(pa.int32()))
@@ -153,11 +160,11 @@ def _answer(neighbours: int):
         if len(graph) and len(asked):
             place = np.argsort(graph["node"].to_numpy())
             graph = graph.take(pa.array(place))
-            vectors, edges = _matrix(graph["vector"]), _matrix(graph["edges"])
-            points = vectors.astype(np.float32)
+            vectors, edges = matrix(graph["vector"]), matrix(graph["edges"])
+            points = _scaled(vectors).astype(np.float32)
             start, ids = np.flatnonzero(graph["entry"].to_numpy()), graph["ids"].to_pylist()
-            queries, numbers = _matrix(asked["vector"]), asked["query_id"].to_pylist()
-            flat, level = queries.astype(np.float32), np.zeros(len(points), np.float32)
+            queries, numbers = matrix(asked["vector"]), asked["query_id"].to_pylist()
+            flat, level = (queries / np.abs(queries).max(axis=1, keepdims=True)).astype(np.float32), np.zeros(len(points), np.float32)
             beam = max(SEARCH_BEAM, 2 * neighbours, len(start))
             for first in range(0, len(queries), SIDE_BY_SIDE):
                 part = slice(first, first + SIDE_BY_SIDE)
@@ -182,35 +189,42 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = 20
     vec_id and score, the inner product in double precision.  A query has fewer
     rows only if there are fewer other vectors.  Vectors that are null, zero,
     of another length than most, or hold null or non-finite components
-    take no part, nor do rows without an id.
+    take no part, nor do rows without an id.  Rows that repeat an id are found
+    separately, and a query never finds its own id.  Other columns are ignored.
     """
 
     def usable(rows: DataFrame) -> DataFrame:
-        sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-        return (rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
-                .where(F.col("id").isNotNull() & sound & F.exists("vector", lambda x: x != 0)))
+        return rows.select(F.col(id_column).cast("long").alias("id"), sound_vector(vector_column).alias("vector")).where(
+            "id is not null and vector is not null")
 
     # Of equal vectors only the first ids can be among the nearest.
     same = Window.partitionBy("vector").orderBy("id")
     nodes = save_table(usable(vectors).withColumn("place", F.row_number().over(same)).where(F.col("place") <= neighbours + 1)
                        .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")), "nodes")
-    sizes = nodes.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("nodes"), F.sum(F.size("ids")).alias("rows"))
-    size, count = (sizes.orderBy(F.desc("rows"), "size").select("size", "nodes").first() or (0, 0))
-    shards = max(1, -(-count // SHARD_NODES))
-    nodes = nodes.where(F.size("vector") == size)
+    sizes = nodes.groupBy(F.size("vector").alias("size")).agg(F.sum(F.size("ids")).alias("rows"))
+    size = (sizes.orderBy(F.desc("rows"), "size").first() or [0])[0]
+
+    most = F.array_max(F.transform("vector", F.abs))
+    squares = F.aggregate(F.transform("vector", lambda x: (x / F.col("most")) * (x / F.col("most"))), F.lit(0.0), lambda a, x: a + x)
+    banded = nodes.where(F.size("vector") == size).withColumn("most", most).withColumn(
+        "band", F.round((F.log("most") + F.log(squares) / 2) / math.log(LENGTHS)).cast("long")).drop("most")
+    shards = banded.groupBy("band").agg(F.ceil(F.count("*") / SHARD_NODES).alias("shards"))
+    number = F.concat_ws("-", "band", F.pmod(F.xxhash64("vector"), F.col("shards")))
     index = save_table(
-        nodes.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards))).groupBy("shard")
-        .applyInArrow(_build, "shard long, node int, ids array<long>, vector array<double>, edges array<int>, entry boolean"),
+        banded.join(shards, "band").withColumn("shard", number).groupBy("shard")
+        .applyInArrow(_build, "shard string, node int, ids array<long>, vector array<double>, edges array<int>, entry boolean"),
         "graphs")
 
     asked = save_table(usable(queries).where(F.size("vector") == size)
                        .select(F.col("id").alias("query_id"), "vector"), "queries")
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
-    shard = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard")
+    # Each block of queries meets each graph; a graph takes less room than the queries of a block.
+    graphs = index.where("node = 0").select(F.col("shard").alias("graph"), block)
     found = (index.select("*", block).groupBy("shard", "block").cogroup(
-        asked.select("*", shard).withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
-        .groupBy("shard", "block")).applyInArrow(_answer(neighbours), "query_id long, vec_id long, score double"))
+        asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")).join(graphs, "block")
+        .select("query_id", "vector", "graph", "block").groupBy("graph", "block"))
+        .applyInArrow(_answer(neighbours), "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours)
             .select("query_id", "rank", "vec_id", "score"))

@@ -279,6 +279,20 @@ def test_distrust_follows_long_chains(spark):
     assert got == dict.fromkeys(range(12), "block")
 
 
+def test_neighbours_of_different_lengths(spark):
+    rng = np.random.default_rng(12)
+    points = rng.normal(size=(6000, 64))
+    points *= rng.uniform(0.5, 2, (6000, 1)) / np.linalg.norm(points, axis=1)[:, None]
+    vectors = spark.createDataFrame([(i, x.tolist(), 1) for i, x in enumerate(points)], "vec_id long, embedding array<double>, node int")
+    found = defaultdict(set)
+    for r in nearest_vectors(vectors, vectors.where("vec_id % 20 = 0")).collect():
+        found[r["query_id"]].add(r["vec_id"])
+    scores = points[::20] @ points.T
+    scores[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert np.mean([len(found[20 * i] & set(x.tolist())) / 20 for i, x in enumerate(best)]) >= 0.95
+
+
 def test_stray_vectors_spoil_no_search(spark):
     rng = np.random.default_rng(8)
     points = rng.normal(size=(3000, 16))
