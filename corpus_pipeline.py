@@ -19,19 +19,24 @@ from rentwise.llm.packing import pack
 from rentwise.workspace import save_table
 
 #: Column with the number of a row; numbers follow the ids, rows without one come last.
-ROW = "row_number"
+ROW = "__corpus_row"
 #: Share of a text's letter groups that its language must hold for the text to stay.
 LEAST_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled documents of the corpus teach."""
+    """Documents in a language that the labelled documents of the corpus teach, with a score of 0.3 or more.
+
+    The rest, and documents without a letter, go.
+    """
     # Whole rows go along, so that the kept ones need no join with their documents.
     rows = docs.select(F.struct("*").alias("document"))
     found = identify_languages(rows, learn_languages(docs), "document", "document.text")
     known = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    ordered = known.select("document.*").repartitionByRange(F.col("doc_id").asc_nulls_last())
-    return ordered.sortWithinPartitions(F.col("doc_id").asc_nulls_last()).withColumn(ROW, F.monotonically_increasing_id())
+    # The hash spreads rows without an id, of which there may be many.
+    order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text")
+    ordered = known.select("document.*").repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
