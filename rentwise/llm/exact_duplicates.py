@@ -65,7 +65,8 @@ def exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_colum
     ``keep`` says whether the "smallest" or the "largest" id of a group stays.
     A null text counts as empty.  Returns one row per input row: the id column,
     keep_id, group_size, kept and text_sha256 (lower-case hex of the UTF-8
-    text).  Rows that repeat an id are separate members of their group.  A row
+    text).  Rows that repeat an id are separate members of their group, and all
+    stay if that id does.  A row
     without an id sorts last in its group and stays only where all its copies
     lack one.  Other columns of the input are ignored.
     """
@@ -79,10 +80,10 @@ def exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_colum
         ranges.select("id", "text", F.sha2("text", 256).alias("digest"))
         .mapInArrow(_runs, "id long, digest string, keep_id long, group_size long, border boolean"), "runs")
 
-    # Every range adds at most two runs, so this table is small enough to broadcast.
+    # Every range adds at most two runs to this table.
     whole = rows.where("border").groupBy("digest").agg(
         best("keep_id").alias("whole_keep"), F.count("*").alias("whole_size"))
-    joined = rows.where("border").join(F.broadcast(whole), "digest").select(
+    joined = rows.where("border").join(whole, "digest").select(
         "id", F.col("whole_keep").alias("keep_id"), F.col("whole_size").alias("group_size"), "digest")
     return (rows.where("not border").select("id", "keep_id", "group_size", "digest").unionByName(joined)
             .select(F.col("id").alias(id_column), "keep_id", "group_size",

@@ -43,6 +43,12 @@ def _letters() -> np.ndarray:
     return table
 
 
+@lru_cache(maxsize=1)
+def _marks() -> np.ndarray:
+    """Whether each code point is a combining mark, which alone makes no letter."""
+    return np.array([unicodedata.category(chr(x))[0] == "M" for x in range(0x110000)])
+
+
 def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Three-letter runs around every letter, word borders included, and each one's row."""
     points = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -83,7 +89,8 @@ class LanguageFilter:
     def shares(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """For each text its number of n-grams, and the share of them that each language holds."""
         grams, rows = _grams(texts)
-        total = np.bincount(rows, minlength=len(texts))
+        letters = ~_marks()[(grams >> np.uint64(21)) & np.uint64(0x1FFFFF)]
+        total = np.bincount(rows, minlength=len(texts)) * (np.bincount(rows[letters], minlength=len(texts)) > 0)
         slots = _slots(grams)
         hits = np.zeros((len(texts), len(self.languages)))
         for group, masks in enumerate(self.slots):
@@ -136,7 +143,7 @@ def identify_languages(documents: DataFrame, known: LanguageFilter, id_column: s
     Returns one row per input row: the id column, lang_pred and score, the
     share of the text's n-grams that the language holds.  Of languages with the
     same share the first by name is taken.  A text that is null or has no
-    letter gets ``und`` and score 0, as does every text if no language is
+    letter (combining marks alone are none) gets ``und`` and score 0, as does every text if no language is
     known.  Other columns of the input are ignored.
     """
     shared = documents.sparkSession.sparkContext.broadcast(known)

@@ -18,7 +18,8 @@ def token_counts(documents: DataFrame, tokenizer_path: str, id_column: str = "do
     Equals the length of the tokenizers library's encoding without begin, end
     or added special tokens; special strings inside a text are one token each.
     A null text counts as empty.  Returns one row per input row: the id column,
-    n_bytes (UTF-8), n_tokens and over_limit (more than ``limit`` tokens).
+    n_bytes (UTF-8), n_tokens and over_limit (more than ``limit`` tokens).  Rows
+    that repeat an id are counted separately; other columns are ignored.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

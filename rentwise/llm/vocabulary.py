@@ -32,8 +32,9 @@ class Vocabulary:
         letters = _byte_letters()
         ids = spec["model"]["vocab"]
         self.strings = {bytes(letters[c] for c in token): i for token, i in ids.items() if token not in self.special}
-        merged = ["".join(x.split(" ") if isinstance(x, str) else x) for x in spec["model"]["merges"]]
-        order = [ids[x] for x in merged]
+        pairs = [tuple(x.split(" ")) if isinstance(x, str) else tuple(x) for x in spec["model"]["merges"]]
+        self._merges = {tuple(bytes(letters[c] for c in part) for part in pair): rank for rank, pair in enumerate(pairs)}
+        order = [ids["".join(x)] for x in pairs]
         if order != sorted(order):
             raise ValueError(f"{path}: merges must be in the order of their ids")
         self._encoding = tiktoken.Encoding(
@@ -56,16 +57,27 @@ class Vocabulary:
             at = match.end()
         return [*found, (text[at:], None)]
 
+    def _merges_to_one(self, data: bytes) -> bool:
+        """Whether the vocabulary's merges, first ones first, join all bytes of a pre-token."""
+        parts = [data[i:i + 1] for i in range(len(data))]
+        while len(parts) > 1:
+            ranks = [self._merges.get(pair, len(self._merges)) for pair in zip(parts, parts[1:], strict=False)]
+            at = ranks.index(min(ranks))
+            if ranks[at] == len(self._merges):
+                return False
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        return True
+
     @lru_cache(maxsize=1)
     def whole_tokens(self) -> frozenset[str]:
-        """Vocabulary strings that are one pre-token and encode to exactly their own id."""
+        """Vocabulary strings that are one pre-token and that merging turns into exactly their own token."""
         split, whole = regex.compile(SPLIT), set()
-        for data, number in self.strings.items():
+        for data in self.strings:
             try:
                 text = data.decode()
             except UnicodeDecodeError:
                 continue
-            if split.fullmatch(text) and self.merge(text) == [number]:
+            if split.fullmatch(text) and self._merges_to_one(data):
                 whole.add(text)
         return frozenset(whole)
 

@@ -341,3 +341,39 @@ def test_very_long_page_with_clashing_columns(spark):
     pages = spark.createDataFrame(rows, "page_id long, html string, text string, n_chars int")
     got = sorted(map(tuple, extract_main_text(pages, keep=["page_id"]).collect()))
     assert got == [(1, "", 0), (1, text, len(text)), (2, "", 0)]
+
+
+def test_pairs_in_a_crowd_of_one_template(spark):
+    # Made-up documents that share half of their shingles with all others, and edited copies of some.
+    rng = random.Random(21)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    template = " ".join(word() for _ in range(100))
+    own = {i: [word() for _ in range(50)] for i in range(10_000)}
+    own |= {20_000 + i: [*own[i][:-8], *(word() for _ in range(8))] for i in range(0, 10_000, 20)}
+    rows = [(i, f"{template} {' '.join(x)}") for i, x in own.items()]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(documents).collect()}
+    assert got == {i: i - 20_000 if i >= 20_000 else i for i in own}
+
+
+def test_marks_alone_are_no_language(spark):
+    rows = [(1, "the cat and the dog " * 5, "en", 1), (2, "\u0301\u0302 \u0301", "en", 1), (3, None, "en", 1), (4, "the " * 400_000, "en", 1)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, score int")
+    known = learn_languages(documents.where("doc_id = 1"))
+    got = {r["doc_id"]: r["lang_pred"] for r in identify_languages(documents, known).collect()}
+    assert got == {1: "en", 2: "und", 3: "und", 4: "en"}
+
+
+def test_whole_tokens_are_proven_by_merging(tmp_path):
+    import json
+
+    from rentwise.llm.vocabulary import Vocabulary
+
+    # A made-up vocabulary whose "abc" no merge can reach: "bc" forms first.
+    ids = {x: i for i, x in enumerate(["a", "b", "c", "bc", "ab", "abc"])}
+    ids |= {chr(x): 100 + x for x in [*range(33, 97), *range(100, 127), *range(161, 173), *range(174, 256)]}
+    ids |= {chr(256 + i): 400 + i for i in range(68)}
+    model = {"vocab": ids, "merges": [["b", "c"], ["a", "b"], ["ab", "c"]]}
+    (tmp_path / "made-up.json").write_text(json.dumps({"added_tokens": [], "model": model}))
+    whole = Vocabulary(str(tmp_path / "made-up.json")).whole_tokens()
+    assert {"a", "bc", "ab"} <= whole and "abc" not in whole
