@@ -5,10 +5,10 @@
    from here on, so exact copies cost one row, however many there are.
 2. The forest holds the signatures in sixteen sorted orders, each beginning at
    another byte.  In each order, neighbours whose signatures share a prefix
-   form a region.  A region is compared at once if it is small; a crowded one
-   is split at the next byte, as deep as it takes, and the parts are joined
-   through one member of each group found.  Pairs whose signatures agree
-   enough are links of a loose graph.
+   form a region.  A region is compared at once if it is small.  A crowded one
+   is split at the next byte, as deep as it takes, and what that keeps apart
+   meets in further orders of its own, by other bytes.  Pairs whose signatures
+   agree enough are links of a loose graph.
 3. The components of the loose graph hold every similar pair together.  Each is
    read again with its full texts and searched exactly: only pairs whose
    shingle sets have the asked Jaccard similarity link.  A component larger
@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentwise.llm.bitmaps import holds, slot_bitmap
 from rentwise.llm.graph import components
 from rentwise.llm.words import mix, shingle_sets
 from rentwise.workspace import save_table
@@ -35,14 +36,17 @@ TREES = 16
 MIN_DEPTH = 3
 #: Signatures compared with each other at once; a larger region is split deeper.
 REGION_ROWS = 2048
+#: Signatures of a crowded region that one task holds; beyond them, one member stands for each group found.
+CROWD_ROWS = 65_536
+#: Further orders of a crowded region, and the bytes that neighbours share in each.
+CROWD_ORDERS = 16
+CROWD_DEPTH = 6
 #: Documents and shingles of a loose component that one task searches.
 BLOCK_DOCS = 4096
 BLOCK_SHINGLES = 4_000_000
 
 #: Bits of the filter that keeps other documents' texts out of the exact search.
 FILTER_BITS = 1 << 27
-#: Bits in one group of Spark's bitmap functions.
-BITMAP_BITS = 1 << 15
 
 _FACTORS = np.random.default_rng(3).integers(0, 2**31, (2, SIGNATURE), np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -111,6 +115,44 @@ def _region(signatures: np.ndarray, least: int, links: list, rows: np.ndarray, d
     return leaders
 
 
+def _crowd(signatures: np.ndarray, least: int, links: list[tuple[int, int]], rows: np.ndarray) -> list[int]:
+    """Link the rows of a crowded region; returns one row of each group."""
+    top = {int(x): int(x) for x in rows}
+
+    def find(x: int) -> int:
+        while top[x] != x:
+            top[x] = x = top[top[x]]
+        return x
+
+    def join(found: list[tuple[int, int]]) -> None:
+        for a, b in found:
+            a, b = find(a), find(b)
+            if a != b:
+                top[b] = a
+                links.append((a, b))
+
+    found: list[tuple[int, int]] = []
+    _region(signatures, least, found, rows, MIN_DEPTH)
+    join(found)
+    random = np.random.default_rng(13)
+    for _ in range(CROWD_ORDERS):
+        groups = np.array([find(x) for x in rows.tolist()])
+        if (groups == groups[0]).all():
+            break
+        places = random.choice(SIGNATURE, CROWD_DEPTH, replace=False)
+        shared = np.pad(signatures[rows][:, places], ((0, 0), (0, 8 - CROWD_DEPTH))).copy().view(np.uint64)[:, 0]
+        order = np.argsort(shared, kind="stable")
+        cuts = np.flatnonzero(np.diff(shared[order])) + 1
+        begins, ends = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(rows)]])
+        # Neighbours that are one group already have nothing to add.
+        mixed = np.maximum.reduceat(groups[order], begins) != np.minimum.reduceat(groups[order], begins)
+        for a, b in zip(begins[mixed].tolist(), ends[mixed].tolist(), strict=True):
+            found = []
+            _region(signatures, least, found, rows[order[a:b]], MIN_DEPTH)
+            join(found)
+    return sorted({find(x) for x in rows.tolist()})
+
+
 def _forest_links(least: int):
     def links_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held_ids, held = np.zeros(0, np.int64), np.zeros((0, SIGNATURE + 1), np.uint8)
@@ -124,13 +166,14 @@ def _forest_links(least: int):
             agree = np.count_nonzero(keys[1:, 1:] == keys[:-1, 1:], axis=1) >= least
             for a, b in zip(bounds[:-1], bounds[1:], strict=True):
                 last = b == len(keys) and not closed
-                if last and b - a <= REGION_ROWS:
+                if last and b - a <= CROWD_ROWS:
                     keep = np.arange(a, b)
                 elif b - a > 1 and agree[a:b - 1].all():
                     pairs.extend(zip(range(a, b - 1), range(a + 1, b), strict=True))
                     keep = np.array([a]) if last else keep
                 elif b - a > 1:
-                    leaders = _region(keys[:, 1:], least, pairs, np.arange(a, b), MIN_DEPTH)
+                    find = _crowd if b - a > REGION_ROWS else _spread
+                    leaders = find(keys[:, 1:], least, pairs, np.arange(a, b))
                     keep = np.array(leaders) if last else keep
             found = np.array(pairs, np.int64).reshape(-1, 2)
             return pa.RecordBatch.from_arrays([pa.array(ids[found[:, 0]]), pa.array(ids[found[:, 1]])], ["u", "v"]), keep
@@ -215,18 +258,13 @@ def _texts_of(texts: DataFrame, members: DataFrame) -> DataFrame:
     The nodes set bits of a bitmap of fixed size, so what is gathered and
     broadcast stays at 16 MB for any corpus.
     """
-    slot = F.pmod(F.xxhash64(F.col("node").cast("long")), F.lit(FILTER_BITS)) + 1
-    groups = members.groupBy(F.bitmap_bucket_number(slot).alias("group")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
-    bitmap = np.zeros((FILTER_BITS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
-    for row in groups:
-        bitmap[row["group"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    shared = texts.sparkSession.sparkContext.broadcast(bitmap.reshape(-1))
+    slot = F.pmod(F.xxhash64(F.col("node").cast("long")), F.lit(FILTER_BITS))
+    bitmap = slot_bitmap(members.select(slot.alias("slot")), FILTER_BITS)
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
 
     def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column(2).to_numpy() - 1
-            yield batch.filter(pa.array((shared.value[at >> 3] >> (at & 7) & 1).astype(bool))).select([0, 1])
+            yield batch.filter(pa.array(holds(shared.value, batch.column(2).to_numpy()))).select([0, 1])
 
     return (texts.where("id is not null").withColumnRenamed("id", "node").withColumn("slot", slot)
             .mapInArrow(wanted, "node long, text string"))
@@ -241,8 +279,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     (size of its set), component_id (the least id reachable over links, itself
     included) and kept (whether that is its own id).  A null, empty or wordless
     text has no shingles and is its own class.  A row without an id takes no
-    part in links; its component_id and kept are null.  Other columns of the
-    input are ignored.
+    part in links; its component_id and kept are null.  Rows that repeat an id
+    share what any of them is linked with.  Other columns of the input are ignored.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     sketches = save_table(texts.mapInArrow(
