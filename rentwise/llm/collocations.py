@@ -5,9 +5,10 @@ in its piece of text, padded where the piece ends.  Only these windows are
 counted.  A phrase occurs as often as windows begin with it, so a ROLLUP over
 the window's columns gives the counts of all shorter phrases.
 
-A phrase is never more frequent than a pair of neighbouring words in it.  A
-first pass therefore counts pairs by hash slots, and windows are padded from the
-first pair on that is too rare.  That changes no count that is asked for.
+A phrase is never more frequent than a shorter one in it.  First passes
+therefore count phrases of two, three and four words by hash slots, each only
+where the shorter ones are frequent enough, and windows are padded where they
+would go on with one that is too rare.  That changes no count that is asked for.
 """
 
 from __future__ import annotations
@@ -33,10 +34,10 @@ SCORE_SCALE = 2_000_000
 RANKED_PARTS = 200
 UNKNOWN_LANGUAGE = "und"
 
-#: Hash slots for pairs of words: 64 MB of bits.
-PAIR_SLOTS = 1 << 29
+#: Hash slots for words and phrases: 32 MB of bits.
+SLOTS = 1 << 28
 #: Bytes of text whose windows are counted together before they leave a task.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 6_000_000
 
 _WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 _BREAKS = np.zeros(256, bool)
@@ -67,44 +68,59 @@ def _hashes(names: pa.Array) -> np.ndarray:
     return span_hashes(data, offsets[:-1], offsets[1:])
 
 
-def _pair_slots(words: pa.DictionaryArray, languages: np.ndarray, joined: np.ndarray) -> np.ndarray:
-    """The slot of every word joined to the next one."""
-    own = _hashes(words.dictionary)[words.indices.to_numpy()]
-    first = np.flatnonzero(joined)
-    pairs = mix(own[first] + languages[first]) + own[first + 1]
-    return (mix(pairs) % np.uint64(PAIR_SLOTS)).astype(np.int32)
+def _slots(own: np.ndarray, languages: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """The slots of the phrases of ``size`` words at ``starts``."""
+    found = languages[starts] + np.uint64(size)
+    for place in range(size):
+        found = mix(found) + own[starts + place]
+    return (mix(found) % np.uint64(SLOTS)).astype(np.int32)
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _starts(own: np.ndarray, languages: np.ndarray, joined: np.ndarray, bitmap: np.ndarray,
+            longest: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Which words start a frequent phrase of 2, 3 ... ``longest`` words, and which may start one with a word more."""
+    found, near = [], joined
+    for size in range(2, longest + 1):
+        near, at = near.copy(), np.flatnonzero(near)
+        near[at] = holds(bitmap, _slots(own, languages, at, size))
+        found.append(near)
+        near = near & np.append(near[1:], False)
+    return found, near
+
+
+def _slices(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray, longest: int) -> Iterator[tuple]:
     for batch in batches:
         for start, end in slices(batch.column(1), SLICE_BYTES):
             words, rows, joined = _words(batch.column(1).slice(start, end - start))
-            languages = batch.column(0).slice(start, end - start).dictionary_encode()
-            codes = languages.indices.to_numpy()[rows]
-            yield words, languages.dictionary, codes, _hashes(languages.dictionary)[codes], joined
+            names = batch.column(0).slice(start, end - start).dictionary_encode()
+            codes = names.indices.to_numpy()[rows]
+            languages, own = _hashes(names.dictionary)[codes], _hashes(words.dictionary)[words.indices.to_numpy()]
+            yield words, names.dictionary, codes, languages, own, _starts(own, languages, joined, bitmap, longest)
+
 
+def _count_slots(bitmap, size: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, _, languages, own, (_, starts) in _slices(batches, bitmap.value, size - 1):
+            slots = _slots(own, languages, np.flatnonzero(starts), size)
+            if size == 2:
+                slots = np.concatenate([slots, _slots(own, languages, np.arange(len(own)), 1)])
+            slots, counts = np.unique(slots, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts)], ["slot", "n"])
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for words, _, _, languages, joined in _slices(batches):
-        slots, counts = np.unique(_pair_slots(words, languages, joined), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts)], ["slot", "n"])
+    return count
 
 
 def _count_windows(bitmap):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, names, codes, languages, joined in _slices(batches):
-            near = joined.copy()
-            near[joined] = holds(bitmap.value, _pair_slots(words, languages, joined))
+        for words, names, codes, languages, hashes, (starts, _) in _slices(batches, bitmap.value, LONGEST):
             own = words.indices.to_numpy()
-            columns = {"lang": codes, "w1": own}
-            follows = np.ones(len(own), bool)
-            for place, name in enumerate(_WORDS[1:], 1):
+            frequent = holds(bitmap.value, _slots(hashes, languages, np.arange(len(own)), 1))
+            columns = {"lang": codes, "w1": np.where(frequent, own, np.int32(-1))}
+            for place, follows in enumerate(starts, 1):
                 # The word that leads this one by ``place``, or the pad.
-                follows[:-place] &= near[place - 1:len(own) - 1]
-                follows[len(own) - place:] = False
                 column = np.full(len(own), -1, np.int32)
                 column[follows] = own[np.flatnonzero(follows) + place]
-                columns[name] = column
+                columns[_WORDS[place]] = column
             counted = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
             texts = words.dictionary.cast(pa.string())
             taken = [pc.fill_null(texts.take(pc.if_else(pc.less(x, 0), None, x)), "")
@@ -116,7 +132,6 @@ def _count_windows(bitmap):
     return count
 
 
-
 def phrase_counts(documents: DataFrame, text_column: str = "text", language_column: str = "lang",
                   min_count: int = MIN_COUNT) -> DataFrame:
     """How often phrases of one to four words occur in each language: lang, size, phrase, n.
@@ -126,8 +141,11 @@ def phrase_counts(documents: DataFrame, text_column: str = "text", language_colu
     """
     texts = documents.select(F.coalesce(F.col(language_column).cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
                              F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    pairs = texts.mapInArrow(_count_pairs, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    bitmap = texts.sparkSession.sparkContext.broadcast(slot_bitmap(pairs.where(F.col("n") >= min_count), PAIR_SLOTS))
+    context = texts.sparkSession.sparkContext
+    bitmap = context.broadcast(np.zeros(SLOTS // 8, np.uint8))
+    for size in range(2, LONGEST + 1):
+        found = texts.mapInArrow(_count_slots(bitmap, size), "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+        bitmap = context.broadcast(bitmap.value | slot_bitmap(found.where(F.col("n") >= min_count), SLOTS))
     windows = texts.mapInArrow(_count_windows(bitmap), f"lang string, {', '.join(f'{x} string' for x in _WORDS)}, n long")
     rolled = windows.rollup("lang", *_WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("rolled"))
     # The rolled-up columns are the set bits from the right; a pad is no word of a phrase.
