@@ -66,8 +66,7 @@ class SubwordCodec:
         symbol = lambda x: int(self._symbols[ord(x)]) if len(x) == 1 else ids.get(x)
         joins = sorted((left << 32 | right, order[name], i) for name, i in ids.items() for cut in range(1, len(name))
                        if (left := symbol(name[:cut])) is not None and (right := symbol(name[cut:])) is not None)
-        self._pairs, self._ranks, self._joined = (
-            np.array(x, kind) for x, kind in zip(zip(*joins, strict=True), (np.int64, np.int32, np.int32), strict=True))
+        self._fill_table(*(np.array(x, np.int64) for x in zip(*joins, strict=True)))
         self._merges = {pair: (rank, piece) for pair, rank, piece in joins}
         self._dropout = dropout
         with np.errstate(divide="ignore"):
@@ -98,11 +97,35 @@ class SubwordCodec:
             skipped += 1
         return bits, crowded
 
+    def _fill_table(self, pairs: np.ndarray, ranks: np.ndarray, pieces: np.ndarray) -> None:
+        """Put the joins in a hash table; a pair whose slot is taken goes to the next free one."""
+        self._slot_bits = max(4, len(pairs).bit_length() + 3)
+        size = 1 << self._slot_bits
+        self._pairs = np.full(size, -1, np.int64)
+        self._ranks, self._joined = np.full(size, NEVER, np.int32), np.zeros(size, np.int32)
+        rest, slots = np.arange(len(pairs)), self._slots(pairs)
+        while len(rest):
+            free = np.flatnonzero(self._pairs[slots] < 0)
+            _, first = np.unique(slots[free], return_index=True)
+            put, at = rest[free[first]], slots[free[first]]
+            self._pairs[at], self._ranks[at], self._joined[at] = pairs[put], ranks[put], pieces[put]
+            left = np.setdiff1d(np.arange(len(rest)), free[first])
+            rest, slots = rest[left], (slots[left] + 1) % size
+
+    def _slots(self, pairs: np.ndarray) -> np.ndarray:
+        return ((pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self._slot_bits)).astype(np.int64)
+
     def _offered(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Agenda places and pieces of joined symbols; NEVER where they form none."""
         pair = left.astype(np.int64) << 32 | right
-        at = np.minimum(np.searchsorted(self._pairs, pair), len(self._pairs) - 1)
-        return np.where(self._pairs[at] == pair, self._ranks[at], np.int32(NEVER)), self._joined[at]
+        at = self._slots(pair)
+        held = self._pairs[at]
+        other = np.nonzero((held != pair) & (held >= 0))
+        while len(other[0]):
+            at[other] = (at[other] + 1) & (len(self._pairs) - 1)
+            held[other] = self._pairs[at[other]]
+            other = tuple(x[(held[other] != pair[other]) & (held[other] >= 0)] for x in other)
+        return np.where(held == pair, self._ranks[at], np.int32(NEVER)), self._joined[at]
 
     def _segment_short(self, words: list[str], skips: np.ndarray) -> list[bytes]:
         """Ids of many words of up to SHORT_WORD characters, merged side by side without the merges in ``skips``."""
@@ -208,26 +231,34 @@ class SubwordCodec:
         skips, crowded = self._skips(own, np.fromiter(map(len, words), np.int64, len(words)))
 
         # No word has a space mark after another character, so these names are unique.
-        names = [f"{x:x}{SPACE}{word}" if x else word for x, word in zip(skips.tolist(), words, strict=True)]
+        names, skipping = words.copy(), np.flatnonzero(skips)
+        for i, skip in zip(skipping.tolist(), skips[skipping].tolist(), strict=True):
+            names[i] = f"{skip:x}{SPACE}{words[i]}"
         alone = np.flatnonzero(crowded).tolist()
         for i in alone:
             names[i] = ""
-        new = {x: i for i, x in enumerate(names) if x not in self._cached}
+        self._cached[""] = self._mark
+        ids = list(map(self._cached.get, names))
+        unknown = [i for i, x in enumerate(ids) if x is None]
+        new = {names[i]: i for i in unknown}
         if len(self._cached) + len(new) > CACHED_WORDS:
             self._cached.clear()
-            new = {x: i for i, x in enumerate(names)}
-        new.pop("", None)
         at = list(new.values())
-        self._cached.update(zip(new, self._segment([words[i] for i in at], skips[at]), strict=True))
-        self._cached[""] = self._mark
-        ids = list(map(self._cached.__getitem__, names))
+        found = dict(zip(new, self._segment([words[i] for i in at], skips[at]), strict=True))
+        for i in unknown:
+            ids[i] = found[names[i]]
+        self._cached.update(found)
         for i in alone:
             ids[i] = self._segment_long(words[i], int(own[i]))
         return [np.frombuffer(b"".join(ids[a:b]), np.int32) for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` spell."""
-        return b"".join(map(self._content.__getitem__, ids.tolist())).decode(errors="replace")[1:]
+        return self.decode_bytes(ids).decode(errors="replace")
+
+    def decode_bytes(self, ids: np.ndarray) -> bytes:
+        """The UTF-8 bytes of the text that ``ids`` spell."""
+        return b"".join(map(self._content.__getitem__, ids.tolist()))[1:]
 
 
 @lru_cache(maxsize=2)
@@ -251,7 +282,7 @@ def encode_subwords(documents: DataFrame, model_path: str, id_column: str = "doc
         for batch in (x.slice(a, b - a) for x in batches for a, b in slices(x.column(1))):
             texts = [x or "" for x in batch.column(1).to_pylist()]
             rows = own.encode_all(texts, batch.column(2).to_pylist())
-            restored = [own.decode(ids) == text for ids, text in zip(rows, texts, strict=True)]
+            restored = [own.decode_bytes(ids) == text.encode() for ids, text in zip(rows, texts, strict=True)]
             sizes = np.array([len(x) for x in rows])
             ids = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()),
                                            pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))
