@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentwise.llm.graph import components
@@ -194,10 +194,14 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE, id_column: str =
     cell = F.transform("lead", lambda x: F.floor(x / epsilon))
     number = F.monotonically_increasing_id()
     ordered = (places.repartitionByRange(F.size("vector"), cell, "node").sortWithinPartitions(F.size("vector"), cell, "node")
-               .withColumn("task", F.shiftright(number, 33)).withColumn("place", F.floor(number.bitwiseAND((1 << 33) - 1) / BLOCK_ROWS)))
+               .withColumn("task", F.shiftright(number, 33)).withColumn("place", number.bitwiseAND((1 << 33) - 1)))
     ordered = save_table(ordered, "ordered")
-    blocks = (ordered.agg(F.max("place")).first()[0] or 0) + 1
-    placed = ordered.withColumn("block", F.col("task") * blocks + F.col("place")).drop("task", "place")
+    # Blocks are cut from the whole sequence, however many tasks sorted it; this table has a row for each task.
+    tasks = ordered.groupBy("task").agg(F.count("*").alias("rows"))
+    before = F.sum("rows").over(Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
+    starts = tasks.select("task", F.coalesce(before, F.lit(0)).alias("start"))
+    placed = save_table(ordered.join(starts, "task").withColumn(
+        "block", F.floor((F.col("start") + F.col("place")) / BLOCK_ROWS)).drop("task", "place", "start"), "placed")
 
     pairs = _near_blocks(placed, epsilon)
     both = pairs.withColumn("block", F.explode(F.array_distinct(F.array("first", "second"))))
