@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentwise.operators.feed import latest_by_key, latest_versions
-from rentwise.sources.tables import RentalTables
-
-MONEY = "decimal(16,2)"
+from rentwise.sources.tables import MONEY, RentalTables, distinct_payments
 
 
 def _month(moment: str) -> Column:
@@ -79,8 +77,7 @@ def payment_reconciliation(t: RentalTables, payment: DataFrame) -> DataFrame:
     missing, or what was paid.  Repeated payment rows count once, and rentals by
     their current version.
     """
-    payments = payment.select("payment_id", "customer_id", "rental_id", F.col("amount").cast(MONEY).alias("amount")).where(
-        "rental_id is not null").distinct()
+    payments = distinct_payments(payment).where("rental_id is not null").drop("payment_date")
     prices = t.inventory.select("inventory_id", "film_id").join(
         t.film.select("film_id", F.col("rental_rate").cast(MONEY).alias("price")), "film_id").drop("film_id")
     rentals = latest_versions(t.rental).select("rental_id", F.col("customer_id").alias("renter"), "inventory_id").join(

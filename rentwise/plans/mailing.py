@@ -6,7 +6,7 @@ and saves those that it reads more than once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentwise.functions.text import title_case
@@ -21,6 +21,8 @@ MAILING_DAYS = 30
 BACKTEST_DAYS = 90
 #: Share of all customers, in percent, who must have rented both films of a rule.
 LEAST_SUPPORT_PERCENT = 1
+#: One customer in so many is held back from a mailing.
+HOLDOUT_PARTS = 10
 
 PICK_COLUMNS = [name for name in CAMPAIGN_COLUMNS if "_reco_" in name]
 
@@ -98,6 +100,47 @@ def write_sendable_campaign(spark: SparkSession, input_root: str, output_path: s
     return spark.read.parquet(output_path)
 
 
+def _holdout_groups(campaign: DataFrame, mailing: str) -> DataFrame:
+    customers = campaign.select("customer_id", "cat_1").distinct()
+    draw = F.xxhash64("customer_id", F.lit(mailing))
+    # Customers are numbered within small ranges of their draws, and ranges in turn,
+    # so no task holds everybody who likes a popular category.
+    drawn = save_table(customers.select("*", draw.alias("draw"), F.shiftright(draw, 52).alias("slot")), "draws")
+    number = F.row_number().over(Window.partitionBy("cat_1", "slot").orderBy("draw", "customer_id"))
+    by_category = Window.partitionBy("cat_1")
+    slots = drawn.groupBy("cat_1", "slot").agg(F.count(F.lit(1)).alias("n")).select(
+        "cat_1", "slot", F.floor(F.sum("n").over(by_category) / HOLDOUT_PARTS).alias("held"),
+        (F.sum("n").over(by_category.orderBy("slot")) - F.col("n")).alias("before"))
+    held = F.col("before") + F.col("number") <= F.col("held")
+    return drawn.withColumn("number", number).join(slots, ["cat_1", "slot"]).select(
+        "customer_id", "cat_1", F.when(held, "holdout").otherwise("mail").alias("send_group"))
+
+
+def campaign_holdout_groups(t: RentalTables, mailing: str = "campaign") -> DataFrame:
+    """A random tenth of the campaign's customers to hold back, so that its effect can be measured.
+
+    Columns: ``customer_id, cat_1`` and ``send_group``: holdout for a tenth of the
+    customers of each first category (rounded down), else mail.  The draw depends
+    on the customer's id and the name of the ``mailing`` only, so a rerun gives the
+    same groups, and another name gives others.
+    """
+    return _holdout_groups(CampaignPlan(t).with_saved_picks().campaign_dataset, mailing)
+
+
+def write_mailing_with_holdout(spark: SparkSession, input_root: str, mail_path: str, holdout_path: str,
+                               mailing: str = "campaign") -> None:
+    """Write the campaign rows to mail to ``mail_path`` and the customers held back to ``holdout_path``.
+
+    Both tables are replaced.  Compare later rentals of the two groups.
+    """
+    with own_stages(spark):
+        campaign = _with_saved_campaign(plan_for(spark, input_root)).campaign_dataset
+        groups = save_table(_holdout_groups(campaign, mailing), "send-groups")
+        held = groups.where("send_group = 'holdout'")
+        campaign.join(held, "customer_id", "left_anti").write.mode("overwrite").parquet(mail_path)
+        held.select("customer_id", "cat_1").write.mode("overwrite").parquet(holdout_path)
+
+
 def fallback_recommendations(t: RentalTables, picks: int = 3) -> DataFrame:
     """The most popular unseen films for each renter whom the campaign leaves out.
 

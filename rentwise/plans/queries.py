@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentwise.plans import audit, feed, ledger, mailing, stock, trends
+from rentwise.plans import audit, customers, feed, ledger, mailing, spend, stock, trends
 from rentwise.plans.campaign import ACTOR_PICK_STAGES, CAST_STAGES, CATEGORY_STAGES, SHARED_STAGES, CampaignPlan
 from rentwise.plans.exploration import ExplorationPlan
 from rentwise.sources.tables import load_tables, read_payments
@@ -343,6 +343,11 @@ def campaign_send_check(spark: SparkSession, root: str) -> DataFrame:
     return mailing.campaign_send_check(load_tables(spark, root))
 
 
+def campaign_holdout_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The campaign's customers, a random tenth of them held back to measure its effect."""
+    return mailing.campaign_holdout_groups(load_tables(spark, root))
+
+
 def fallback_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Popular unseen films for the renters whom the campaign leaves out."""
     return mailing.fallback_recommendations(load_tables(spark, root))
@@ -370,6 +375,11 @@ def film_copies_out_by_day(spark: SparkSession, root: str) -> DataFrame:
     return stock.film_copies_out_by_day(load_tables(spark, root))
 
 
+def film_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected rentals of each film in the next 30 days, with a backtest."""
+    return stock.film_demand_forecast(load_tables(spark, root))
+
+
 def month_end_restatement(spark: SparkSession, root: str) -> DataFrame:
     """Rental figures as known at each month's end, beside what is known now."""
     return ledger.month_end_restatement(load_tables(spark, root))
@@ -378,3 +388,30 @@ def month_end_restatement(spark: SparkSession, root: str) -> DataFrame:
 def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Unpaid and underpaid rentals, payments for unknown rentals and by somebody else."""
     return ledger.payment_reconciliation(load_tables(spark, root), read_payments(spark, root))
+
+
+# ---- customers -------------------------------------------------------------------
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Active customers and revenue per starting month and calendar month."""
+    return customers.cohort_retention(load_tables(spark, root), read_payments(spark, root))
+
+
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Customers scored by how recently, how often and for how much money they rent."""
+    return customers.customer_rfm_scores(load_tables(spark, root), read_payments(spark, root))
+
+
+def taste_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Eight groups of customers with similar shares of each category."""
+    return customers.taste_segments(load_tables(spark, root))
+
+
+def spend_favourites(spark: SparkSession, root: str) -> DataFrame:
+    """The categories and actor that each customer spent most on."""
+    return spend.spend_favourites(load_tables(spark, root), read_payments(spark, root))
+
+
+def spend_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """The films that earn most among those a customer hasn't rented, per favourite by spend."""
+    return spend.spend_recommendations(load_tables(spark, root), read_payments(spark, root))

@@ -1,12 +1,17 @@
-"""How many copies of each film are out, from the current version of every rental."""
+"""How many copies of each film are out and will be wanted, from the current version of every rental."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentwise.operators.feed import latest_versions
 from rentwise.sources.tables import RentalTables
+from rentwise.workspace import save_table
+
+#: Days of one forecast, and the weight of the newest such period against all earlier ones.
+FORECAST_DAYS = 30
+NEWEST_WEIGHT = 0.15
 
 
 def _times_out(t: RentalTables) -> DataFrame:
@@ -61,3 +66,40 @@ def film_copies_out_by_day(t: RentalTables) -> DataFrame:
     return (days.select(*place, "day", "by", most.alias("most"), before.alias("before")).join(copies, place)
             .select(*place, "day", "copies", (F.col("before") + F.col("most")).alias("peak_out"),
                     (F.col("before") + F.col("by")).alias("out_at_end")))
+
+
+def film_demand_forecast(t: RentalTables, days: int = FORECAST_DAYS, newest_weight: float = NEWEST_WEIGHT) -> DataFrame:
+    """Each film's expected rentals in the ``days`` after the newest rental.
+
+    Columns: ``film_id, expected_rentals, backtest_rentals`` (what the same
+    method would have forecast for the last period, from rentals before it) and
+    ``actual_rentals`` (those of the last period).
+
+    The forecast is an exponentially smoothed mean of the film's rentals per
+    period, where each older period counts ``1 - newest_weight`` times as much as
+    the next.  It is a weighted sum over the rentals, so one aggregation
+    gives both forecasts, and Spark sums popular films within each task first.
+    """
+    rentals = latest_versions(t.rental.select("rental_id", "last_update", "inventory_id", "rental_date")).where(
+        "rental_date is not null")
+    rented = save_table(rentals.join(t.inventory.select("inventory_id", "film_id"), "inventory_id").select(
+        "film_id", "rental_date"), "film-rentals")
+    newest, oldest = (rented.agg(x("rental_date")).scalar() for x in (F.max, F.min))
+
+    def age(moment: Column) -> Column:
+        """Whole periods from ``moment`` to the newest rental."""
+        return F.floor(F.extract(F.lit("DAY"), newest - moment) / days)
+
+    kept = 1 - newest_weight
+    periods = rented.groupBy("film_id", age(F.col("rental_date")).alias("age")).agg(F.count(F.lit(1)).alias("rentals"))
+    before = F.col("age") > 0
+
+    def mean(weighted: Column, length: Column) -> Column:
+        """``weighted`` over the sum of the weights of ``length`` periods."""
+        return F.coalesce(F.sum(weighted) * newest_weight / F.nullif(1 - F.pow(F.lit(kept), length), F.lit(0.0)), F.lit(0.0))
+
+    weight = F.pow(F.lit(kept), F.col("age"))
+    return periods.groupBy("film_id").agg(
+        mean(F.col("rentals") * weight, age(oldest) + 1).alias("expected_rentals"),
+        mean(F.when(before, F.col("rentals") * weight / kept), age(oldest)).alias("backtest_rentals"),
+        F.coalesce(F.sum(F.when(~before, F.col("rentals"))), F.lit(0)).alias("actual_rentals"))

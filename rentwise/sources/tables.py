@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RENTAL_SCHEMA = T.StructType([
@@ -90,6 +91,9 @@ PAYMENT_SCHEMA = T.StructType([
     T.StructField("payment_date", T.TimestampNTZType()),
 ])
 
+#: Type of sums of money.
+MONEY = "decimal(16,2)"
+
 RENTAL_COLUMNS = [f.name for f in RENTAL_SCHEMA.fields]
 
 
@@ -108,6 +112,12 @@ def read_payments(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(PAYMENT_SCHEMA).parquet(table_path(root, "payment"))
 
 
+def distinct_payments(payment: DataFrame) -> DataFrame:
+    """Each payment once, as repeated rows are copies: ``payment_id, customer_id, rental_id, amount, payment_date``."""
+    return payment.select("payment_id", "customer_id", "rental_id", F.col("amount").cast(MONEY).alias("amount"),
+                          "payment_date").distinct()
+
+
 @dataclass(frozen=True)
 class RentalTables:
     """The seven input tables as lazy DataFrames.
