@@ -21,6 +21,8 @@ MAILING_DAYS = 30
 BACKTEST_DAYS = 90
 #: Share of all customers, in percent, who must have rented both films of a rule.
 LEAST_SUPPORT_PERCENT = 1
+#: Films of one customer that a task pairs with as many others.
+BASKET_BLOCK = 1000
 #: One customer in so many is held back from a mailing.
 HOLDOUT_PARTS = 10
 
@@ -161,22 +163,28 @@ def fallback_recommendations(t: RentalTables, picks: int = 3) -> DataFrame:
     return ranked.select("customer_id", "reco_rank", "film_id", "title", "rental_count")
 
 
-def film_association_rules(t: RentalTables, percent: int = LEAST_SUPPORT_PERCENT) -> DataFrame:
+def film_association_rules(t: RentalTables, percent: int = LEAST_SUPPORT_PERCENT, block: int = BASKET_BLOCK) -> DataFrame:
     """Films that at least ``percent`` of all customers rented both of, one row per direction.
 
     Columns: ``film_id, other_film_id, shared_renters, confidence`` (share of
     the film's renters who rented the other one) and ``lift`` (that share over
     the other film's share of all customers).  A pair can only be that frequent
     if both films are, so rarer films leave the baskets before any are paired.
+    Baskets of more than ``block`` films are cut into blocks, and each two blocks
+    are paired on their own, so the busiest customer's pairs spread over tasks.
     """
     baskets = save_table(CampaignPlan(t).with_saved_reductions(CATEGORY_STAGES).seen_films, "baskets")
     customers = baskets.select("customer_id").distinct().count()
     renters = baskets.groupBy("film_id").agg(F.count(F.lit(1)).alias("renters")).where(
         F.col("renters") * 100 >= customers * percent)
     frequent = save_table(baskets.join(renters, "film_id"), "frequent-films")
-    other = frequent.select("customer_id", F.col("film_id").alias("other_film_id"),
-                            F.col("renters").alias("other_renters"))
-    pairs = (frequent.join(other, "customer_id").where("film_id < other_film_id")
+    blocks = frequent.groupBy("customer_id").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
+    cut = frequent.join(blocks, "customer_id").withColumn("own", F.pmod(F.xxhash64("film_id"), "blocks"))
+    each = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    first = cut.select("customer_id", "film_id", "renters", F.col("own").alias("block"), each.alias("other_block"))
+    other = cut.select("customer_id", F.col("film_id").alias("other_film_id"), F.col("renters").alias("other_renters"),
+                       each.alias("block"), F.col("own").alias("other_block"))
+    pairs = (first.join(other, ["customer_id", "block", "other_block"]).where("film_id < other_film_id")
              .groupBy("film_id", "other_film_id", "renters", "other_renters")
              .agg(F.count(F.lit(1)).alias("shared_renters"))
              .where(F.col("shared_renters") * 100 >= customers * percent))

@@ -115,9 +115,12 @@ def test_association_rules(spark, folder):
     n = len(baskets)
     want = {pair: (k, k / single[pair[0]], k * n / single[pair[0]] / single[pair[1]])
             for pair, k in shared.items() if 100 * k >= n}
-    got = {tuple(r[:2]): tuple(r[2:]) for r in q.film_association_rules(spark, folder).collect()}
-    assert want and got.keys() == want.keys()
-    assert all(got[pair] == pytest.approx(want[pair]) for pair in want)
+    in_blocks = mailing.film_association_rules(load_tables(spark, folder), block=5)
+    for rules in (q.film_association_rules(spark, folder), in_blocks):
+        found = rules.collect()
+        got = {tuple(r[:2]): tuple(r[2:]) for r in found}
+        assert want and got.keys() == want.keys() and len(found) == len(got)
+        assert all(got[pair] == pytest.approx(want[pair]) for pair in want)
 
 
 def test_backtest(spark, folder, world):
