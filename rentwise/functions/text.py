@@ -6,6 +6,8 @@ the rest of the stage instead of shipping rows to Python.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,7 +25,14 @@ def title_case(col: Column | str) -> Column:
     """
     col = F.col(col) if isinstance(col, str) else col
     pieces = F.regexp_extract_all(col, F.lit(_WORD_OR_GAP), 1)
-    return F.array_join(F.transform(pieces, lambda piece: F.initcap(piece)), "")
+
+    def joined(change: Callable[[Column], Column]) -> Column:
+        return F.array_join(F.transform(pieces, change), "")
+
+    # initcap looks for word breaks by Unicode's rules, at many times the cost of the
+    # rest; only letters beyond ASCII need it.
+    plain = joined(lambda piece: F.concat(F.upper(F.left(piece, F.lit(1))), F.lower(F.substr(piece, F.lit(2)))))
+    return F.when(F.octet_length(col) == F.char_length(col), plain).otherwise(joined(F.initcap))
 
 
 def as_text(col: Column | str) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentwise.sources.tables import RentalTables
@@ -68,6 +68,25 @@ def film_cast(t: RentalTables) -> DataFrame:
         "film_id", "actor_id", "first_name", "last_name")
 
 
+def actor_names(t: RentalTables) -> DataFrame:
+    """Each actor's distinct names: ``actor_id, name_number, first_name, last_name``.
+
+    The number is 1, unless an id comes with several names.
+    """
+    number = F.row_number().over(Window.partitionBy("actor_id").orderBy("first_name", "last_name"))
+    return t.actor.select("actor_id", "first_name", "last_name").distinct().select(
+        "actor_id", number.alias("name_number"), "first_name", "last_name")
+
+
+def cast_lists(cast: DataFrame, names: DataFrame) -> DataFrame:
+    """The links of :func:`film_cast` as one list a film: ``film_id, name_number, actor_ids``, repeats kept."""
+    known = names.select(F.col("actor_id").alias("_id"), "name_number", F.col("first_name").alias("_first"),
+                         F.col("last_name").alias("_last"))
+    same = ((F.col("actor_id") == F.col("_id")) & F.col("first_name").eqNullSafe(F.col("_first"))
+            & F.col("last_name").eqNullSafe(F.col("_last")))
+    return cast.join(known, same).groupBy("film_id", "name_number").agg(F.collect_list("actor_id").alias("actor_ids"))
+
+
 def rented_films(t: RentalTables) -> DataFrame:
     """Each rental whose copy names a catalogued film.
 

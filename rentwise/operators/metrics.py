@@ -28,6 +28,29 @@ def affinity_counts(rows: DataFrame, keys: Sequence[str], weight: str | None = N
     )
 
 
+def actor_counts(rented: DataFrame, names: DataFrame, keys: Sequence[str] = ("customer_id",)) -> DataFrame:
+    """Rentals, latest date and films per actor and ``keys``, which start with ``customer_id``.
+
+    ``rented`` has the keys, ``rental_count, latest_rental_date`` and the film's
+    ``name_number, actor_ids`` (:func:`~rentwise.operators.enrich.cast_lists`).
+    A film moves to its customer's task once, whatever the size of its cast; the
+    lists are taken apart there, and names, few next to rentals, are
+    added to the sums.  The lists grow several times when taken apart, so the
+    tasks keep their set number instead of being merged by their size before.  Columns: keys, ``actor_id, first_name, last_name,
+    rental_count, latest_rental_date, _films`` (rows of ``rented`` counted).
+    """
+    tasks = int(rented.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    moved = rented.select(*keys, "name_number", "actor_ids", "rental_count", "latest_rental_date").repartition(
+        tasks, "customer_id")
+    counts = (moved.withColumn("actor_id", F.explode("actor_ids"))
+              .groupBy(*keys, "actor_id", "name_number")
+              .agg(F.sum("rental_count").cast("long").alias("rental_count"),
+                   F.max("latest_rental_date").alias("latest_rental_date"),
+                   F.count(F.lit(1)).alias("_films")))
+    return counts.join(F.broadcast(names), ["actor_id", "name_number"]).select(
+        *keys, "actor_id", "first_name", "last_name", "rental_count", "latest_rental_date", "_films")
+
+
 def group_totals(counts: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """Sum of ``value`` per ``key`` as a bigint column ``name``."""
     return counts.groupBy(key).agg(F.sum(value).cast("long").alias(name))

@@ -264,13 +264,9 @@ class CampaignPlan:
     def actor_film_counts(self) -> DataFrame:
         """Actor counts plus ``_films``, the customer's rented films featuring the actor
         (counted per cast link, so never fewer than the distinct films)."""
-        per_link = self.customer_film_counts.join(self.film_cast, "film_id")
-        return (
-            per_link.groupBy("customer_id", "actor_id", "first_name", "last_name")
-            .agg(F.sum("rental_count").cast("long").alias("rental_count"),
-                 F.max("latest_rental_date").alias("latest_rental_date"),
-                 F.count(F.lit(1)).alias("_films"))
-        )
+        names = enrich.actor_names(self.t)
+        return metrics.actor_counts(
+            self.customer_film_counts.join(enrich.cast_lists(self.film_cast, names), "film_id"), names)
 
     @cached_property
     def actor_counts(self) -> DataFrame:
@@ -452,15 +448,16 @@ class CampaignPlan:
         """The same plan over saved reductions, film positions and category picks.
 
         The picks feed their own columns, the actor path's exclusions and its
-        bound, so without this they are worked out three times.  Both kinds of
-        film positions are found side by side, as neither needs the other.
+        bound, so without this they are worked out three times, and the favourite
+        actors, which feed sentences and picks, twice.  Both kinds of film
+        positions are found side by side, as neither needs the other.
         """
         plan = self.with_saved_reductions(stages)
         films, actors, ranked = side_by_side(lambda: plan.category_film_ranks, lambda: plan.actor_film_ranks,
                                              lambda: save_table(plan.ranked_categories, "ranked-categories"))
         return plan.given({"category_film_ranks": films, "actor_film_ranks": actors,
                            "ranked_categories": ranked}).with_saved_reductions(
-            ["category_recommendations"])
+            ["category_recommendations", "favourite_actors"])
 
 
 def plan_for(spark: SparkSession, root: str, **options) -> CampaignPlan:

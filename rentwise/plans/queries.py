@@ -30,6 +30,11 @@ def _shared_campaign(spark: SparkSession, root: str,
     return _campaign(spark, root).with_saved_reductions(stages)
 
 
+def _category_picks(spark: SparkSession, root: str) -> CampaignPlan:
+    """A campaign plan whose category picks are computed once, for queries without favourite actors."""
+    return _shared_campaign(spark, root, CATEGORY_STAGES).with_saved_reductions(["category_recommendations"])
+
+
 def _exploration(spark: SparkSession, root: str) -> ExplorationPlan:
     return ExplorationPlan(load_tables(spark, root))
 
@@ -141,12 +146,12 @@ def actor_film_popularity(spark: SparkSession, root: str) -> DataFrame:
 
 def actor_exclusions(spark: SparkSession, root: str) -> DataFrame:
     """Films an actor pick must skip: seen, or already picked by category."""
-    return _campaign(spark, root).with_saved_picks().actor_exclusions
+    return _category_picks(spark, root).actor_exclusions
 
 
 def exclusions_from_actor_path(spark: SparkSession, root: str) -> DataFrame:
     """The same exclusions with "seen" taken from the cast join."""
-    return _campaign(spark, root).with_saved_picks().exclusions_from_actor_path
+    return _category_picks(spark, root).exclusions_from_actor_path
 
 
 def actor_recommendations(spark: SparkSession, root: str) -> DataFrame:
@@ -280,7 +285,7 @@ def film_count_inflation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def actor_exclusion_path_diff(spark: SparkSession, root: str) -> DataFrame:
-    return audit.actor_exclusion_path_diff(_campaign(spark, root).with_saved_picks())
+    return audit.actor_exclusion_path_diff(_category_picks(spark, root))
 
 
 def category_name_collisions(spark: SparkSession, root: str) -> DataFrame:

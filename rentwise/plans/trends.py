@@ -83,12 +83,12 @@ def actor_trend_by_month(t: RentalTables) -> DataFrame:
     dated = t.rental.filter(F.col("rental_date").isNotNull()).select(
         "customer_id", "inventory_id", "rental_date",
         F.trunc(F.col("rental_date").cast("date"), "month").alias("month"))
-    cast = t.inventory.select("inventory_id", "film_id").join(enrich.film_cast(t), "film_id").drop("film_id")
-    counts = dated.join(cast, "inventory_id").groupBy(
-        "customer_id", "month", "actor_id", "first_name", "last_name").agg(
-        F.count(F.lit(1)).alias("rental_count"), F.max("rental_date").alias("_latest"))
-    favourites = top_k(counts, ["customer_id", "month"],
-                       [desc("rental_count"), desc("_latest"), asc("first_name"), asc("last_name")], 1, "_rank")
+    names = enrich.actor_names(t)
+    cast = t.inventory.select("inventory_id", "film_id").join(enrich.cast_lists(enrich.film_cast(t), names), "film_id")
+    rented = dated.join(cast, "inventory_id").withColumns(
+        {"rental_count": F.lit(1), "latest_rental_date": F.col("rental_date")})
+    favourites = top_k(metrics.actor_counts(rented, names, ["customer_id", "month"]), ["customer_id", "month"],
+                       [desc("rental_count"), desc("latest_rental_date"), asc("first_name"), asc("last_name")], 1, "_rank")
     number = F.dense_rank().over(Window.partitionBy("customer_id").orderBy("month"))
     last = F.lag("_number").over(Window.partitionBy("customer_id", "actor_id").orderBy("month"))
     kept = F.coalesce(last == F.col("_number") - 1, F.lit(False))
