@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from builders import build_tables, golden_tables
 
+from rentwise.operators import recommend
 from rentwise.plans.campaign import CampaignPlan
 from rentwise.streaming import jobs
 
@@ -30,3 +31,12 @@ def test_actors_with_one_id_and_repeated_rows_are_counted_as_joined(spark):
     rows = {(r.actor_id, r.first_name, r.last_name, r.rental_count, r.latest_rental_date.day)
             for r in CampaignPlan(t).actor_counts.collect()}
     assert rows == {(1, "ANN", "LEE", 2, 1), (1, "BOB", None, 1, 1), (2, "CY", "RAY", 5, 3)}
+
+
+def test_rows_are_repeated_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "REPEATS", 4)
+    monkeypatch.setattr(recommend, "REPEATED_ROWS", 5)
+    rows = recommend.repeat_rows(spark.createDataFrame([("a", 9), ("b", 4), ("c", 0)], "name string, n long"), "n")
+    assert rows.columns == ["name"]
+    assert sorted(r.name for r in rows.collect()) == ["a"] * 9 + ["b"] * 4
+    assert rows.rdd.getNumPartitions() == 3
