@@ -10,6 +10,7 @@ table unchanged.
 
 On a large cluster, set ``spark.sql.streaming.stateStore.providerClass`` to the
 RocksDB provider: the distinct-rental state grows with the number of rentals.
+The catalogue is joined once, when a job starts, not for every micro-batch.
 """
 
 from __future__ import annotations
@@ -39,6 +40,14 @@ def rental_stream(spark: SparkSession, landing: str,
     return reader.parquet(landing)
 
 
+def _join_copies(rentals: DataFrame, copies: DataFrame) -> DataFrame:
+    """Rentals with the facts of their copies, which are saved once for all micro-batches.
+
+    Copies grow with the rentals, so they are never sent whole to every executor.
+    """
+    return rentals.join(save_table(copies, "stream-copies").hint("merge"), "inventory_id")
+
+
 def _start(updates: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
            available_now: bool, name: str) -> StreamingQuery:
     writer = (updates.writeStream.outputMode("update").foreachBatch(handler)
@@ -75,9 +84,8 @@ def read_film_popularity(spark: SparkSession, output: str) -> DataFrame:
 
 def category_count_updates(rentals: DataFrame, catalogue: RentalTables) -> DataFrame:
     """Running rentals and latest date per customer and category name."""
-    copies = enrich.copy_categories(catalogue, "inner")
-    joined = rentals.select("customer_id", "rental_date", "inventory_id").join(copies,
-                                                                              "inventory_id")
+    copies = enrich.copy_categories(catalogue, "inner").select("inventory_id", "category_name")
+    joined = _join_copies(rentals.select("customer_id", "rental_date", "inventory_id"), copies)
     return joined.groupBy("customer_id", "category_name").agg(
         F.count(F.lit(1)).alias("rental_count"), F.max("rental_date").alias("latest_rental_date"))
 
@@ -86,8 +94,7 @@ def customer_film_updates(rentals: DataFrame, catalogue: RentalTables) -> DataFr
     """Running rentals and latest date per customer and catalogued film."""
     copies = catalogue.inventory.select("inventory_id", "film_id").join(
         catalogue.film.select("film_id"), "film_id")
-    joined = rentals.select("customer_id", "rental_date", "inventory_id").join(copies,
-                                                                              "inventory_id")
+    joined = _join_copies(rentals.select("customer_id", "rental_date", "inventory_id"), copies)
     return joined.groupBy("customer_id", "film_id").agg(
         F.count(F.lit(1)).alias("rental_count"), F.max("rental_date").alias("latest_rental_date"))
 
@@ -98,7 +105,7 @@ def film_distinct_rental_updates(rentals: DataFrame, catalogue: RentalTables) ->
     copies = (catalogue.inventory.select("inventory_id", "film_id")
               .join(catalogue.film.select("film_id"), "film_id")
               .join(cast_films, "film_id", "left_semi"))
-    pairs = rentals.select("rental_id", "inventory_id").join(copies, "inventory_id")
+    pairs = _join_copies(rentals.select("rental_id", "inventory_id"), copies)
     return (pairs.select("film_id", "rental_id").dropDuplicates(["film_id", "rental_id"])
             .groupBy("film_id").agg(F.count(F.lit(1)).alias("rental_count")))
 

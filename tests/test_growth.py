@@ -40,3 +40,10 @@ def test_rows_are_repeated_in_parts(spark, monkeypatch):
     assert rows.columns == ["name"]
     assert sorted(r.name for r in rows.collect()) == ["a"] * 9 + ["b"] * 4
     assert rows.rdd.getNumPartitions() == 3
+
+
+def test_streams_never_broadcast_copies(spark):
+    """Copies grow with rentals, so sending them whole for every micro-batch does not last."""
+    t = golden_tables(spark)
+    for updates in (jobs.category_count_updates, jobs.customer_film_updates, jobs.film_distinct_rental_updates):
+        assert "Broadcast" not in _plan(updates(t.rental, t))
