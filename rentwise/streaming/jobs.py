@@ -8,14 +8,15 @@ repeats rows.  Each micro-batch's changed aggregates are added to a keyed output
 table, tagged with the batch id, so replaying a batch after a failure leaves the
 table unchanged.
 
-On a large cluster, set ``spark.sql.streaming.stateStore.providerClass`` to the
-RocksDB provider: the distinct-rental state grows with the number of rentals.
+State is kept in RocksDB: the distinct-rental state grows with the number of
+rentals, and Spark's in-memory store copies all of it for every micro-batch.
 The catalogue is joined once, when a job starts, not for every micro-batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,12 @@ from rentwise.sources.tables import RENTAL_SCHEMA, RentalTables
 from rentwise.workspace import own_stages, save_table
 
 BATCH = "_batch"
+#: Each micro-batch costs what it changes, not what the state holds.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def rental_stream(spark: SparkSession, landing: str,
@@ -40,6 +47,19 @@ def rental_stream(spark: SparkSession, landing: str,
     return reader.parquet(landing)
 
 
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside take :data:`STATE_SETTINGS`; the session's own settings come back after."""
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    try:
+        for key, value in STATE_SETTINGS.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def _join_copies(rentals: DataFrame, copies: DataFrame) -> DataFrame:
     """Rentals with the facts of their copies, which are saved once for all micro-batches.
 
@@ -54,7 +74,8 @@ def _start(updates: DataFrame, checkpoint: str, handler: Callable[[DataFrame, in
               .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}"))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with _state_settings(updates.sparkSession):
+        return writer.start()
 
 
 def _merger(spark: SparkSession, target: str, keys: list[str]) -> Callable[[DataFrame, int], None]:

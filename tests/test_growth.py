@@ -47,3 +47,11 @@ def test_streams_never_broadcast_copies(spark):
     t = golden_tables(spark)
     for updates in (jobs.category_count_updates, jobs.customer_film_updates, jobs.film_distinct_rental_updates):
         assert "Broadcast" not in _plan(updates(t.rental, t))
+
+
+def test_stream_state_settings_end_with_the_start(spark):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    with jobs._state_settings(spark):
+        assert spark.conf.get(key).endswith("RocksDBStateStoreProvider")
+    assert spark.conf.get(key) == before
