@@ -10,7 +10,6 @@ table unchanged.
 
 State is kept in RocksDB: the distinct-rental state grows with the number of
 rentals, and Spark's in-memory store copies all of it for every micro-batch.
-The catalogue is joined once, when a job starts, not for every micro-batch.
 """
 
 from __future__ import annotations
@@ -61,11 +60,11 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
 
 
 def _join_copies(rentals: DataFrame, copies: DataFrame) -> DataFrame:
-    """Rentals with the facts of their copies, which are saved once for all micro-batches.
+    """Rentals with the facts of their copies.
 
-    Copies grow with the rentals, so they are never sent whole to every executor.
+    Copies grow with the rentals, so this join never sends them whole to every executor.
     """
-    return rentals.join(save_table(copies, "stream-copies").hint("merge"), "inventory_id")
+    return rentals.join(copies.hint("merge"), "inventory_id")
 
 
 def _start(updates: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],

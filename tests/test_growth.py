@@ -46,7 +46,7 @@ def test_streams_never_broadcast_copies(spark):
     """Copies grow with rentals, so sending them whole for every micro-batch does not last."""
     t = golden_tables(spark)
     for updates in (jobs.category_count_updates, jobs.customer_film_updates, jobs.film_distinct_rental_updates):
-        assert "Broadcast" not in _plan(updates(t.rental, t))
+        assert "SortMergeJoin [inventory_id" in _plan(updates(t.rental, t))
 
 
 def test_stream_state_settings_end_with_the_start(spark):
