@@ -158,3 +158,12 @@ def test_stream_leaves_no_stages_behind(spark, scratch):
     tables, before = golden_tables(spark), set(os.listdir(root))
     _run(spark, tables, scratch, lambda r, o, c: jobs.start_top_categories(spark, r, tables, o, c, available_now=True))
     assert set(os.listdir(root)) == before
+
+
+def test_favourites_need_only_changed_counts(spark, scratch, monkeypatch):
+    tables = golden_tables(spark)
+    # Reading the merged counts for every batch would cost what all customers hold.
+    read = []
+    monkeypatch.setattr(jobs, "read_merged", lambda s, target, *_, **__: read.append(target))
+    _run(spark, tables, scratch, lambda r, o, c: jobs.start_top_categories(spark, r, tables, o, c, available_now=True))
+    assert read == []
