@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Rentals whose cast lists one task takes apart, so that their sums fit in its memory.
+RENTALS_A_TASK = 100_000
+
 
 def affinity_counts(rows: DataFrame, keys: Sequence[str], weight: str | None = None,
                     date_col: str = "rental_date") -> DataFrame:
@@ -28,7 +31,8 @@ def affinity_counts(rows: DataFrame, keys: Sequence[str], weight: str | None = N
     )
 
 
-def actor_counts(rented: DataFrame, names: DataFrame, keys: Sequence[str] = ("customer_id",)) -> DataFrame:
+def actor_counts(rented: DataFrame, names: DataFrame, rentals: int,
+                 keys: Sequence[str] = ("customer_id",)) -> DataFrame:
     """Rentals, latest date and films per actor and ``keys``, which start with ``customer_id``.
 
     ``rented`` has the keys, ``rental_count, latest_rental_date`` and the film's
@@ -36,13 +40,12 @@ def actor_counts(rented: DataFrame, names: DataFrame, keys: Sequence[str] = ("cu
     A film moves to its customer's task once, whatever the size of its cast; the
     lists are taken apart there, and names, few next to rentals, are
     added to the sums.  The lists grow several times when taken apart, so the
-    tasks keep their set number instead of being merged by their size before.  Columns: keys, ``actor_id, first_name, last_name,
+    number of tasks follows ``rentals``, about how many rows ``rented`` has, instead
+    of their size before.  Columns: keys, ``actor_id, first_name, last_name,
     rental_count, latest_rental_date, _films`` (rows of ``rented`` counted).
     """
-    tasks = int(rented.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    moved = rented.select(*keys, "name_number", "actor_ids", "rental_count", "latest_rental_date").repartition(
-        tasks, "customer_id")
-    counts = (moved.withColumn("actor_id", F.explode("actor_ids"))
+    moved = rented.select(*keys, "name_number", "actor_ids", "rental_count", "latest_rental_date")
+    counts = (each_actor(moved, rentals)
               .groupBy(*keys, "actor_id", "name_number")
               .agg(F.sum("rental_count").cast("long").alias("rental_count"),
                    F.max("latest_rental_date").alias("latest_rental_date"),
@@ -51,6 +54,12 @@ def actor_counts(rented: DataFrame, names: DataFrame, keys: Sequence[str] = ("cu
         *keys, "actor_id", "first_name", "last_name", "rental_count", "latest_rental_date", "_films")
 
 
+def each_actor(rented: DataFrame, rentals: int) -> DataFrame:
+    """One row per actor of the list ``actor_ids``, as ``actor_id``, with all of a customer's rows in one task."""
+    tasks = max(int(rented.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rentals // RENTALS_A_TASK))
+    return rented.repartition(tasks, "customer_id").withColumn("actor_id", F.explode("actor_ids")).drop("actor_ids")
+
+
 def group_totals(counts: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """Sum of ``value`` per ``key`` as a bigint column ``name``."""
     return counts.groupBy(key).agg(F.sum(value).cast("long").alias(name))

@@ -265,8 +265,9 @@ class CampaignPlan:
         """Actor counts plus ``_films``, the customer's rented films featuring the actor
         (counted per cast link, so never fewer than the distinct films)."""
         names = enrich.actor_names(self.t)
+        rows = self.base.get("customer_film_counts", self.t.rental).count()
         return metrics.actor_counts(
-            self.customer_film_counts.join(enrich.cast_lists(self.film_cast, names), "film_id"), names)
+            self.customer_film_counts.join(enrich.cast_lists(self.film_cast, names), "film_id"), names, rows)
 
     @cached_property
     def actor_counts(self) -> DataFrame:

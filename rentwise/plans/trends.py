@@ -87,7 +87,7 @@ def actor_trend_by_month(t: RentalTables) -> DataFrame:
     cast = t.inventory.select("inventory_id", "film_id").join(enrich.cast_lists(enrich.film_cast(t), names), "film_id")
     rented = dated.join(cast, "inventory_id").withColumns(
         {"rental_count": F.lit(1), "latest_rental_date": F.col("rental_date")})
-    favourites = top_k(metrics.actor_counts(rented, names, ["customer_id", "month"]), ["customer_id", "month"],
+    favourites = top_k(metrics.actor_counts(rented, names, t.rental.count(), ["customer_id", "month"]), ["customer_id", "month"],
                        [desc("rental_count"), desc("latest_rental_date"), asc("first_name"), asc("last_name")], 1, "_rank")
     number = F.dense_rank().over(Window.partitionBy("customer_id").orderBy("month"))
     last = F.lag("_number").over(Window.partitionBy("customer_id", "actor_id").orderBy("month"))
