@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentwise.operators import recommend
+from rentwise.operators import metrics, recommend
 from rentwise.operators.feed import latest_versions
 from rentwise.operators.ranking import asc, desc, top_k
 from rentwise.sources.tables import MONEY, RentalTables, distinct_payments
@@ -43,7 +43,10 @@ def _favourites(t: RentalTables, spent: DataFrame) -> DataFrame:
     totals = F.sum("spend").cast(MONEY).alias("spend"), F.max("latest").alias("latest")
     by_category = spent.join(_category_films(t), "film_id").groupBy("customer_id", "category_name").agg(*totals)
     categories = top_k(by_category, ["customer_id"], [desc("spend"), desc("latest"), asc("category_name")], 2, "place")
-    by_actor = spent.join(_actor_films(t), "film_id").groupBy("customer_id", "actor_id").agg(*totals)
+    # A film moves to its customer's task once, whatever the size of its cast.
+    casts = _actor_films(t).groupBy("film_id").agg(F.collect_list("actor_id").alias("actor_ids"))
+    by_actor = metrics.each_actor(spent.join(casts, "film_id").drop("film_id"), spent.count()).groupBy(
+        "customer_id", "actor_id").agg(*totals)
     names = t.actor.select("actor_id", "first_name", "last_name")
     actors = top_k(by_actor.join(names, "actor_id", "left"), ["customer_id"],
                    [desc("spend"), desc("latest"), asc("first_name"), asc("last_name")], 1, "place")
