@@ -36,8 +36,9 @@ UNKNOWN_LANGUAGE = "und"
 
 #: Hash slots for words and phrases: 32 MB of bits.
 SLOTS = 1 << 28
-#: Bytes of text whose windows are counted together before they leave a task.
-SLICE_BYTES = 6_000_000
+#: Bytes of text whose windows are counted together before they leave a task.  Counting
+#: holds about 30 times as much, in every task at once.
+SLICE_BYTES = 2_000_000
 
 _WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 _BREAKS = np.zeros(256, bool)

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from rentwise.llm.collocations import collocations
+from rentwise.llm.collocations import SLOTS, _count_slots, collocations
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +65,20 @@ def test_collocations_equal_plain_counts(spark, rows, least, kept):
 
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
+
+
+def test_counting_holds_little_memory():
+    """However many texts a task gets at once, it counts them in small parts."""
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(50_000)}" for _ in range(500)) for _ in range(3000)]
+    batch = pa.record_batch({"lang": ["en"] * len(texts), "text": texts})
+    bitmap = SimpleNamespace(value=np.zeros(SLOTS // 8, np.uint8))
+    tracemalloc.start()
+    try:
+        counted = sum(part.column("n").to_numpy().sum() for part in _count_slots(bitmap, 2)(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    # Each text has 500 words and 499 pairs.
+    assert counted == 3000 * 999
+    assert peak < 90e6, peak
