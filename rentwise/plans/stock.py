@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentwise.operators.feed import latest_versions
+from rentwise.operators.metrics import deal
 from rentwise.sources.tables import RentalTables
 from rentwise.workspace import save_table
 
@@ -14,12 +15,15 @@ FORECAST_DAYS = 30
 NEWEST_WEIGHT = 0.15
 
 
-def _times_out(t: RentalTables) -> DataFrame:
+def _times_out(t: RentalTables, rows: int) -> DataFrame:
     """When each copy was out, without overlaps: ``inventory_id, start, end`` (null: still out).
 
-    A rental without a return date lasts until the copy is rented again.
+    A rental without a return date lasts until the copy is rented again.  ``rows``
+    is the size of the rental table.
     """
-    rentals = latest_versions(t.rental).where("inventory_id is not null and rental_date is not null")
+    rentals = latest_versions(t.rental.select("rental_id", "last_update", "inventory_id", "rental_date", "return_date"))
+    # All that follows is done copy by copy, so the rentals move once.
+    rentals = deal(rentals.where("inventory_id is not null and rental_date is not null"), rows, "inventory_id")
     returned = F.when(F.col("return_date") > F.col("rental_date"), F.col("return_date"))
     starts = rentals.groupBy("inventory_id", F.col("rental_date").alias("start")).agg(
         F.max(returned).alias("returned"), F.bool_or(F.col("return_date").isNull()).alias("open"))
@@ -48,15 +52,17 @@ def film_copies_out_by_day(t: RentalTables) -> DataFrame:
     popular film.
     """
     place = ["film_id", "store_id"]
+    rows = t.rental.count()
     change = F.explode(F.array(F.struct(F.col("start").alias("moment"), F.lit(1).alias("by")),
                                F.struct(F.col("end").alias("moment"), F.lit(-1).alias("by"))))
-    changes = (_times_out(t).select("inventory_id", change.alias("change"))
+    changes = (_times_out(t, rows).select("inventory_id", change.alias("change"))
                .join(t.inventory.select("inventory_id", *place), "inventory_id")
                .where("change.moment is not null")
-               .groupBy(*place, F.col("change.moment").alias("moment")).agg(F.sum("change.by").alias("by")).where("by <> 0"))
-    day = F.to_date("moment")
+               .select(*place, F.to_date("change.moment").alias("day"), "change.moment", "change.by"))
+    changes = (deal(changes, rows, *place, "day").groupBy(*place, "day", "moment")
+               .agg(F.sum("by").alias("by")).where("by <> 0"))
     so_far = F.sum("by").over(Window.partitionBy(*place, "day").orderBy("moment"))
-    days = (changes.withColumn("day", day).withColumn("so_far", so_far).groupBy(*place, "day").agg(
+    days = (changes.withColumn("so_far", so_far).groupBy(*place, "day").agg(
         F.sum("by").alias("by"), F.max("so_far").alias("most"), F.min("moment").alias("first")))
     # What was out before counts for the day, unless that changed at midnight.
     most = F.when(F.col("first") > F.col("day").cast("timestamp_ntz"), F.greatest("most", F.lit(0))).otherwise(F.col("most"))

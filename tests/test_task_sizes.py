@@ -6,6 +6,7 @@ import pytest
 from builders import golden_tables
 
 from rentwise.operators import metrics
+from rentwise.plans import stock
 from rentwise.plans.campaign import CampaignPlan
 
 
@@ -34,3 +35,9 @@ def small_tasks(spark, monkeypatch):
 def test_picks_get_more_tasks_with_more_films_seen(spark, small_tasks):
     plan = CampaignPlan(golden_tables(spark))
     assert plan.category_recommendations.rdd.getNumPartitions() == plan.seen_films.count() > 2
+
+
+def test_times_out_get_more_tasks_with_more_rentals(spark, small_tasks):
+    tables = golden_tables(spark)
+    rentals = tables.rental.count()
+    assert stock._times_out(tables, rentals).rdd.getNumPartitions() == rentals > 2
