@@ -76,12 +76,15 @@ def recommend_unseen(favourites: DataFrame, items: DataFrame, excluded: DataFram
     ranked = items if "_pos" in items.columns else rank_items(items, group, score, title)
 
     if skip_bound is None:
-        # How many of each group's items every customer has excluded.
+        # How many items of their favourite groups every customer has excluded. An excluded
+        # item moves to its customer's task once, whatever the number of its groups.
+        groups = ranked.groupBy(item).agg(F.collect_set(group).alias("_groups"))
+        wanted = favourites.groupBy("customer_id").agg(F.collect_set(group).alias("_wanted"))
         excluded_in_group = (
-            excluded.select("customer_id", item).distinct()
-            .join(ranked.select(group, item), item)
+            excluded.select("customer_id", item).join(groups, item).join(wanted, "customer_id")
+            .withColumn(group, F.explode(F.array_intersect("_groups", "_wanted")))
             .groupBy("customer_id", group)
-            .agg(F.count(F.lit(1)).alias("_skip"))
+            .agg(F.count_distinct(item).alias("_skip"))
         )
         favourites = favourites.join(excluded_in_group, ["customer_id", group], "left")
     else:

@@ -33,6 +33,28 @@ def test_actors_with_one_id_and_repeated_rows_are_counted_as_joined(spark):
     assert rows == {(1, "ANN", "LEE", 2, 1), (1, "BOB", None, 1, 1), (2, "CY", "RAY", 5, 3)}
 
 
+def test_excluded_items_are_counted_without_moving_once_for_each_group(spark):
+    """Films have many actors, of whom a customer favours few."""
+    keep = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(keep)
+    spark.conf.set(keep, "-1")
+    try:
+        items = spark.createDataFrame(
+            [(g, f, f"T{f}", 10 - f) for g in range(5) for f in range(6)],
+            "actor_id long, film_id long, title string, rental_count long")
+        favourites = spark.createDataFrame([(1, 0), (2, 3)], "customer_id long, actor_id long")
+        seen = spark.createDataFrame([(1, 0), (1, 0), (1, 2), (2, 5)], "customer_id long, film_id long")
+        picks = recommend.recommend_unseen(favourites, items, seen, "actor_id", ["customer_id"], k=2)
+        plan = _plan(picks)
+        rows = {(r.customer_id, r.film_id, r.reco_rank) for r in picks.collect()}
+    finally:
+        spark.conf.set(keep, before)
+    assert rows == {(1, 1, 1), (1, 3, 2), (2, 0, 1), (2, 1, 2)}
+    above, found, _ = plan.partition("Generate explode(array_intersect(")
+    assert found
+    assert "[count(distinct film_id" in above.rpartition("Exchange")[2]
+
+
 def test_rows_are_repeated_in_parts(spark, monkeypatch):
     monkeypatch.setattr(recommend, "REPEATS", 4)
     monkeypatch.setattr(recommend, "REPEATED_ROWS", 5)
