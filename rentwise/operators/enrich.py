campaign_changes: reduce the rental table once for both campaigns

Symptom: campaign_changes compares two campaigns and worked out each from scratch, and within each it went back to the rentals per customer and film for totals, averages and film positions.
Evidence: Over 3.1 million rentals it read 92.2 million rows and shuffled 1420 MB; four joins of rentals with films and four recounts of all categories were repeats.
Fix: One reduction now counts all rentals and the earlier ones side by side, and every campaign takes totals, averages and film positions from the category counts and film counts it has saved.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4797 -> 3004 s, shuffle 13.73 -> 11.30 GB, spill 0.00 -> 0.00 GB, read 6.98 -> 5.24 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 575 -> 541 MB; at 6 GB of input CPU 21226 -> 13880 s, shuffle 99.65 -> 78.60 GB, spill 1.60 -> 1.64 GB, read 44.28 -> 33.01 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 1143 -> 1191 MB.

@@ -87,16 +87,17 @@ def cast_lists(cast: DataFrame, names: DataFrame) -> DataFrame:
     return cast.join(known, same).groupBy("film_id", "name_number").agg(F.collect_list("actor_id").alias("actor_ids"))
 
 
-def rented_films(t: RentalTables) -> DataFrame:
+def rented_films(t: RentalTables, rental_columns: Sequence[str] = ()) -> DataFrame:
     """Each rental whose copy names a catalogued film.
 
-    Columns: ``customer_id, rental_id, rental_date, film_id, title``.
+    Columns: ``customer_id, rental_id, rental_date, film_id, title``, followed by
+    any ``rental_columns`` of the rental table.
     """
-    rental = t.rental.select("customer_id", "rental_id", "rental_date", "inventory_id")
+    rental = t.rental.select("customer_id", "rental_id", "rental_date", "inventory_id", *rental_columns)
     copies = t.inventory.select("inventory_id", "film_id").join(
         t.film.select("film_id", "title"), "film_id")
     return rental.join(copies, "inventory_id").select(
-        "customer_id", "rental_id", "rental_date", "film_id", "title")
+        "customer_id", "rental_id", "rental_date", "film_id", "title", *rental_columns)
 
 
 def rentals_with_actors(t: RentalTables) -> DataFrame:

@@ -17,17 +17,26 @@ RENTALS_A_TASK = 100_000
 
 
 def affinity_counts(rows: DataFrame, keys: Sequence[str], weight: str | None = None,
-                    date_col: str = "rental_date") -> DataFrame:
+                    date_col: str = "rental_date", part: str | None = None) -> DataFrame:
     """Rows per group and the latest non-NULL date: ``keys..., rental_count, latest_rental_date``.
 
     With ``weight`` the count is the sum of that column, so rows that were
     pre-aggregated elsewhere (for example per customer and film) count as the
     rows they stand for.
+
+    ``part`` names a boolean column. Its name, followed by ``_count`` and
+    ``_latest_date``, then gives the same figures over the rows where it is true,
+    and NULL for a group without such rows.
     """
     count = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    of_part = [] if part is None else [
+        F.sum(F.when(F.col(part), F.lit(1) if weight is None else F.col(weight))).cast("long").alias(f"{part}_count"),
+        F.max(F.when(F.col(part), F.col(date_col))).alias(f"{part}_latest_date"),
+    ]
     return rows.groupBy(*keys).agg(
         count.cast("long").alias("rental_count"),
         F.max(date_col).alias("latest_rental_date"),
+        *of_part,
     )
 
 
@@ -86,11 +95,16 @@ def floor_column(df: DataFrame, column: str) -> DataFrame:
     return df.withColumn(column, F.floor(column).cast("long"))
 
 
-def distinct_count(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+def distinct_count(rows: DataFrame, key: str, value: str, name: str, part: str | None = None) -> DataFrame:
     """Exact number of distinct ``value`` per ``key``.
 
     Deduplicating the pairs first lets the exchange carry each pair once, with
-    map-side deduplication, before counting per key.
+    map-side deduplication, before counting per key.  ``part`` works as in
+    :func:`affinity_counts` and adds its ``_count``.
     """
-    return rows.select(key, value).distinct().groupBy(key).agg(
-        F.count(value).cast("long").alias(name))
+    if part is None:
+        return rows.select(key, value).distinct().groupBy(key).agg(F.count(value).cast("long").alias(name))
+    pairs = rows.groupBy(key, value).agg(F.bool_or(part).alias(part))
+    known = F.col(value).isNotNull().cast("long")
+    return pairs.groupBy(key).agg(F.count(value).cast("long").alias(name),
+                                  F.sum(F.when(F.col(part), known)).alias(f"{part}_count"))

@@ -27,7 +27,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentwise.functions.numeric import fraction_ahead, top_percent, whole_percent_half_up
@@ -99,9 +99,13 @@ class CampaignPlan:
     @cached_property
     def film_distinct_rentals(self) -> DataFrame:
         """Distinct rental ids per film with a cast: ``film_id, rental_count``."""
+        return metrics.distinct_count(self.rented_cast_films, "film_id", "rental_id", "rental_count")
+
+    @cached_property
+    def rented_cast_films(self) -> DataFrame:
+        """The rows of :attr:`rented_films` whose film has a cast."""
         cast_films = self.film_cast.select("film_id").distinct()
-        rentals = self.rented_films.join(cast_films, "film_id", "left_semi")
-        return metrics.distinct_count(rentals, "film_id", "rental_id", "rental_count")
+        return self.rented_films.join(cast_films, "film_id", "left_semi")
 
     # ---- catalogue ---------------------------------------------------------
     @cached_property
@@ -451,15 +455,44 @@ class CampaignPlan:
 
         The picks feed their own columns, the actor path's exclusions and its
         bound, so without this they are worked out three times, and the favourite
-        actors, which feed sentences and picks, twice.  Both kinds of film
-        positions are found side by side, as neither needs the other.
+        actors, which feed sentences and picks, twice.  The ranked categories hold
+        every category count, so totals and averages start from them, and
+        film positions start from the saved rentals per film.  Both kinds of
+        film positions are found side by side, as neither needs the other.
         """
-        plan = self.with_saved_reductions(stages)
-        films, actors, ranked = side_by_side(lambda: plan.category_film_ranks, lambda: plan.actor_film_ranks,
-                                             lambda: save_table(plan.ranked_categories, "ranked-categories"))
+        plan = self.with_saved_reductions(stages) if stages else self
+        plan = plan.with_saved_reductions(["ranked_categories", "film_rows"])
+        films, actors = side_by_side(lambda: plan.category_film_ranks, lambda: plan.actor_film_ranks)
         return plan.given({"category_film_ranks": films, "actor_film_ranks": actors,
-                           "ranked_categories": ranked}).with_saved_reductions(
-            ["category_recommendations", "favourite_actors"])
+                           "category_film_counts": plan.ranked_categories.drop("category_rank", "_w")}
+                          ).with_saved_reductions(["category_recommendations", "favourite_actors"])
+
+
+def now_and_earlier(t: RentalTables, is_earlier: Column) -> tuple[CampaignPlan, CampaignPlan]:
+    """Plans over all rentals of ``t`` and over those where ``is_earlier`` is true, with saved reductions.
+
+    The two share most rentals and all of the catalogue, so each reduction runs
+    once and counts both.
+    """
+    marked = t.with_rental(t.rental.withColumn("earlier", F.coalesce(is_earlier, F.lit(False))))
+    rented = CampaignPlan(t, base={"rented_films": enrich.rented_films(marked, ["earlier"])})
+    both = rented.given({
+        "customer_film_counts": metrics.affinity_counts(
+            rented.rented_films, ["customer_id", "film_id"], part="earlier"),
+        "film_distinct_rentals": metrics.distinct_count(
+            rented.rented_cast_films, "film_id", "rental_id", "rental_count", part="earlier"),
+    }).with_saved_reductions()
+    catalogue = {"film_category_names": both.film_category_names, "film_cast": both.film_cast}
+    counts, films = both.customer_film_counts, both.film_distinct_rentals
+    count = F.col("earlier_count").alias("rental_count")
+    now = CampaignPlan(t, base=catalogue | {
+        "customer_film_counts": counts.drop("earlier_count", "earlier_latest_date"),
+        "film_distinct_rentals": films.drop("earlier_count")})
+    earlier = CampaignPlan(t.with_rental(t.rental.where(is_earlier)), base=catalogue | {
+        "customer_film_counts": counts.where("earlier_count is not null").select(
+            "customer_id", "film_id", count, F.col("earlier_latest_date").alias("latest_rental_date")),
+        "film_distinct_rentals": films.where("earlier_count is not null").select("film_id", count)})
+    return now, earlier
 
 
 def plan_for(spark: SparkSession, root: str, **options) -> CampaignPlan:

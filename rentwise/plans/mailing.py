@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rentwise.functions.text import title_case
 from rentwise.operators import feed, recommend
 from rentwise.operators.ranking import asc, desc, top_k
-from rentwise.plans.campaign import CAMPAIGN_COLUMNS, CATEGORY_STAGES, CampaignPlan, plan_for
+from rentwise.plans.campaign import CAMPAIGN_COLUMNS, CATEGORY_STAGES, CampaignPlan, now_and_earlier, plan_for
 from rentwise.sources.tables import RentalTables
 from rentwise.workspace import own_stages, save_table
 
@@ -42,11 +42,11 @@ def campaign_changes(t: RentalTables, days: int = MAILING_DAYS) -> DataFrame:
     ``customer_id`` and ``change``: new, dropped, same or changed.  Rows are
     compared as a bag, NULLs equal to each other.
     """
-    earlier = t.with_rental(t.rental.where(F.col("last_update") <= _days_before_newest(t.rental, days)))
+    plans = now_and_earlier(t, F.col("last_update") <= _days_before_newest(t.rental, days))
     one, zero = F.lit(1), F.lit(0)
-    now = CampaignPlan(t).with_saved_picks().campaign_dataset.select("*", one.alias("_now"), zero.alias("_before"))
-    before = CampaignPlan(earlier).with_saved_picks().campaign_dataset.select(
-        "*", zero.alias("_now"), one.alias("_before"))
+    now, before = (plan.with_saved_picks(()).campaign_dataset for plan in plans)
+    now = now.select("*", one.alias("_now"), zero.alias("_before"))
+    before = before.select("*", zero.alias("_now"), one.alias("_before"))
     rows = now.unionByName(before).groupBy(*CAMPAIGN_COLUMNS).agg(
         F.sum("_now").alias("_now"), F.sum("_before").alias("_before"))
     change = (F.when(F.sum("_before") == 0, "new").when(F.sum("_now") == 0, "dropped")

@@ -8,11 +8,13 @@ from itertools import permutations
 
 import pytest
 from builders import build_tables, golden_tables
+from pyspark.sql import functions as F
 from sample_data import data_dir
 
+from rentwise.operators import enrich
 from rentwise.plans import mailing, trends
 from rentwise.plans import queries as q
-from rentwise.plans.campaign import CampaignPlan
+from rentwise.plans.campaign import CampaignPlan, now_and_earlier
 from rentwise.sources.tables import load_tables
 
 
@@ -183,3 +185,35 @@ def test_empty_rentals(spark):
                 mailing.film_association_rules, mailing.recommendation_backtest, mailing.recommended_film_stock,
                 trends.actor_trend_by_month, trends.lapsed_customers):
         assert job(t).collect() == [], job.__name__
+
+
+def test_both_campaigns_of_a_comparison_share_one_reduction(spark, monkeypatch):
+    """Rentals are joined with their films once, for the campaign of today and the earlier one."""
+    calls, rented = [], enrich.rented_films
+    monkeypatch.setattr(enrich, "rented_films", lambda *a: calls.append(a) or rented(*a))
+    assert {r.change for r in mailing.campaign_changes(golden_tables(spark)).collect()} <= {"new"}
+    assert len(calls) == 1
+
+
+def test_earlier_rentals_are_counted_as_if_alone(spark):
+    """Rows without a stamp, id, date or customer, and ids with versions on both sides of the day."""
+    t = golden_tables(spark)
+    stamp = dt.datetime(2024, 1, 10)
+    odd = [(1, dt.datetime(2024, 1, 1), 10, 1, None, 1, stamp), (1, dt.datetime(2024, 1, 9), 10, 2, None, 1, None),
+           (1, None, 10, 1, None, 1, dt.datetime(2024, 3, 1)), (None, None, 20, 1, None, 1, stamp),
+           (None, dt.datetime(2024, 1, 2), 30, None, None, 1, stamp), (9, None, None, 3, None, 1, stamp)]
+    t = t.with_rental(t.rental.unionByName(spark.createDataFrame(odd + odd[:1], t.rental.schema)))
+    is_earlier = F.col("last_update") <= F.lit(stamp).cast("timestamp_ntz")
+    now, earlier = now_and_earlier(t, is_earlier)
+    for got, alone in ((now, CampaignPlan(t)), (earlier, CampaignPlan(t.with_rental(t.rental.where(is_earlier))))):
+        for stage in ("customer_film_counts", "film_distinct_rentals"):
+            found, want = getattr(got, stage), getattr(alone, stage)
+            assert found.columns == want.columns
+            assert Counter(map(tuple, found.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_saved_category_counts_feed_totals_and_averages(spark):
+    """Neither goes back to the counts per film."""
+    plan = CampaignPlan(golden_tables(spark)).with_saved_picks()
+    for frame in (plan.customer_totals, plan.category_average, plan.film_popularity):
+        assert not any("customer_film_counts" in path for path in frame.inputFiles())
