@@ -39,22 +39,44 @@ def _actor_films(t: RentalTables) -> DataFrame:
     return t.film_actor.select("film_id", "actor_id").distinct()
 
 
-def _favourites(t: RentalTables, spent: DataFrame) -> DataFrame:
-    totals = F.sum("spend").cast(MONEY).alias("spend"), F.max("latest").alias("latest")
-    by_category = spent.join(_category_films(t), "film_id").groupBy("customer_id", "category_name").agg(*totals)
+def _customer_films(t: RentalTables, payment: DataFrame) -> DataFrame:
+    """All films that each customer rented, with :func:`customer_film_spend` where they are ``paid``."""
+    rented = (t.rental.select("customer_id", "inventory_id")
+              .join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
+              .select("customer_id", "film_id").distinct())
+    spent = customer_film_spend(t, payment).withColumn("paid", F.lit(True))
+    # Both sides are dealt out by customer and film already, so they meet without moving again.
+    return rented.join(spent, ["customer_id", "film_id"], "full")
+
+
+def _favourites(t: RentalTables, films: DataFrame) -> DataFrame:
+    """Favourites with ``_films``, how many of the customer's ``films`` belong to each.
+
+    ``films`` may include unpaid ones if a column ``paid`` tells them apart; they
+    are counted, but make no favourite.
+    """
+    totals = [F.sum("spend").cast(MONEY).alias("spend"), F.max("latest").alias("latest"),
+              F.count(F.lit(1)).alias("_films")]
+
+    def summed(rows: DataFrame, group: str) -> DataFrame:
+        own = rows.groupBy("customer_id", group)
+        if "paid" not in films.columns:
+            return own.agg(*totals)
+        return own.agg(*totals, F.bool_or("paid").alias("paid")).where("paid").drop("paid")
+
+    by_category = summed(films.join(_category_films(t), "film_id"), "category_name")
     categories = top_k(by_category, ["customer_id"], [desc("spend"), desc("latest"), asc("category_name")], 2, "place")
     # A film moves to its customer's task once, whatever the size of its cast.
     casts = _actor_films(t).groupBy("film_id").agg(F.collect_list("actor_id").alias("actor_ids"))
-    by_actor = metrics.each_actor(spent.join(casts, "film_id").drop("film_id"), spent.count()).groupBy(
-        "customer_id", "actor_id").agg(*totals)
+    by_actor = summed(metrics.each_actor(films.join(casts, "film_id").drop("film_id"), films.count()), "actor_id")
     names = t.actor.select("actor_id", "first_name", "last_name")
     actors = top_k(by_actor.join(names, "actor_id", "left"), ["customer_id"],
                    [desc("spend"), desc("latest"), asc("first_name"), asc("last_name")], 1, "place")
     return categories.select(
         "customer_id", F.concat(F.lit("category_"), F.col("place").cast("string")).alias("source"),
-        "category_name", F.lit(None).cast("long").alias("actor_id"), "spend").unionByName(
+        "category_name", F.lit(None).cast("long").alias("actor_id"), "spend", "_films").unionByName(
         actors.select("customer_id", F.lit("actor").alias("source"),
-                      F.lit(None).cast("string").alias("category_name"), "actor_id", "spend"))
+                      F.lit(None).cast("string").alias("category_name"), "actor_id", "spend", "_films"))
 
 
 def spend_favourites(t: RentalTables, payment: DataFrame) -> DataFrame:
@@ -65,7 +87,7 @@ def spend_favourites(t: RentalTables, payment: DataFrame) -> DataFrame:
     of its categories and actors.  Equal spend goes by the newest paid rental,
     then by name; actors equal in all of that each get a row.
     """
-    return _favourites(t, save_table(customer_film_spend(t, payment), "film-spend"))
+    return _favourites(t, save_table(customer_film_spend(t, payment), "film-spend")).drop("_films")
 
 
 def spend_recommendations(t: RentalTables, payment: DataFrame, picks: int = 3) -> DataFrame:
@@ -75,21 +97,24 @@ def spend_recommendations(t: RentalTables, payment: DataFrame, picks: int = 3) -
     equal in revenue and title share a rank.  Films picked by category are not
     picked by actor again, and the films of tied actors form one list.
     """
-    spent = save_table(customer_film_spend(t, payment), "film-spend")
-    favourites = save_table(_favourites(t, spent), "spend-favourites")
+    films = save_table(_customer_films(t, payment), "customer-films")
+    favourites = save_table(_favourites(t, films), "spend-favourites")
     earned = save_table(
-        spent.groupBy("film_id").agg(F.sum("spend").cast(MONEY).alias("revenue"))
+        films.where("paid").groupBy("film_id").agg(F.sum("spend").cast(MONEY).alias("revenue"))
         .join(t.film.select("film_id", "title"), "film_id"), "film-revenue")
-    rented = save_table(
-        t.rental.select("customer_id", "inventory_id").join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
-        .select("customer_id", "film_id").distinct(), "rented-films")
-
-    def best(links: DataFrame, group: str, excluded: DataFrame) -> DataFrame:
-        wanted = favourites.where(F.col(group).isNotNull()).select("customer_id", "source", group)
-        found = recommend.recommend_unseen(wanted, earned.join(links, "film_id"), excluded, group=group,
-                                           rank_within=["customer_id", "source"], k=picks, score="revenue")
+    rented = films.select("customer_id", "film_id")
+
+    def best(wanted: DataFrame, links: DataFrame, group: str, excluded: DataFrame) -> DataFrame:
+        found = recommend.recommend_unseen(
+            wanted.where(F.col(group).isNotNull()).select("customer_id", "source", group, "_films"),
+            earned.join(links, "film_id"), excluded, group=group, rank_within=["customer_id", "source"],
+            k=picks, score="revenue", skip_bound="_films")
         return found.select("customer_id", "source", "reco_rank", "film_id", "title", "revenue").distinct()
 
-    by_category = save_table(best(_category_films(t), "category_name", rented), "category-picks")
+    by_category = save_table(best(favourites, _category_films(t), "category_name", rented), "category-picks")
     known = rented.unionByName(by_category.select("customer_id", "film_id"))
-    return by_category.unionByName(best(_actor_films(t), "actor_id", known))
+    # An actor's films are left out if the customer rented them or has them as picks by category.
+    picked = by_category.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_picked"))
+    by_actor = favourites.join(picked, "customer_id", "left").withColumn(
+        "_films", F.col("_films") + F.coalesce("_picked", F.lit(0)))
+    return by_category.unionByName(best(by_actor, _actor_films(t), "actor_id", known))

@@ -11,7 +11,7 @@ import pytest
 from builders import build_tables, golden_tables
 from sample_data import data_dir
 
-from rentwise.plans import customers, mailing, queries as q, stock
+from rentwise.plans import customers, mailing, queries as q, spend, stock
 from rentwise.sources.tables import PAYMENT_SCHEMA
 
 NAMES = ("rental", "payment", "inventory", "film", "film_category", "category", "film_actor", "actor")
@@ -194,6 +194,22 @@ def test_spend_recommendations(spark, folder, world):
     assert Counter(map(tuple, q.spend_recommendations(spark, folder).collect())) == want
 
 
+def test_unpaid_films_are_left_out_without_counting_them_again(spark):
+    """Customer 7 paid for one of three films; a rental without a customer leaves out nothing."""
+    films = range(1, 8)
+    t = build_tables(spark, categories=[(1, "Action")], films=[(f, f"F{f}") for f in films],
+                     film_categories=[(f, 1) for f in range(1, 7)], actors=[(1, "ANN", "LEE")],
+                     film_actors=[(f, 1) for f in films], copies=[(f, f) for f in films],
+                     rentals=[*((f, 8, f, 1) for f in films), (11, 7, 1, 1), (12, 7, 2, 1), (13, 7, 3, 1), (14, None, 1, 1)])
+    paid = [(f, Decimal(10 - f)) for f in films] + [(11, Decimal(1)), (14, None)]
+    payment = spark.createDataFrame([(r, None, None, r, amount, None) for r, amount in paid], PAYMENT_SCHEMA)
+    got = spend.spend_recommendations(t, payment)
+    assert {(r.customer_id, r.source, r.reco_rank, r.film_id) for r in got.collect()} == {
+        *((7, "category_1", n, n + 3) for n in (1, 2, 3)), (7, "actor", 1, 7),
+        *((None, source, n, n) for source in ("category_1", "actor") for n in (1, 2, 3))}
+    assert "array_intersect" not in got._jdf.queryExecution().toString()
+
+
 def test_demand_forecast(spark, folder, world):
     rented = [(world["film_of"][r["inventory_id"]], r["rental_date"]) for r in world["current"].values()
               if r["rental_date"] and r["inventory_id"] in world["film_of"]]
