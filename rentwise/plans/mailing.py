@@ -58,6 +58,12 @@ def _with_saved_campaign(plan: CampaignPlan) -> CampaignPlan:
     return plan.with_saved_picks().with_saved_reductions(["campaign_dataset"])
 
 
+def _with_checkable_campaign(plan: CampaignPlan) -> CampaignPlan:
+    """The saved campaign over saved insights, which its first sentences and their check both read."""
+    return plan.with_saved_picks().with_saved_reductions(["first_category_insights"]).with_saved_reductions(
+        ["campaign_dataset"])
+
+
 def send_problems(plan: CampaignPlan) -> DataFrame:
     """Customers whose campaign rows are untrue or repeat themselves: ``customer_id, problem``.
 
@@ -90,13 +96,13 @@ def send_problems(plan: CampaignPlan) -> DataFrame:
 
 def campaign_send_check(t: RentalTables) -> DataFrame:
     """The problems of the campaign over ``t``; see :func:`send_problems`."""
-    return send_problems(_with_saved_campaign(CampaignPlan(t)))
+    return send_problems(_with_checkable_campaign(CampaignPlan(t)))
 
 
 def write_sendable_campaign(spark: SparkSession, input_root: str, output_path: str) -> DataFrame:
     """Write the campaign rows of all customers without a problem to ``output_path`` (replacing it)."""
     with own_stages(spark):
-        plan = _with_saved_campaign(plan_for(spark, input_root))
+        plan = _with_checkable_campaign(plan_for(spark, input_root))
         sendable = plan.campaign_dataset.join(send_problems(plan), "customer_id", "left_anti")
         sendable.select(*CAMPAIGN_COLUMNS).write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)

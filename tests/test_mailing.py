@@ -217,3 +217,13 @@ def test_saved_category_counts_feed_totals_and_averages(spark):
     plan = CampaignPlan(golden_tables(spark)).with_saved_picks()
     for frame in (plan.customer_totals, plan.category_average, plan.film_popularity):
         assert not any("customer_film_counts" in path for path in frame.inputFiles())
+
+
+def test_send_check_reads_the_insights_of_the_sentences(spark):
+    """It works out no percentile again, and finds the same as a plan that saves nothing."""
+    t = golden_tables(spark)
+    odd = [(90, dt.datetime(2024, 1, 1), 10, None, None, 1, None), (None, None, 20, 1, None, 1, None)]
+    t = t.with_rental(t.rental.unionByName(spark.createDataFrame(odd * 2, t.rental.schema)))
+    got = mailing.campaign_send_check(t)
+    assert not any("ranked_categories" in path for path in got.inputFiles())
+    assert rows(got) == rows(mailing.send_problems(CampaignPlan(t)))
